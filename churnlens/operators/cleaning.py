@@ -84,17 +84,21 @@ def repair_columns(df: DataFrame, cols: Iterable[str] | None = None, passes: int
     return df.withColumns({c: repair_text(c, passes) for c in names})
 
 
-def clean_log(raw: DataFrame) -> DataFrame:
+def clean_log(raw: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """Raw log to the clean log that user analytics read.
 
     Types: ``ts`` and ``registration`` become whole-second timestamps,
     ``status`` text and ``userId`` a bigint. Rows without a parsable user id
     or a session id are dropped, then every text column is repaired.
+    ``keep`` names extra columns (such as a source file and line) that pass
+    through unchanged after the 18 log columns.
     """
+    extra = list(keep)
     typed = epoch_ms_to_timestamps(cast_raw_types(raw))
     keyed = drop_missing_keys(typed)
-    repaired = repair_columns(keyed, [c for c in string_columns(keyed)])
-    return repaired.select(*CLEAN_COLUMNS)
+    text = [c for c in string_columns(keyed) if c in CLEAN_COLUMNS]
+    repaired = repair_columns(keyed, text)
+    return repaired.select(*CLEAN_COLUMNS, *extra)
 
 
 def lookup_rows(df: DataFrame, predicate) -> DataFrame:

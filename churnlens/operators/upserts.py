@@ -13,7 +13,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.operators.features import USER, cohort_agg, latest_agg, user_feature_matrix
+from churnlens.functions.timefns import cohort_month
+from churnlens.operators.features import USER, latest_order, user_feature_matrix
 from churnlens.schema import CLEAN_COLUMNS
 
 EVENT_IDENTITY = ["userId", "sessionId", "itemInSession", "raw_ts"]
@@ -37,11 +38,87 @@ def merge_events(tagged: DataFrame) -> DataFrame:
     identity, so a heavy user's events spread over many keys.
     """
     value_cols = [c for c in CLEAN_COLUMNS if c not in ("userId", "sessionId", "itemInSession")]
+    tags = ["source", "_priority", "_file", "_line"]
     order = F.struct("_priority", "_file", "_line", *[F.col(c) for c in value_cols], "source")
-    latest = F.max_by(F.struct(*[F.col(c) for c in value_cols], "source"), order)
+    latest = F.max_by(F.struct(*[F.col(c) for c in value_cols + tags]), order)
     merged = tagged.groupBy(*EVENT_IDENTITY).agg(latest.alias("r"))
     return merged.select(*[F.col(c) if c in EVENT_IDENTITY else F.col(f"r.{c}") for c in CLEAN_COLUMNS],
-                         "raw_ts", "r.source")
+                         "raw_ts", *[F.col(f"r.{t}") for t in tags])
+
+
+def _delete_own(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder that this run created."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def _stage(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
+    """Write ``df`` beside ``target`` and read it back, cutting its lineage to ``target``.
+
+    A table cannot be overwritten by a plan that still reads it, so merged
+    partitions are materialised first.
+    """
+    import uuid
+    staging = f"{target.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(staging)
+    return spark.read.parquet(staging), staging
+
+
+def upsert_events(spark: SparkSession, target: str, tagged_updates: DataFrame) -> None:
+    """Merge tagged delivery rows into an event table partitioned by ``event_day``.
+
+    Only the days that the deliveries touch are read, merged and rewritten;
+    a semi join on those days lets Spark prune the other partitions.
+    """
+    updates = tagged_updates.withColumn("event_day", F.to_date("ts"))
+    days = updates.select("event_day").distinct()
+    current = spark.read.parquet(target).join(F.broadcast(days), "event_day", "left_semi")
+    cols = CLEAN_COLUMNS + ["raw_ts", "source", "_priority", "_file", "_line"]
+    combined = current.select(*cols).unionByName(updates.select(*cols))
+    merged = merge_events(combined).withColumn("event_day", F.to_date("ts"))
+    staged, staging = _stage(spark, merged, target)
+    replace_partitions(spark, staged, target, ["event_day"])
+    _delete_own(spark, staging)
+
+
+#: Number of hash buckets that keyed user tables are partitioned into.
+USER_BUCKETS = 16
+
+
+def user_bucket(col: str = "user_id", buckets: int = USER_BUCKETS):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def write_keyed(spark: SparkSession, df: DataFrame, target: str, key: str = "user_id") -> None:
+    """Write a per-user table partitioned by a hash bucket of the key."""
+    replace_partitions(spark, df.withColumn("_bucket", user_bucket(key)), target, ["_bucket"])
+
+
+def read_keyed(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.parquet(target).drop("_bucket")
+
+
+def _replace_users(spark: SparkSession, target: str, touched: DataFrame, fresh: DataFrame) -> None:
+    """Rewrite the buckets of touched users: kept rows of others plus fresh rows."""
+    touched = touched.withColumn("_bucket", user_bucket())
+    buckets = touched.select("_bucket").distinct()
+    current = spark.read.parquet(target).join(F.broadcast(buckets), "_bucket", "left_semi")
+    kept = current.join(touched.select("user_id"), "user_id", "left_anti")
+    rows = kept.unionByName(fresh.withColumn("_bucket", user_bucket()), allowMissingColumns=False)
+    staged, staging = _stage(spark, rows, target)
+    replace_partitions(spark, staged, target, ["_bucket"])
+    _delete_own(spark, staging)
+
+
+def upsert_user_features(spark: SparkSession, target: str, history: DataFrame,
+                         delivered: DataFrame) -> None:
+    """Recompute and replace the stored rows of users that ``delivered`` touches."""
+    touched = delivered.select(F.col(USER).alias("user_id")).distinct()
+    combined = history.select(*CLEAN_COLUMNS).unionByName(delivered.select(*CLEAN_COLUMNS))
+    touched_log = combined.join(touched.withColumnRenamed("user_id", USER), USER, "left_semi")
+    fresh = user_feature_matrix(touched_log)
+    _replace_users(spark, target, touched, fresh)
 
 
 def refresh_user_features(stored: DataFrame, history: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -59,16 +136,65 @@ def refresh_user_features(stored: DataFrame, history: DataFrame, delivered: Data
     return kept.unionByName(fresh)
 
 
+PROFILE_VALUES = {"level": "level", "gender": "gender", "location": "location",
+                  "user_agent": "userAgent"}
+
+
+def profile_state(events: DataFrame) -> DataFrame:
+    """Mergeable per-user profile state.
+
+    Each profile value is kept inside its latest-row ordering struct, so two
+    states merge with ``min`` and the result does not depend on the order in
+    which rows arrive.
+    """
+    return (events.groupBy(F.col(USER).alias("user_id"))
+            .agg(*[F.min(latest_order(F.col(src))).alias(f"{name}_k")
+                   for name, src in PROFILE_VALUES.items()],
+                 F.min("registration").alias("first_registration"),
+                 F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+
+
+def merge_profile_states(states: DataFrame) -> DataFrame:
+    return (states.groupBy("user_id")
+            .agg(*[F.min(f"{name}_k").alias(f"{name}_k") for name in PROFILE_VALUES],
+                 F.min("first_registration").alias("first_registration"),
+                 F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")))
+
+
+def profiles_from_state(state: DataFrame) -> DataFrame:
+    return state.select("user_id", *[F.col(f"{name}_k.v").alias(name) for name in PROFILE_VALUES],
+                        cohort_month("first_registration").alias("cohort"), "first_ts", "last_ts")
+
+
 def user_profiles(events: DataFrame) -> DataFrame:
     """One current profile per user: latest tier, gender, location and agent, with cohort."""
-    return (events.groupBy(F.col(USER).alias("user_id"))
-            .agg(latest_agg(F.col("level")).alias("level"),
-                 latest_agg(F.col("gender")).alias("gender"),
-                 latest_agg(F.col("location")).alias("location"),
-                 latest_agg(F.col("userAgent")).alias("user_agent"),
-                 cohort_agg().alias("cohort"),
-                 F.min("ts").alias("first_ts"),
-                 F.max("ts").alias("last_ts")))
+    return profiles_from_state(profile_state(events))
+
+
+def upsert_profiles(spark: SparkSession, target: str, events: DataFrame) -> None:
+    """Merge the profile state of ``events`` into a stored, bucketed profile table."""
+    update = profile_state(events)
+    if not _exists(spark, target):
+        write_keyed(spark, update, target)
+        return
+    touched = update.select("user_id")
+    buckets = touched.withColumn("_bucket", user_bucket()).select("_bucket").distinct()
+    current = (spark.read.parquet(target).join(F.broadcast(buckets), "_bucket", "left_semi")
+               .drop("_bucket"))
+    merged = merge_profile_states(current.unionByName(update))
+    staged, staging = _stage(spark, merged.withColumn("_bucket", user_bucket()), target)
+    replace_partitions(spark, staged, target, ["_bucket"])
+    _delete_own(spark, staging)
+
+
+def read_profiles(spark: SparkSession, target: str) -> DataFrame:
+    return profiles_from_state(read_keyed(spark, target))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
 def replace_partitions(spark: SparkSession, df: DataFrame, path: str,

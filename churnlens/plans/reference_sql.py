@@ -23,13 +23,13 @@ def repair_pass_sql(expr: str) -> str:
             f"ELSE {expr} END")
 
 
-def _pass_select(source: str) -> str:
+def _pass_select(source: str, extra=()) -> str:
     cols = []
     for c in ["artist", "auth", "firstName", "gender", "itemInSession", "lastName", "length",
               "level", "location", "method", "page", "registration", "sessionId", "song",
               "status", "ts", "userAgent", "userId"]:
         cols.append(f"{repair_pass_sql(c)} AS {c}" if c in REPAIRED_COLUMNS else c)
-    return f"SELECT {', '.join(cols)} FROM {source}"
+    return f"SELECT {', '.join(cols + list(extra))} FROM {source}"
 
 
 def epoch_sql(expr: str) -> str:
@@ -37,21 +37,27 @@ def epoch_sql(expr: str) -> str:
     return f"date_trunc('second', make_timestamp({expr} * 1000))"
 
 
-#: CTEs ending in ``clean_log``: typed, keyed and twice-repaired listen_log rows.
-CLEAN_LOG_CTES = f"""
-clean_typed AS (
+def clean_ctes(source: str = "listen_log", extra=(), prefix: str = "") -> str:
+    """CTEs ending in ``<prefix>clean_log``: typed, keyed, twice-repaired rows of ``source``."""
+    more = "".join(f", {c}" for c in extra)
+    return f"""
+{prefix}clean_typed AS (
     SELECT artist, auth, firstName, gender, itemInSession, lastName, length, level, location,
            method, page, {epoch_sql('registration')} AS registration, sessionId, song,
            CAST(status AS VARCHAR) AS status, {epoch_sql('ts')} AS ts, userAgent,
-           TRY_CAST(userId AS BIGINT) AS userId
-    FROM listen_log
+           TRY_CAST(userId AS BIGINT) AS userId{more}
+    FROM {source}
     WHERE TRY_CAST(userId AS BIGINT) IS NOT NULL AND sessionId IS NOT NULL
 ),
-clean_pass1 AS ({_pass_select('clean_typed')}),
-clean_log AS ({_pass_select('clean_pass1')})
+{prefix}clean_pass1 AS ({_pass_select(prefix + 'clean_typed', extra)}),
+{prefix}clean_log AS ({_pass_select(prefix + 'clean_pass1', extra)})
 """
 
 
+#: CTEs ending in ``clean_log``: typed, keyed and twice-repaired listen_log rows.
+CLEAN_LOG_CTES = clean_ctes()
+
+
 def agent_case_sql(agent: str = "userAgent") -> dict[str, str]:
     """The six client attributes of an agent as DuckDB CASE expressions."""
     a = f"coalesce({agent}, '')"
