@@ -775,3 +775,26 @@ FROM listen_log
 """
 
 __all__ = ["CLEAN_LOG_CTES"]
+
+
+def _cutoff_sql(cutoff: str = "2018-12-01 00:00:00") -> str:
+    from churnlens.plans.reference_sql import USER_FEATURES_CTES, clean_ctes
+    cols = ", ".join(c for c in ["user_id", "avg_songs_week", "avg_sessions_week", "avg_session_duration",
+                                 "cohort", "avg_length", "metropolitan_area", "state", "gender", "level",
+                                 "browser", "os", "device", "is_phone", "is_tablet", "is_computer"])
+    return f"""WITH {clean_ctes('listen_log', (), 'all_')},
+clean_log AS (SELECT * FROM all_clean_log WHERE ts < TIMESTAMP '{cutoff}'),
+{USER_FEATURES_CTES},
+after AS (
+    SELECT userId AS user_id,
+           MAX(CASE WHEN page = 'Cancellation Confirmation' THEN 1 ELSE 0 END) AS churned_after
+    FROM all_clean_log WHERE ts >= TIMESTAMP '{cutoff}' GROUP BY userId
+)
+SELECT {', '.join('f.' + c for c in cols.split(', '))},
+       CAST(COALESCE(a.churned_after, 0) AS INTEGER) AS churned_after
+FROM user_features f LEFT JOIN after a ON a.user_id = f.user_id
+WHERE f.churned = 0
+"""
+
+
+CUTOFF_CHURN_FEATURES_SQL = _cutoff_sql()
