@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnlens.functions.text import repair_text, transcode
+from churnlens.functions.text import latin1_utf8_pass, repair_text, transcode
 from churnlens.functions.timefns import epoch_ms_to_timestamp
 from churnlens.schema import CANCEL_PAGE, CLEAN_COLUMNS, PLAY_PAGE
 
@@ -81,7 +81,12 @@ def repair_columns(df: DataFrame, cols: Iterable[str] | None = None, passes: int
     single projection however many columns are repaired.
     """
     names = string_columns(df) if cols is None else list(cols)
-    return df.withColumns({c: repair_text(c, passes) for c in names})
+    out = df
+    for _ in range(passes):
+        # One projection per pass: the previous pass stays a column instead of
+        # being inlined into every reference of the next one.
+        out = out.withColumns({c: latin1_utf8_pass(c) for c in names})
+    return out
 
 
 def clean_log(raw: DataFrame, keep: Iterable[str] = ()) -> DataFrame:

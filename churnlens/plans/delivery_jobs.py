@@ -134,6 +134,11 @@ def merge_late_events(spark: SparkSession, base_dir: str, table_dir: str | None
     return spark.read.parquet(target).select(*CLEAN_COLUMNS, "raw_ts", "source")
 
 
+#: Remaining tie-break between different rows of one identity: larger values first.
+_VALUE_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in CLEAN_COLUMNS
+                         if c not in ("userId", "sessionId", "itemInSession"))
+
+
 def _merge_sql() -> str:
     listen = clean_ctes("listen_typed", ["raw_ts"], "log_")
     lines = LINES_TYPED_CTE.format(source="log_lines")
@@ -150,7 +155,8 @@ both_sources AS (
 ),
 ranked AS (
     SELECT *, ROW_NUMBER() OVER (PARTITION BY userId, sessionId, itemInSession, raw_ts
-        ORDER BY priority DESC, file_name DESC NULLS LAST, line_no DESC NULLS LAST) AS rn
+        ORDER BY priority DESC, file_name DESC NULLS LAST, line_no DESC NULLS LAST,
+                 {_VALUE_ORDER}) AS rn
     FROM both_sources
 )
 SELECT {CLEAN_SELECT}, raw_ts, source FROM ranked WHERE rn = 1

@@ -66,16 +66,31 @@ def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     return list(rel.columns), rel.fetchall()
 
 
-def compare(df: DataFrame, con, sql: str, digits: int = 9) -> tuple[bool, str]:
-    """True when the Spark frame and the DuckDB query hold the same rows."""
+def _close(x, y, rel: float) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=rel, abs_tol=1e-12)
+    return x == y
+
+
+def compare(df: DataFrame, con, sql: str, digits: int = 6, rel: float = 1e-9) -> tuple[bool, str]:
+    """True when the Spark frame and the DuckDB query hold the same rows.
+
+    Rows are matched after sorting on values with floats rounded to
+    ``digits`` significant digits; floats then compare with a relative
+    tolerance, since sums of doubles depend on the order of addition.
+    """
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duck_rows(con, sql)
     if s_cols != d_cols:
         return False, f"columns differ: {s_cols} vs {d_cols}"
-    a, b = normalised_rows(s_rows, digits), normalised_rows(d_rows, digits)
-    if len(a) != len(b):
-        return False, f"row counts differ: {len(a)} vs {len(b)}"
+    full_a, full_b = normalised_rows(s_rows, 17), normalised_rows(d_rows, 17)
+    if len(full_a) != len(full_b):
+        return False, f"row counts differ: {len(full_a)} vs {len(full_b)}"
+
+    def key(r):
+        return tuple((x is None, str(_norm(x, digits))) for x in r)
+    a, b = sorted(full_a, key=key), sorted(full_b, key=key)
     for x, y in zip(a, b):
-        if x != y:
+        if len(x) != len(y) or not all(_close(u, v, rel) for u, v in zip(x, y)):
             return False, f"first difference: {x} vs {y}"
     return True, f"{len(a)} rows match"
