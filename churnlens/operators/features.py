@@ -195,18 +195,43 @@ def user_event_aggregates(log: DataFrame, agent_col: str = "userAgent") -> DataF
     return log.groupBy(F.col(USER).alias("user_id")).agg(*aggs)
 
 
+def activity_features(grain: DataFrame) -> DataFrame:
+    """Weekly and session-length features from one (user, session, week) pre-aggregate.
+
+    Each pre-aggregated row is emitted twice, once keyed by its week and once
+    by its session, so one aggregate chain yields both per-week and
+    per-session statistics and the log is scanned and shuffled once for them.
+    A week key's row count is its number of distinct sessions; a session
+    key's min start and max end span all its weeks.
+    """
+    keyed = grain.select("user_id", F.explode(F.array(
+        F.struct(F.lit("w").alias("kind"), F.col("year_week").alias("key"), "plays", "start_ts", "end_ts"),
+        F.struct(F.lit("s").alias("kind"), F.col("session_id").cast("string").alias("key"), "plays",
+                 "start_ts", "end_ts"),
+    )).alias("k")).select("user_id", "k.*")
+    per_key = (keyed.groupBy("user_id", "kind", "key")
+               .agg(F.sum("plays").alias("plays"), F.count(F.lit(1)).alias("rows"),
+                    F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts")))
+    week, sess = F.col("kind") == "w", F.col("kind") == "s"
+    return (per_key.groupBy("user_id")
+            .agg(F.try_divide(F.sum(F.when(week, F.col("plays"))),
+                              F.count_if(week & (F.col("plays") > 0))).alias("avg_songs_week"),
+                 F.avg(F.when(week, F.col("rows"))).alias("avg_sessions_week"),
+                 F.avg(F.when(sess, F.unix_seconds("end_ts") - F.unix_seconds("start_ts")))
+                 .alias("avg_session_duration")))
+
+
 def user_feature_matrix(log: DataFrame, keep_inactive: bool = False) -> DataFrame:
     """One row per user with a play (or every user with ``keep_inactive``).
 
-    Three aggregates meet in one join on user_id: the event aggregate, the
-    weekly features and the session-length feature. Each is already
-    partitioned by user, so the join needs no further exchange.
+    Two aggregates meet in one join on user_id: the event aggregate (label,
+    profile, client) and the activity aggregate (weekly and session
+    features). Both come out partitioned by user, so the join adds no
+    exchange beyond what their sizes call for.
     """
-    grain = session_week_grain(log)
     events = user_event_aggregates(log)
-    weekly = weekly_features(grain).drop("_plays")
-    durations = duration_features(session_spans_from_grain(grain))
-    matrix = events.join(weekly, "user_id", "left").join(durations, "user_id", "left")
+    activity_feats = activity_features(session_week_grain(log))
+    matrix = events.join(activity_feats, "user_id", "left")
     if keep_inactive:
         matrix = matrix.withColumn("avg_songs_week", F.coalesce("avg_songs_week", F.lit(0.0)))
     else:
