@@ -199,10 +199,17 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def replace_partitions(spark: SparkSession, df: DataFrame, path: str,
                        partition_by: Iterable[str]) -> None:
-    """Overwrite only the partitions of ``path`` that ``df`` holds rows for."""
+    """Overwrite only the partitions of ``path`` that ``df`` holds rows for.
+
+    The rows are rebalanced on the partition columns first, so each output
+    partition is written by few tasks: adaptive execution coalesces small
+    partitions and splits large ones, instead of every task writing a small
+    file into every partition.
+    """
+    parts = list(partition_by)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        df.hint("rebalance", *parts).write.mode("overwrite").partitionBy(*parts).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
