@@ -79,3 +79,34 @@ def session_duration_quantiles(spans: DataFrame, quantiles=QUANTILES,
 
 def session_quantiles_of_log(log: DataFrame, quantiles=QUANTILES) -> DataFrame:
     return session_duration_quantiles(session_spans(log), quantiles)
+
+
+WEEK_SECONDS = 7 * 24 * 3600
+
+
+def cohort_retention(log: DataFrame) -> DataFrame:
+    """Share of each sign-up cohort active in each whole week since sign-up.
+
+    A user's sign-up is their earliest registration; the cohort is its
+    month. Events are first reduced to one row per (user, day), which
+    bounds what a heavy user contributes, and only then joined to the
+    per-user sign-up table. Events before sign-up are ignored.
+    """
+    signup = (log.where(F.col("registration").isNotNull())
+              .groupBy("userId").agg(F.min("registration").alias("signup")))
+    # A day spans less than a week, so its earliest and latest events name
+    # every week-since-sign-up that the day touches.
+    days = (log.groupBy("userId", F.to_date("ts").alias("day"))
+            .agg(F.min("ts").alias("t0"), F.max("ts").alias("t1")))
+    joined = days.join(signup, "userId", "inner").select(
+        "userId", "signup", F.explode(F.array("t0", "t1")).alias("t"))
+    week = F.floor((F.unix_seconds("t") - F.unix_seconds("signup")) / F.lit(WEEK_SECONDS))
+    active = (joined.where(F.col("t") >= F.col("signup"))
+              .select("userId", F.date_format("signup", "yyyy-MM").alias("cohort"),
+                      week.cast("int").alias("week")).distinct())
+    sizes = signup.groupBy(F.date_format("signup", "yyyy-MM").alias("cohort")).agg(
+        F.count(F.lit(1)).alias("cohort_users"))
+    counts = active.groupBy("cohort", "week").agg(F.count(F.lit(1)).alias("active_users"))
+    return (counts.join(sizes, "cohort", "inner")
+            .withColumn("retention", F.col("active_users") / F.col("cohort_users"))
+            .select("cohort", "week", "cohort_users", "active_users", "retention"))

@@ -145,3 +145,19 @@ def churn_drivers(matrix: DataFrame, numeric: Iterable[str] = NUMERIC_FEATURES,
     w = Window.partitionBy("kind").orderBy(F.abs(F.col("difference")).desc_nulls_last(),
                                            "feature", F.col("value").asc_nulls_first())
     return out.withColumn("rank", F.row_number().over(w))
+
+
+def level_change_churn(log: DataFrame) -> DataFrame:
+    """Churn of users by whether they ever submitted an upgrade and a downgrade.
+
+    One partial-aggregated pass per user gives the two flags and the label;
+    the segment table then has at most four rows.
+    """
+    page = F.col("page")
+    per_user = (log.groupBy("userId")
+                .agg(F.max((page == "Submit Upgrade").cast("int")).alias("upgraded"),
+                     F.max((page == "Submit Downgrade").cast("int")).alias("downgraded"),
+                     F.max((page == "Cancellation Confirmation").cast("int")).alias("churned")))
+    return (per_user.groupBy("upgraded", "downgraded")
+            .agg(F.count(F.lit(1)).alias("users"), F.sum("churned").cast("bigint").alias("churned"))
+            .withColumn("churn_pct", F.col("churned") * 100.0 / F.col("users")))

@@ -798,3 +798,39 @@ WHERE f.churned = 0
 
 
 CUTOFF_CHURN_FEATURES_SQL = _cutoff_sql()
+
+
+def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly retention curve of every sign-up cohort."""
+    return activity.cohort_retention(clean_listen_log_frame(spark, base_dir))
+
+
+COHORT_RETENTION_SQL = with_clean("""
+SELECT a.cohort, a.week, s.cohort_users, a.active_users, a.active_users / s.cohort_users AS retention
+FROM (SELECT cohort, week, COUNT(DISTINCT userId) AS active_users FROM (
+        SELECT c.userId, strftime(u.signup, '%Y-%m') AS cohort,
+               CAST(floor((epoch(c.ts) - epoch(u.signup)) / 604800) AS INTEGER) AS week
+        FROM clean_log c JOIN signup u ON u.userId = c.userId
+        WHERE c.ts >= u.signup)
+      GROUP BY 1, 2) a
+JOIN (SELECT strftime(signup, '%Y-%m') AS cohort, COUNT(*) AS cohort_users FROM signup GROUP BY 1) s
+  ON s.cohort = a.cohort
+""", extra_ctes="""signup AS (SELECT userId, MIN(registration) AS signup FROM clean_log
+                   WHERE registration IS NOT NULL GROUP BY userId)""")
+
+
+def level_change_churn(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Churn of users who upgraded, downgraded, both or neither."""
+    return segments.level_change_churn(clean_listen_log_frame(spark, base_dir))
+
+
+LEVEL_CHANGE_CHURN_SQL = with_clean("""
+SELECT upgraded, downgraded, COUNT(*) AS users, CAST(SUM(churned) AS BIGINT) AS churned,
+       SUM(churned) * 100.0 / COUNT(*) AS churn_pct
+FROM (SELECT userId,
+             MAX(CAST(page = 'Submit Upgrade' AS INTEGER)) AS upgraded,
+             MAX(CAST(page = 'Submit Downgrade' AS INTEGER)) AS downgraded,
+             MAX(CAST(page = 'Cancellation Confirmation' AS INTEGER)) AS churned
+      FROM clean_log GROUP BY userId)
+GROUP BY 1, 2
+""")
