@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions.timefns import year_week
@@ -41,8 +41,8 @@ def top_artists(log: DataFrame, k: int = 10) -> DataFrame:
     per_artist = (per_listener.groupBy("artist")
                   .agg(F.sum("plays").cast("bigint").alias("plays"),
                        F.count(F.lit(1)).alias("listeners")))
-    w = Window.orderBy(F.col("plays").desc(), F.col("artist").asc())
-    ranked = per_artist.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    from churnlens.operators.profiling import number_top
+    ranked = number_top(per_artist, [F.col("plays").desc(), F.col("artist").asc()], k)
     return ranked.select("rank", "artist", "plays", "listeners")
 
 

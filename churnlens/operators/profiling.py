@@ -54,8 +54,18 @@ def preview_rows(df: DataFrame, n: int = 5, order_by: Iterable[str] = ("ts", "us
     keys = list(order_by)
     rest = [c for c in df.columns if c not in keys]
     order = [F.col(c).asc_nulls_first() for c in keys + rest]
-    ranked = df.withColumn("row_number", F.row_number().over(Window.orderBy(*order)))
-    return ranked.where(F.col("row_number") <= n).select("row_number", *df.columns)
+    return number_top(df, order, n, "row_number").select("row_number", *df.columns)
+
+
+def number_top(df: DataFrame, order: list, k: int, name: str = "rank") -> DataFrame:
+    """The first k rows in ``order``, numbered from 1.
+
+    ``orderBy().limit(k)`` runs as a per-partition top-k followed by a merge,
+    so no task ever holds more than k rows per partition; only the k
+    survivors are numbered.
+    """
+    top = df.orderBy(*order).limit(k)
+    return top.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
 def distinct_count(df: DataFrame, col: str) -> DataFrame:
@@ -137,8 +147,7 @@ def display_label(value, max_chars: int = 20):
 def top_categories(df: DataFrame, col: str = "artist", k: int = 10, max_chars: int = 20) -> DataFrame:
     """The k most frequent values (NULL is a value), ranked with ties by value."""
     counts = df.groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("count"))
-    w = Window.orderBy(F.col("count").desc(), F.col("value").asc_nulls_first())
-    ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    ranked = number_top(counts, [F.col("count").desc(), F.col("value").asc_nulls_first()], k)
     return ranked.select("rank", "value", display_label("value", max_chars).alias("label"), "count")
 
 

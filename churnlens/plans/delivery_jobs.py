@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from churnlens.operators import features, ingest, upserts
 from churnlens.operators.cleaning import clean_log
-from churnlens.plans.reference_sql import clean_ctes, with_clean
+from churnlens.plans.duckdb_sql import clean_ctes, with_clean
 from churnlens.schema import CLEAN_COLUMNS, FEATURE_COLUMNS
 from churnlens.session import join_path, run_folder, use_utc
 from churnlens.sources.sinks import write_table
@@ -210,7 +210,7 @@ USER_PROFILE_LATEST_SQL = _profile_sql()
 
 
 def _merge_features_sql() -> str:
-    from churnlens.plans.reference_sql import USER_FEATURES_CTES
+    from churnlens.plans.duckdb_sql import USER_FEATURES_CTES
     lines = LINES_TYPED_CTE.format(source=_ONCE_SOURCE)
     return f"""WITH {clean_ctes('listen_log', (), 'log_')},
 {lines},

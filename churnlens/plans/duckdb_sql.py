@@ -1,6 +1,6 @@
-"""Building blocks of the DuckDB reference SQL that tests compare jobs with.
+"""Building blocks of the DuckDB SQL that tests compare jobs with.
 
-The reference queries are written independently of the Spark plans, in a
+The statements are written independently of the Spark plans, in a
 plain join-and-window style over views named after the tables
 (``listen_log``, ``log_lines``, ``model_runs``, ``model_scores``).
 """

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from churnlens.functions.location import metropolitan_area, state
 from churnlens.functions.timefns import cohort_month, epoch_ms_to_timestamp, year_week
 from churnlens.operators import activity, cleaning, clients, features, labels, profiling, segments
-from churnlens.plans.reference_sql import (CLEAN_LOG_CTES, agent_case_sql, epoch_sql, repair_pass_sql,
+from churnlens.plans.duckdb_sql import (CLEAN_LOG_CTES, agent_case_sql, epoch_sql, repair_pass_sql,
                                            with_clean, with_features)
 from churnlens.schema import RAW_COLUMNS
 from churnlens.session import join_path, run_folder, use_utc
@@ -778,7 +778,7 @@ __all__ = ["CLEAN_LOG_CTES"]
 
 
 def _cutoff_sql(cutoff: str = "2018-12-01 00:00:00") -> str:
-    from churnlens.plans.reference_sql import USER_FEATURES_CTES, clean_ctes
+    from churnlens.plans.duckdb_sql import USER_FEATURES_CTES, clean_ctes
     cols = ", ".join(c for c in ["user_id", "avg_songs_week", "avg_sessions_week", "avg_session_duration",
                                  "cohort", "avg_length", "metropolitan_area", "state", "gender", "level",
                                  "browser", "os", "device", "is_phone", "is_tablet", "is_computer"])

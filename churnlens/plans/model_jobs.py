@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from churnlens.operators import evaluation, modeling
 from churnlens.plans.log_jobs import user_features_frame
-from churnlens.plans.reference_sql import with_features
+from churnlens.plans.duckdb_sql import with_features
 from churnlens.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from churnlens.session import join_path, run_folder
 from churnlens.sources.sinks import export_ids, write_table

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.operators import evaluation
-from churnlens.plans.reference_sql import SCORED_CTES
+from churnlens.plans.duckdb_sql import SCORED_CTES
 from churnlens.session import join_path, run_folder, use_utc
 from churnlens.sources.sinks import export_ids, read_ids
 from churnlens.sources.tables import read_table

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from churnlens.operators.labels import user_label
 from churnlens.plans.delivery_jobs import _ONCE_SOURCE, LINES_TYPED_CTE
 from churnlens.plans.log_jobs import clean_listen_log_frame
-from churnlens.plans.reference_sql import clean_ctes, with_clean
+from churnlens.plans.duckdb_sql import clean_ctes, with_clean
 from churnlens.schema import CLEAN_COLUMNS
 from churnlens.session import join_path, run_folder, use_utc
 from churnlens.sources.sinks import write_table

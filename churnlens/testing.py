@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with a DuckDB reference query.
+"""Helpers to compare a Spark result with a DuckDB query.
 
 Both sides are brought to pandas, columns are compared by name and type
 family, and rows are compared as multisets after rounding floating-point

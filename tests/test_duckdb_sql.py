@@ -38,7 +38,7 @@ def con(odd_dir):
 
 
 @pytest.mark.parametrize("module,name", _cases())
-def test_job_matches_reference_sql(spark, con, odd_dir, module, name):
+def test_job_matches_duckdb_sql(spark, con, odd_dir, module, name):
     mod = importlib.import_module(f"churnlens.plans.{module}")
     job = getattr(mod, name[:-4].lower())
     ok, msg = compare(job(spark, odd_dir), con, getattr(mod, name))
