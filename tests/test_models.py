@@ -67,3 +67,22 @@ def test_cross_validation_marks_one_winner(spark, matrix):
     assert len(rows) == 2 and sum(r.is_best for r in rows) == 1
     best = max(rows, key=lambda r: r.mean_metric)
     assert best.is_best
+
+
+def test_best_params_reports_the_refitted_forest(spark, matrix):
+    frame = modeling.train_test_split(modeling.model_frame(matrix)).where("split = 'train'")
+    cv_model, _ = modeling.cross_validate(frame, grid=[(4, 2), (6, 3)], metric="areaUnderROC")
+    rows = modeling.best_params(spark, cv_model).collect()
+    assert len(rows) == 2 and sum(r.is_best for r in rows) == 1
+    best = [r for r in rows if r.is_best][0]
+    assert (best.num_trees, best.max_depth) == (cv_model.bestModel.stages[-1].getNumTrees,
+                                                cv_model.bestModel.stages[-1].getOrDefault("maxDepth"))
+
+
+def test_one_hot_and_assemble(spark):
+    df = spark.createDataFrame([(0.0, 1.5), (1.0, 2.5), (2.0, 0.5)], "level__idx double, x double")
+    out = modeling.assemble_features(modeling.one_hot_encode(
+        df.withMetadata("level__idx", {"ml_attr": {"type": "nominal", "num_vals": 3}}), ["level__idx"]),
+        ["x", "level__idx__vec"])
+    vecs = [r.features.toArray().tolist() for r in out.collect()]
+    assert vecs == [[1.5, 1.0, 0.0], [2.5, 0.0, 1.0], [0.5, 0.0, 0.0]]
