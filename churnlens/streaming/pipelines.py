@@ -1,9 +1,11 @@
 """Structured Streaming jobs over delivered log lines.
 
 Every job reads delivered (file_name, line_no, line) rows with the file
-source, keeps each (file_name, line_no) once with ``dropDuplicates`` (state
-in the checkpoint), parses and cleans the lines with the batch operators,
-and writes through ``foreachBatch``. Each micro-batch overwrites only its
+source, keeps each (file_name, line_no) once, parses and cleans the lines
+with the batch operators, and writes through ``foreachBatch``. The ingest
+job keeps processed line keys in a ledger table; the aggregating jobs use
+``dropDuplicates`` state in their checkpoint, because their deduplication
+must happen inside the stateful plan. Each micro-batch overwrites only its
 own ``batch_id`` partition, so a batch replayed after a failure replaces
 its earlier output instead of repeating it; with the checkpointed offsets
 and state this gives exactly-once tables.
@@ -88,18 +90,46 @@ def read_table_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 
 # ------------------------------------------------------------------ ingest
 
+def unseen_lines(spark: SparkSession, batch: DataFrame, ledger_path: str, batch_id: int) -> DataFrame:
+    """Lines of a micro-batch whose (file_name, line_no) no earlier batch processed.
+
+    The ledger holds the keys of every processed line, partitioned by batch.
+    Only the ledger rows of the file names in this batch are read, and rows
+    of this batch itself are excluded, so a replayed batch sees exactly what
+    its first attempt saw.
+    """
+    fresh = batch.dropDuplicates(LINE_KEYS)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(ledger_path)
+    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+        return fresh
+    files = fresh.select("file_name").distinct()
+    seen = (spark.read.parquet(ledger_path).where(F.col("batch_id") < F.lit(batch_id))
+            .join(files, "file_name", "left_semi").select(*LINE_KEYS))
+    return fresh.join(seen, LINE_KEYS, "left_anti")
+
+
 def start_ingest(spark: SparkSession, source: str, folder: str, max_files_per_trigger=None,
                  available_now: bool = True) -> StreamingQuery:
-    """Continuously parse delivered lines into ``folder``/clean and ``folder``/quarantine."""
+    """Continuously parse delivered lines into ``folder``/clean and ``folder``/quarantine.
+
+    Exactly-once per (file_name, line_no) comes from a ledger of processed
+    line keys kept beside the tables, not from streaming state, so memory
+    does not grow with the number of lines ever delivered.
+    """
     configure_streaming(spark)
-    lines = once_per_line(line_stream(spark, source, max_files_per_trigger))
+    lines = line_stream(spark, source, max_files_per_trigger)
+    ledger = join_path(folder, "ledger")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_log_lines(batch).persist()
+        fresh = unseen_lines(spark, batch, ledger, batch_id).persist()
+        parsed = parse_log_lines(fresh)
         _write_batch_partition(clean_log(good_lines(parsed), keep=LINE_KEYS),
                                join_path(folder, "clean"), batch_id)
         _write_batch_partition(quarantined_lines(parsed), join_path(folder, "quarantine"), batch_id)
-        parsed.unpersist()
+        # Recording the keys last makes the batch's rows count as processed.
+        _write_batch_partition(fresh.select(*LINE_KEYS), ledger, batch_id)
+        fresh.unpersist()
 
     return _run(lines, sink, join_path(folder, "checkpoint"), available_now=available_now)
 

@@ -67,3 +67,18 @@ def test_alerts_are_emitted_once(spark, scratch):
     alerts = sp.alerts_table(spark, folder).collect()
     assert len(alerts) == 1 and alerts[0].tenure_days == 184
     assert alerts[0].user_id == 5 and alerts[0].cancelled_at is not None
+
+
+def test_replayed_batch_sees_what_its_first_attempt_saw(spark, scratch):
+    ledger = os.path.join(scratch, "ledger")
+    first = delivery("incoming/2019-01-01/00/a.jsonl", [1, 2], 1546300800000)
+    second = delivery("incoming/2019-01-01/01/b.jsonl", [3], 1546304400000)
+    batch0 = spark.createDataFrame(first, LOG_LINES_SCHEMA)
+    batch1 = spark.createDataFrame(first + second, LOG_LINES_SCHEMA)
+    sp._write_batch_partition(batch0.select(*sp.LINE_KEYS), ledger, 0)
+    fresh = sp.unseen_lines(spark, batch1, ledger, 1)
+    assert sorted(r.file_name for r in fresh.collect()) == ["incoming/2019-01-01/01/b.jsonl"]
+    # The batch stopped after recording its keys; the replay must still see its own lines.
+    sp._write_batch_partition(fresh.select(*sp.LINE_KEYS), ledger, 1)
+    again = sp.unseen_lines(spark, batch1, ledger, 1)
+    assert again.count() == 1
