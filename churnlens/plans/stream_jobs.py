@@ -46,17 +46,16 @@ _LINES_CLEAN = f"""{LINES_TYPED_CTE.format(source=_ONCE_SOURCE)},
 STREAM_INGEST_LOG_LINES_SQL = f"WITH {_LINES_CLEAN}\nSELECT {CLEAN_SELECT}, file_name, line_no FROM lines_clean_log"
 
 
-def _aggregate_job(spark, base_dir, folder, name, aggregate):
+def _aggregate_job(spark, base_dir, folder, name, partial):
     folder = folder or run_folder(spark, name)
-    events = sp.session_events(sp.line_stream(spark, _source(spark, base_dir)))
-    sp.start_changelog(spark, aggregate(events), folder).awaitTermination()
-    return spark.read.parquet(join_path(folder, "changelog"))
+    sp.start_partials(spark, _source(spark, base_dir), folder, partial).awaitTermination()
+    return sp.read_partials(spark, folder)
 
 
 def stream_user_activity_daily(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Per-user daily events, plays, sessions and listening time, late events included."""
-    log = _aggregate_job(spark, base_dir, folder, "stream_activity", sp.user_day_session_aggregate)
-    return sp.user_activity_daily(log)
+    partials = _aggregate_job(spark, base_dir, folder, "stream_activity", sp.user_day_session_aggregate)
+    return sp.merged_user_day_sessions(partials)
 
 
 STREAM_USER_ACTIVITY_DAILY_SQL = f"""WITH {_LINES_CLEAN}
@@ -69,8 +68,8 @@ FROM lines_clean_log GROUP BY 1, 2
 
 def stream_session_spans(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Start, end, duration, events and plays of every delivered session."""
-    log = _aggregate_job(spark, base_dir, folder, "stream_sessions", sp.session_span_aggregate)
-    return sp.session_spans_table(log)
+    partials = _aggregate_job(spark, base_dir, folder, "stream_sessions", sp.session_span_aggregate)
+    return sp.merged_session_spans(partials)
 
 
 STREAM_SESSION_SPANS_SQL = f"""WITH {_LINES_CLEAN}
@@ -84,8 +83,8 @@ FROM lines_clean_log GROUP BY 1, 2
 def stream_plays_by_artist_hourly(spark: SparkSession, base_dir: str,
                                   folder: str | None = None) -> DataFrame:
     """Plays and distinct listeners per artist and UTC hour."""
-    log = _aggregate_job(spark, base_dir, folder, "stream_artists", sp.artist_hour_listener_aggregate)
-    return sp.plays_by_artist_hourly(log)
+    partials = _aggregate_job(spark, base_dir, folder, "stream_artists", sp.artist_hour_listener_aggregate)
+    return sp.merged_artist_hours(partials)
 
 
 STREAM_PLAYS_BY_ARTIST_HOURLY_SQL = f"""WITH {_LINES_CLEAN}
@@ -121,9 +120,9 @@ def stream_churn_label_updates(spark: SparkSession, base_dir: str, folder: str |
                     .alias("first_cancel_ts"),
                     F.max("ts").alias("last_event_ts")))
     write_table(initial, join_path(folder, "initial"), mode="overwrite")
-    log = _aggregate_job(spark, base_dir, folder, "stream_labels", sp.churn_label_aggregate)
+    partials = _aggregate_job(spark, base_dir, folder, "stream_labels", sp.churn_label_aggregate)
     seeded = spark.read.parquet(join_path(folder, "initial"))
-    return sp.churn_labels(seeded.unionByName(log.drop("batch_id")))
+    return sp.churn_labels(seeded.unionByName(partials))
 
 
 STREAM_CHURN_LABEL_UPDATES_SQL = with_clean("""

@@ -1,19 +1,18 @@
 """Structured Streaming jobs over delivered log lines.
 
 Every job reads delivered (file_name, line_no, line) rows with the file
-source, keeps each (file_name, line_no) once, parses and cleans the lines
-with the batch operators, and writes through ``foreachBatch``. The ingest
-job keeps processed line keys in a ledger table; the aggregating jobs use
-``dropDuplicates`` state in their checkpoint, because their deduplication
-must happen inside the stateful plan. Each micro-batch overwrites only its
-own ``batch_id`` partition, so a batch replayed after a failure replaces
-its earlier output instead of repeating it; with the checkpointed offsets
-and state this gives exactly-once tables.
-
-Stateful aggregations run in update mode. Their sink is a changelog: each
-batch appends the new cumulative values of the keys it touched, and the
-current table is the latest value per key (or, for monotone values, their
-merge). Late events therefore update their own key however late they are.
+source and writes through ``foreachBatch``. Each micro-batch keeps only the
+lines whose (file_name, line_no) no earlier batch processed, using a ledger
+of processed line keys stored beside the output (only the ledger rows of
+the batch's files are read). Each batch overwrites its own ``batch_id``
+partition of every table it writes, and records its line keys last, so a
+batch replayed after a failure sees what its first attempt saw and replaces
+its output instead of repeating it. With the checkpointed offsets this
+gives exactly-once tables and no streaming state that grows with the data.
+
+Aggregating jobs write per-batch partial aggregates at a fine grain; the
+current table merges the partials with sums, minima and maxima, so late
+events, however late, update their own keys.
 """
 
 from __future__ import annotations
@@ -32,18 +31,6 @@ from churnlens.sources.json_lines import good_lines, parse_log_lines, quarantine
 
 LINE_KEYS = ["file_name", "line_no"]
 
-#: Session settings for stateful streams: RocksDB keeps large state on local disk.
-STREAMING_CONF = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-}
-
-
-def configure_streaming(spark: SparkSession) -> None:
-    for key, value in STREAMING_CONF.items():
-        spark.conf.set(key, value)
-
-
 def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Delivered lines as a stream from a folder (or glob) of Parquet files."""
     reader = spark.readStream.schema(LOG_LINES_SCHEMA)
@@ -52,9 +39,6 @@ def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(source)
 
 
-def once_per_line(lines: DataFrame) -> DataFrame:
-    """Each (file_name, line_no) once, however often a file is delivered."""
-    return lines.dropDuplicates(LINE_KEYS)
 
 
 def clean_rows(lines: DataFrame) -> DataFrame:
@@ -117,7 +101,6 @@ def start_ingest(spark: SparkSession, source: str, folder: str, max_files_per_tr
     line keys kept beside the tables, not from streaming state, so memory
     does not grow with the number of lines ever delivered.
     """
-    configure_streaming(spark)
     lines = line_stream(spark, source, max_files_per_trigger)
     ledger = join_path(folder, "ledger")
 
@@ -143,31 +126,70 @@ def ingested_rows(spark: SparkSession, folder: str) -> DataFrame:
     return table.select(*CLEAN_COLUMNS, "file_name", "line_no")
 
 
-# -------------------------------------------------------------- changelogs
+# -------------------------------------------------------------- aggregates
+
+
 
-def start_changelog(spark: SparkSession, aggregated: DataFrame, folder: str,
-                    available_now: bool = True) -> StreamingQuery:
-    """Run a stateful aggregation in update mode into a changelog table."""
-    configure_streaming(spark)
-    path = join_path(folder, "changelog")
+def start_partials(spark: SparkSession, source: str, folder: str,
+                   partial: Callable[[DataFrame], DataFrame], max_files_per_trigger=None,
+                   available_now: bool = True) -> StreamingQuery:
+    """Maintain an aggregate as per-batch partial aggregates of new lines.
+
+    Each micro-batch keeps the lines that no earlier batch processed (the
+    line ledger), cleans them, aggregates them with ``partial`` and writes
+    the result into its own batch partition of ``folder``/partials. The
+    current table merges all partials; late events simply add a partial for
+    their old key. No streaming state grows with the data: progress is the
+    checkpoint, and the aggregation state is the partials table.
+    """
+    lines = line_stream(spark, source, max_files_per_trigger)
+    ledger = join_path(folder, "ledger")
+    path = join_path(folder, "partials")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _write_batch_partition(batch, path, batch_id)
+        fresh = unseen_lines(spark, batch, ledger, batch_id).persist()
+        _write_batch_partition(partial(clean_rows(fresh)), path, batch_id)
+        _write_batch_partition(fresh.select(*LINE_KEYS), ledger, batch_id)
+        fresh.unpersist()
+
+    return _run(lines, sink, join_path(folder, "checkpoint"), available_now=available_now)
+
+
+def read_partials(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(join_path(folder, "partials")).drop("batch_id")
+
+
+def merged_user_day_sessions(partials: DataFrame) -> DataFrame:
+    """Per-user daily table from (user, day, session) partials."""
+    per_session = (partials.groupBy("user_id", "day", "session_id")
+                   .agg(F.sum("events").alias("events"), F.sum("plays").alias("plays"),
+                        F.sum("listen_seconds").alias("listen_seconds")))
+    return (per_session.groupBy("user_id", "day")
+            .agg(F.sum("events").cast("bigint").alias("events"),
+                 F.sum("plays").cast("bigint").alias("plays"),
+                 F.count(F.lit(1)).alias("sessions"),
+                 F.sum("listen_seconds").alias("listen_seconds")))
+
 
-    return _run(aggregated, sink, join_path(folder, "checkpoint"), output_mode="update",
-                available_now=available_now)
+def merged_session_spans(partials: DataFrame) -> DataFrame:
+    merged = (partials.groupBy("user_id", "session_id")
+              .agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"),
+                   F.sum("events").cast("bigint").alias("events"),
+                   F.sum("plays").cast("bigint").alias("plays")))
+    return merged.select("user_id", "session_id", "start_ts", "end_ts",
+                         (F.unix_seconds("end_ts") - F.unix_seconds("start_ts")).alias("duration_s"),
+                         "events", "plays")
+
+
+def merged_artist_hours(partials: DataFrame) -> DataFrame:
+    per_listener = (partials.groupBy("artist", "hour", "user_id")
+                    .agg(F.sum("plays").alias("plays")))
+    return (per_listener.groupBy("artist", "hour")
+            .agg(F.sum("plays").cast("bigint").alias("plays"), F.count(F.lit(1)).alias("listeners")))
 
 
-def latest_per_key(changelog: DataFrame, keys: Iterable[str]) -> DataFrame:
-    """Current table of a changelog: each key's row from its latest batch."""
-    ks = list(keys)
-    values = [c for c in changelog.columns if c not in ks and c != "batch_id"]
-    latest = F.max_by(F.struct(*[F.col(c) for c in values]), "batch_id")
-    return changelog.groupBy(*ks).agg(latest.alias("r")).select(*ks, *[F.col(f"r.{c}") for c in values])
 
 
-def session_events(lines: DataFrame) -> DataFrame:
-    return clean_rows(once_per_line(lines))
 
 
 def user_day_session_aggregate(events: DataFrame) -> DataFrame:
@@ -178,13 +200,6 @@ def user_day_session_aggregate(events: DataFrame) -> DataFrame:
                  F.sum(F.when(is_play(), F.col("length"))).alias("listen_seconds")))
 
 
-def user_activity_daily(changelog: DataFrame) -> DataFrame:
-    current = latest_per_key(changelog, ["user_id", "day", "session_id"])
-    return (current.groupBy("user_id", "day")
-            .agg(F.sum("events").cast("bigint").alias("events"),
-                 F.sum("plays").cast("bigint").alias("plays"),
-                 F.count(F.lit(1)).alias("sessions"),
-                 F.sum("listen_seconds").alias("listen_seconds")))
 
 
 def session_span_aggregate(events: DataFrame) -> DataFrame:
@@ -193,11 +208,6 @@ def session_span_aggregate(events: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("events"), F.count_if(is_play()).alias("plays")))
 
 
-def session_spans_table(changelog: DataFrame) -> DataFrame:
-    current = latest_per_key(changelog, ["user_id", "session_id"])
-    return current.select("user_id", "session_id", "start_ts", "end_ts",
-                          (F.unix_seconds("end_ts") - F.unix_seconds("start_ts")).alias("duration_s"),
-                          "events", "plays")
 
 
 def artist_hour_listener_aggregate(events: DataFrame) -> DataFrame:
@@ -207,10 +217,6 @@ def artist_hour_listener_aggregate(events: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("plays")))
 
 
-def plays_by_artist_hourly(changelog: DataFrame) -> DataFrame:
-    current = latest_per_key(changelog, ["artist", "hour", "user_id"])
-    return (current.groupBy("artist", "hour")
-            .agg(F.sum("plays").cast("bigint").alias("plays"), F.count(F.lit(1)).alias("listeners")))
 
 
 def churn_label_aggregate(events: DataFrame) -> DataFrame:
@@ -230,30 +236,46 @@ def churn_labels(rows: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ alerts
 
-ALERT_IDENTITY = ["userId", "sessionId", "itemInSession", "ts"]
-
-
-def cancellation_alerts(events: DataFrame) -> DataFrame:
-    """One alert per distinct cancellation event (deduplicated with state)."""
-    cancels = events.where(is_cancel()).dropDuplicates(ALERT_IDENTITY)
-    tenure = F.floor((F.unix_seconds("ts") - F.unix_seconds("registration")) / F.lit(86400))
-    return cancels.select(F.col("userId").alias("user_id"), F.col("sessionId").alias("session_id"),
-                          F.col("itemInSession").alias("item_in_session"),
-                          F.col("ts").alias("cancelled_at"), "level", "location", "registration",
-                          tenure.cast("int").alias("tenure_days"))
 
 
 def start_alerts(spark: SparkSession, source: str, folder: str, max_files_per_trigger=None,
                  available_now: bool = True) -> StreamingQuery:
-    configure_streaming(spark)
-    events = clean_rows(line_stream(spark, source, max_files_per_trigger))
+    """Append one alert per new cancellation identity to ``folder``/alerts.
+
+    A micro-batch's cancellations are deduplicated among themselves and
+    against the alerts of earlier batches (a small table: one row per
+    cancellation), so a re-delivered or replayed event never alerts twice.
+    """
+    lines = line_stream(spark, source, max_files_per_trigger)
     path = join_path(folder, "alerts")
+    keys = ["user_id", "session_id", "item_in_session", "cancelled_at"]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _write_batch_partition(batch, path, batch_id)
+        alerts = first_alert_per_identity(cancellation_rows(clean_rows(batch)))
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        if hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+            earlier = spark.read.parquet(path).where(F.col("batch_id") < F.lit(batch_id)).select(*keys)
+            alerts = alerts.join(earlier, keys, "left_anti")
+        _write_batch_partition(alerts, path, batch_id)
+
+    return _run(lines, sink, join_path(folder, "checkpoint"), available_now=available_now)
 
-    return _run(cancellation_alerts(events), sink, join_path(folder, "checkpoint"),
-                available_now=available_now)
+
+def cancellation_rows(events: DataFrame) -> DataFrame:
+    tenure = F.floor((F.unix_seconds("ts") - F.unix_seconds("registration")) / F.lit(86400))
+    return events.where(is_cancel()).select(
+        F.col("userId").alias("user_id"), F.col("sessionId").alias("session_id"),
+        F.col("itemInSession").alias("item_in_session"), F.col("ts").alias("cancelled_at"),
+        "level", "location", "registration", tenure.cast("int").alias("tenure_days"))
+
+
+def first_alert_per_identity(alerts: DataFrame) -> DataFrame:
+    """One row per cancellation identity; copies with other values keep the smallest."""
+    keys = ["user_id", "session_id", "item_in_session", "cancelled_at"]
+    rest = [c for c in alerts.columns if c not in keys]
+    pick = F.min(F.struct(*[F.col(c) for c in rest]))
+    return alerts.groupBy(*keys).agg(pick.alias("r")).select(*keys, *[F.col(f"r.{c}") for c in rest])
 
 
 def alerts_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,14 +43,13 @@ def test_aggregate_stream_updates_late_keys(spark, scratch):
     write_delivery(spark, landing, "d1", early)
 
     def run():
-        events = sp.session_events(sp.line_stream(spark, landing + "/*"))
-        sp.start_changelog(spark, sp.session_span_aggregate(events), folder).awaitTermination()
+        sp.start_partials(spark, landing + "/*", folder, sp.session_span_aggregate).awaitTermination()
 
     run()
     write_delivery(spark, landing, "d2", late)
     write_delivery(spark, landing, "d3", early)
     run()
-    table = sp.session_spans_table(spark.read.parquet(os.path.join(folder, "changelog")))
+    table = sp.merged_session_spans(sp.read_partials(spark, folder))
     got = {(r.user_id, r.session_id): r.events for r in table.collect()}
     assert got == {(1, 10): 3, (2, 20): 1}
 
