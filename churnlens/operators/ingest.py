@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from churnlens.operators.cleaning import clean_log
 from churnlens.operators.common import broadcast_if_small
-from churnlens.session import join_path
+from churnlens.session import join_path, path_exists
 from churnlens.sources.json_lines import good_lines, parse_log_lines, quarantined_lines
 
 LINE_KEYS = ["file_name", "line_no"]
@@ -66,10 +66,7 @@ class LogIngestor:
         return join_path(self.table_dir, "ledger")
 
     def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        return path_exists(self.spark, path)
 
     def ledger(self) -> DataFrame | None:
         if not self._exists(self.ledger_path):

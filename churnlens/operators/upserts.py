@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from churnlens.functions.timefns import cohort_month
 from churnlens.operators.features import USER, latest_order, user_feature_matrix
 from churnlens.schema import CLEAN_COLUMNS
+from churnlens.session import path_exists
 
 EVENT_IDENTITY = ["userId", "sessionId", "itemInSession", "raw_ts"]
 
@@ -192,9 +193,7 @@ def read_profiles(spark: SparkSession, target: str) -> DataFrame:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    return path_exists(spark, path)
 
 
 def replace_partitions(spark: SparkSession, df: DataFrame, path: str,

@@ -17,17 +17,30 @@ from churnlens.functions.timefns import cohort_month, epoch_ms_to_timestamp, yea
 from churnlens.operators import activity, cleaning, clients, features, labels, profiling, segments
 from churnlens.plans.duckdb_sql import (CLEAN_LOG_CTES, agent_case_sql, epoch_sql, repair_pass_sql,
                                            with_clean, with_features)
-from churnlens.schema import RAW_COLUMNS
-from churnlens.session import join_path, run_folder, use_utc
+from churnlens.schema import CLEAN_LOG_SCHEMA, RAW_COLUMNS
+from churnlens.session import join_path, path_exists, run_folder, table_path, use_utc
 from churnlens.sources.sinks import write_table
 from churnlens.sources.tables import read_listen_log
 
 CLEAN_SELECT = ", ".join(RAW_COLUMNS)
 
 
+#: Name of a clean-log table that, when present in a folder, jobs read instead of cleaning again.
+CLEAN_TABLE = "clean_log"
+
+
 def clean_listen_log_frame(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The clean log, derived lazily from the raw log of ``base_dir``."""
+    """The clean log of ``base_dir``.
+
+    A folder that holds a written clean table (``clean_log.parquet``, as
+    ``clean_listen_log`` writes it) is read directly, so a deployment cleans
+    the raw log once; otherwise the clean log is derived lazily from
+    ``listen_log`` in the same plan.
+    """
     use_utc(spark)
+    written = table_path(base_dir, CLEAN_TABLE)
+    if path_exists(spark, written):
+        return spark.read.schema(CLEAN_LOG_SCHEMA).parquet(written).select(*RAW_COLUMNS)
     return cleaning.clean_log(read_listen_log(spark, base_dir))
 
 

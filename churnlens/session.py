@@ -88,3 +88,10 @@ def table_path(base_dir: str, name: str) -> str:
     """Path of a named Parquet table inside a folder of tables."""
     return os.path.join(base_dir, f"{name}.parquet") if "://" not in base_dir \
         else join_path(base_dir, f"{name}.parquet")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can reach."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from churnlens.operators.cleaning import clean_log
 from churnlens.operators.features import is_cancel, is_play
 from churnlens.schema import CLEAN_COLUMNS, LOG_LINES_SCHEMA
-from churnlens.session import join_path
+from churnlens.session import join_path, path_exists
 from churnlens.sources.json_lines import good_lines, parse_log_lines, quarantined_lines
 
 LINE_KEYS = ["file_name", "line_no"]
@@ -65,9 +65,7 @@ def _run(query_df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint
 
 
 def read_table_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    if hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+    if path_exists(spark, path):
         return spark.read.parquet(path)
     return spark.createDataFrame([], schema)
 
@@ -83,9 +81,7 @@ def unseen_lines(spark: SparkSession, batch: DataFrame, ledger_path: str, batch_
     its first attempt saw.
     """
     fresh = batch.dropDuplicates(LINE_KEYS)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(ledger_path)
-    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+    if not path_exists(spark, ledger_path):
         return fresh
     files = fresh.select("file_name").distinct()
     seen = (spark.read.parquet(ledger_path).where(F.col("batch_id") < F.lit(batch_id))
@@ -252,9 +248,7 @@ def start_alerts(spark: SparkSession, source: str, folder: str, max_files_per_tr
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         alerts = first_alert_per_identity(cancellation_rows(clean_rows(batch)))
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        if hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+        if path_exists(spark, path):
             earlier = spark.read.parquet(path).where(F.col("batch_id") < F.lit(batch_id)).select(*keys)
             alerts = alerts.join(earlier, keys, "left_anti")
         _write_batch_partition(alerts, path, batch_id)

@@ -41,3 +41,12 @@ def test_cleaning_keeps_repeated_rows(spark, tables_root):
     raw = read_listen_log(spark, f"{tables_root}/sf0.01")
     doubled = raw.unionByName(raw)
     assert cleaning.clean_log(doubled).count() == 2 * cleaning.clean_log(raw).count()
+
+
+def test_jobs_read_a_written_clean_table(spark, tables_root, scratch):
+    from churnlens.plans import log_jobs
+    clean = cleaning.clean_log(read_listen_log(spark, f"{tables_root}/sf0.001"))
+    clean.write.parquet(f"{scratch}/clean_log.parquet")
+    from_table = log_jobs.user_churn_label(spark, scratch)
+    derived = log_jobs.user_churn_label(spark, f"{tables_root}/sf0.001")
+    assert sorted(from_table.collect()) == sorted(derived.collect())
