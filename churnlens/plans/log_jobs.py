@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from churnlens.functions.location import metropolitan_area, state
 from churnlens.functions.timefns import cohort_month, epoch_ms_to_timestamp, year_week
 from churnlens.operators import activity, cleaning, clients, features, labels, profiling, segments
-from churnlens.plans.duckdb_sql import (CLEAN_LOG_CTES, agent_case_sql, epoch_sql, repair_pass_sql,
+from churnlens.plans.duckdb_sql import (agent_case_sql, epoch_sql, repair_pass_sql,
                                            with_clean, with_features)
 from churnlens.schema import CLEAN_LOG_SCHEMA, RAW_COLUMNS
 from churnlens.session import join_path, path_exists, run_folder, table_path, use_utc
@@ -787,7 +787,6 @@ SELECT COUNT(*) AS n_rows, 18 AS n_columns,
 FROM listen_log
 """
 
-__all__ = ["CLEAN_LOG_CTES"]
 
 
 def _cutoff_sql(cutoff: str = "2018-12-01 00:00:00") -> str:

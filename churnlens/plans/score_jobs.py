@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnlens.operators import evaluation
 from churnlens.plans.duckdb_sql import SCORED_CTES
@@ -240,4 +239,3 @@ SELECT r.run_id, r.model_kind, COALESCE(c.tp + c.fp + c.fn + c.tn, 0) AS n_users
 FROM model_runs r LEFT JOIN conf c ON c.run_id = r.run_id LEFT JOIN pairs a ON a.run_id = r.run_id
 """
 
-__all__ = [name for name in dir() if not name.startswith("_") and name != "F"]

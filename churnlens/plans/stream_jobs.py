@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.operators.labels import user_label
 from churnlens.plans.delivery_jobs import _ONCE_SOURCE, LINES_TYPED_CTE
 from churnlens.plans.log_jobs import clean_listen_log_frame
 from churnlens.plans.duckdb_sql import clean_ctes, with_clean
@@ -134,4 +133,3 @@ FROM all_rows GROUP BY userId
 """, extra_ctes=f"""{_LINES_CLEAN},
 all_rows AS (SELECT {CLEAN_SELECT} FROM clean_log UNION ALL SELECT {CLEAN_SELECT} FROM lines_clean_log)""")
 
-__all__ = ["user_label"]

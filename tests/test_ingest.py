@@ -1,6 +1,5 @@
 """Exactly-once ingestion: repeated files, quarantine, and a run that stops part way."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from churnlens.operators import ingest
