@@ -222,3 +222,21 @@ def score_at_risk_users(spark: SparkSession, base_dir: str, low: float = 0.5, hi
         "in_band", F.col("churn_probability").between(low, high))
     export_ids(scored.where("in_band"), target.rstrip("/") + "_at_risk_ids", overwrite=True)
     return scored.select("user_id", "churn_probability", "prediction", "in_band")
+
+
+def compare_feature_sets(spark: SparkSession, base_dir: str, seed: int = 0) -> DataFrame:
+    """Hold-out quality of the churn forest trained on the small and on the full feature set.
+
+    Both forests use the same seeded split; each row reports the set's
+    training and test sizes, test AUC, weighted F1, accuracy at 0.5 and the
+    majority-class accuracy of the test users.
+    """
+    split = _split_frame(_matrix(spark, base_dir), seed).persist()
+    train = split.where(F.col("split") == "train")
+    test = split.where(F.col("split") == "test")
+    reports = []
+    for name in ("small", "full"):
+        model = modeling.train_model(train, modeling.forest(seed=seed), feature_set=name)
+        report = holdout_report(split, modeling.score_users(model, test))
+        reports.append(report.select(F.lit(name).alias("feature_set"), "*"))
+    return reports[0].unionByName(reports[1])

@@ -86,3 +86,13 @@ def test_one_hot_and_assemble(spark):
         ["x", "level__idx__vec"])
     vecs = [r.features.toArray().tolist() for r in out.collect()]
     assert vecs == [[1.5, 1.0, 0.0], [2.5, 0.0, 1.0], [0.5, 0.0, 0.0]]
+
+
+def test_small_feature_set_names_its_positions(spark, matrix):
+    frame = modeling.train_test_split(modeling.model_frame(matrix))
+    model = modeling.train_model(frame.where("split = 'train'"), modeling.forest(num_trees=3), "small")
+    imp = modeling.feature_importances(spark, model, "small").collect()
+    names = {r.feature for r in imp}
+    assert {"is_phone", "is_tablet", "is_computer"} <= names
+    assert not any(n.startswith(("level=", "avg_")) for n in names)
+    assert abs(sum(r.importance for r in imp) - 1.0) < 1e-9 or sum(r.importance for r in imp) == 0
