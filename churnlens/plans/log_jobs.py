@@ -788,7 +788,6 @@ FROM listen_log
 """
 
 
-
 def _cutoff_sql(cutoff: str = "2018-12-01 00:00:00") -> str:
     from churnlens.plans.duckdb_sql import USER_FEATURES_CTES, clean_ctes
     cols = ", ".join(c for c in ["user_id", "avg_songs_week", "avg_sessions_week", "avg_session_duration",

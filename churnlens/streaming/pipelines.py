@@ -31,6 +31,7 @@ from churnlens.sources.json_lines import good_lines, parse_log_lines, quarantine
 
 LINE_KEYS = ["file_name", "line_no"]
 
+
 def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Delivered lines as a stream from a folder (or glob) of Parquet files."""
     reader = spark.readStream.schema(LOG_LINES_SCHEMA)
@@ -39,8 +40,6 @@ def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(source)
 
 
-
-
 def clean_rows(lines: DataFrame) -> DataFrame:
     """Parsed and cleaned rows with their file_name and line_no (stateless)."""
     return clean_log(good_lines(parse_log_lines(lines)), keep=LINE_KEYS)
@@ -125,7 +124,6 @@ def ingested_rows(spark: SparkSession, folder: str) -> DataFrame:
 # -------------------------------------------------------------- aggregates
 
 
-
 def start_partials(spark: SparkSession, source: str, folder: str,
                    partial: Callable[[DataFrame], DataFrame], max_files_per_trigger=None,
                    available_now: bool = True) -> StreamingQuery:
@@ -184,10 +182,6 @@ def merged_artist_hours(partials: DataFrame) -> DataFrame:
             .agg(F.sum("plays").cast("bigint").alias("plays"), F.count(F.lit(1)).alias("listeners")))
 
 
-
-
-
-
 def user_day_session_aggregate(events: DataFrame) -> DataFrame:
     """Running counts per (user, day, session); the daily table rolls sessions up."""
     return (events.groupBy(F.col("userId").alias("user_id"), F.to_date("ts").alias("day"),
@@ -196,16 +190,12 @@ def user_day_session_aggregate(events: DataFrame) -> DataFrame:
                  F.sum(F.when(is_play(), F.col("length"))).alias("listen_seconds")))
 
 
-
-
 def session_span_aggregate(events: DataFrame) -> DataFrame:
     return (events.groupBy(F.col("userId").alias("user_id"), F.col("sessionId").alias("session_id"))
             .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
                  F.count(F.lit(1)).alias("events"), F.count_if(is_play()).alias("plays")))
 
 
-
-
 def artist_hour_listener_aggregate(events: DataFrame) -> DataFrame:
     """Running plays per (artist, hour, listener); the hourly table rolls listeners up."""
     plays = events.where(is_play() & F.col("artist").isNotNull())
@@ -213,8 +203,6 @@ def artist_hour_listener_aggregate(events: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("plays")))
 
 
-
-
 def churn_label_aggregate(events: DataFrame) -> DataFrame:
     return (events.groupBy(F.col("userId").alias("user_id"))
             .agg(F.max(F.when(is_cancel(), 1).otherwise(0)).cast("int").alias("churned"),
@@ -233,7 +221,6 @@ def churn_labels(rows: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ alerts
 
 
-
 def start_alerts(spark: SparkSession, source: str, folder: str, max_files_per_trigger=None,
                  available_now: bool = True) -> StreamingQuery:
     """Append one alert per new cancellation identity to ``folder``/alerts.
