@@ -83,9 +83,21 @@ def upsert_events(spark: SparkSession, target: str, tagged_updates: DataFrame) -
     _delete_own(spark, staging)
 
 
-#: Number of hash buckets that keyed user tables are partitioned into.
+#: Default number of hash buckets that keyed user tables are partitioned into.
 USER_BUCKETS = 16
 
+#: Session setting that overrides the bucket count. Large tables want thousands of
+#: buckets, so an upsert rewrites a small share; a table keeps one count for life.
+USER_BUCKETS_CONF = "churnlens.user.buckets"
+
+
+def user_buckets(spark: SparkSession) -> int:
+    """Bucket count for keyed user tables: the session setting, else the default."""
+    value = int(spark.conf.get(USER_BUCKETS_CONF, str(USER_BUCKETS)))
+    if value < 1:
+        raise ValueError(f"{USER_BUCKETS_CONF} must be a positive integer, got {value}")
+    return value
+
 
 def user_bucket(col: str = "user_id", buckets: int = USER_BUCKETS):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
@@ -93,7 +105,8 @@ def user_bucket(col: str = "user_id", buckets: int = USER_BUCKETS):
 
 def write_keyed(spark: SparkSession, df: DataFrame, target: str, key: str = "user_id") -> None:
     """Write a per-user table partitioned by a hash bucket of the key."""
-    replace_partitions(spark, df.withColumn("_bucket", user_bucket(key)), target, ["_bucket"])
+    bucket = user_bucket(key, user_buckets(spark))
+    replace_partitions(spark, df.withColumn("_bucket", bucket), target, ["_bucket"])
 
 
 def read_keyed(spark: SparkSession, target: str) -> DataFrame:
@@ -102,11 +115,13 @@ def read_keyed(spark: SparkSession, target: str) -> DataFrame:
 
 def _replace_users(spark: SparkSession, target: str, touched: DataFrame, fresh: DataFrame) -> None:
     """Rewrite the buckets of touched users: kept rows of others plus fresh rows."""
-    touched = touched.withColumn("_bucket", user_bucket())
+    buckets_n = user_buckets(spark)
+    touched = touched.withColumn("_bucket", user_bucket(buckets=buckets_n))
     buckets = touched.select("_bucket").distinct()
     current = spark.read.parquet(target).join(F.broadcast(buckets), "_bucket", "left_semi")
     kept = current.join(touched.select("user_id"), "user_id", "left_anti")
-    rows = kept.unionByName(fresh.withColumn("_bucket", user_bucket()), allowMissingColumns=False)
+    fresh = fresh.withColumn("_bucket", user_bucket(buckets=buckets_n))
+    rows = kept.unionByName(fresh, allowMissingColumns=False)
     staged, staging = _stage(spark, rows, target)
     replace_partitions(spark, staged, target, ["_bucket"])
     _delete_own(spark, staging)
@@ -179,11 +194,12 @@ def upsert_profiles(spark: SparkSession, target: str, events: DataFrame) -> None
         write_keyed(spark, update, target)
         return
     touched = update.select("user_id")
-    buckets = touched.withColumn("_bucket", user_bucket()).select("_bucket").distinct()
+    buckets_n = user_buckets(spark)
+    buckets = touched.withColumn("_bucket", user_bucket(buckets=buckets_n)).select("_bucket").distinct()
     current = (spark.read.parquet(target).join(F.broadcast(buckets), "_bucket", "left_semi")
                .drop("_bucket"))
     merged = merge_profile_states(current.unionByName(update))
-    staged, staging = _stage(spark, merged.withColumn("_bucket", user_bucket()), target)
+    staged, staging = _stage(spark, merged.withColumn("_bucket", user_bucket(buckets=buckets_n)), target)
     replace_partitions(spark, staged, target, ["_bucket"])
     _delete_own(spark, staging)
 
