@@ -14,6 +14,7 @@ escapes of each block; then the coded words.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,7 +32,13 @@ PACKINGS = [(60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8)
 ESCAPE = len(PACKINGS)
 BLOCK_IDS = 1024
 #: Words whose ids a tokenizing process remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
+
+#: Byte-level vocabularies write a visible byte as the character of its number, and the others from 256 up.
+VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_SIGNS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(VISIBLE)))}
+#: Letters before this one are Latin.
+LATIN_END = "\u0250"
 
 
 def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,7 +61,7 @@ def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if n in by_count:
             s, bits = by_count[n]
             fits = widest <= bits
-            if not fits[:, :BLOCK_IDS - n].any():  # only a block's padding would fit
+            if blocks > 1 and not fits[:-1, :BLOCK_IDS - n].any():  # only padding would fit
                 break
             np.minimum(selector, ESCAPE - fits * np.uint8(ESCAPE - s), out=selector)
     taken = np.array([n for n, _ in PACKINGS] + [1])
@@ -112,58 +119,44 @@ def decode(words: np.ndarray, directory: np.ndarray) -> np.ndarray:
     return table[keep]
 
 
+class WordMemory(dict):
+    """The ids of words as little-endian 32-bit numbers, found on first use."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.whole = tokenizer
+        self.normalize, self.model = tokenizer.normalizer.normalize_str, tokenizer.model
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode("utf-8", "replace")
+        if len(text) > 1 and text[-1] in ".," and text[:-1].isalpha():
+            self[word] = found = self[word[:-1]] + self[word[-1:]]
+            return found
+        plain = text.lower() if text.isascii() else self.normalize(text)
+        if plain.isalpha() and max(plain) < LATIN_END:  # one piece, so the model alone can split it
+            ids = [x.id for x in self.model.tokenize(plain.encode().decode("latin-1").translate(BYTE_SIGNS))]
+        else:
+            ids = self.whole.encode(text, add_special_tokens=False).ids
+        self[word] = found = array("I", ids).tobytes()
+        return found
+
+
 class WordTokenizer:
     """A tokenizer whose pieces never cross a space or line feed, with a memory of words.
 
     Most words of a corpus repeat, so each is encoded once and its ids are
-    remembered; the result equals encoding the whole text at once.
+    remembered; the result equals encoding the whole text at once. When the
+    memory is full, the words that came last go, since common words come early.
     """
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.model = self.tokenizer.model
-        self.known: dict[bytes, bytes] = {}
-
-    @staticmethod
-    def parts(word: bytes) -> list[bytes]:
-        """A plain word in lower case, less a final comma or full stop; other words as they are."""
-        if word.isalpha():
-            return [word.lower()]
-        if word[:-1].isalpha() and word[-1:] in b".,":
-            return [word[:-1].lower(), word[-1:]]
-        return [word]
-
-    def learn(self, words: set[bytes]) -> None:
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        parts = {word: self.parts(word) for word in words}
-        new = {x for own in parts.values() for x in own if x not in self.known}
-        for word in (plain := {x for x in new if x.isalpha()}):  # the model alone can split these
-            self.known[word] = np.array([x.id for x in self.model.tokenize(word.decode())], "<u4").tobytes()
-        new = sorted(new - plain)
-        for first in range(0, len(new), 1 << 15):
-            some = new[first:first + (1 << 15)]
-            groups = [[x.decode("utf-8", "replace") for x in some[i:i + 128]] for i in range(0, len(some), 128)]
-            found = self.tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)
-            for k, (group, own) in enumerate(zip(groups, found, strict=True)):
-                starts = np.cumsum([0] + [len(x) + 1 for x in group])
-                places = np.array([a for a, _ in own.offsets], np.int64)
-                cuts = np.searchsorted(places, starts) * 4
-                ids = np.array(own.ids, "<u4").tobytes()
-                for i, word in enumerate(some[128 * k:128 * k + len(group)]):
-                    self.known[word] = ids[cuts[i]:cuts[i + 1]]
-        for word, own in parts.items():
-            self.known[word] = b"".join([self.known[x] for x in own])
+        self.known = WordMemory(Tokenizer.from_str(definition))
 
     def ids(self, texts: list[bytes | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
-        split = [(x or b"").replace(b"\n", b" ").split(b" ") for x in texts]
-        words = set().union(*split)
-        if not words <= self.known.keys():
-            self.learn(words - self.known.keys())
-            if not words <= self.known.keys():  # the memory was emptied
-                self.learn(words - self.known.keys())
-        return [b"".join(map(self.known.__getitem__, own)) for own in split]
+        found = [b"".join(map(self.known.__getitem__, (x or b"").replace(b"\n", b" ").split(b" "))) for x in texts]
+        while len(self.known) > REMEMBERED:
+            self.known.popitem()
+        return found
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -195,7 +188,7 @@ def write_ids(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str) ->
         part, tokenizer = TaskContext.get().partitionId(), _tokenizer(definition.value)
         rows, offset = [], 0
         with new_file(folder, ".ids") as (name, out):
-            for batch in row_slices(batches, 1, 8 << 20):
+            for batch in row_slices(batches, 1, 4 << 20):
                 ids = [x + end for x in tokenizer.ids(batch.column(1).to_pylist())]
                 words, directory = encode(np.frombuffer(b"".join(ids), "<u4"))
                 head = np.array([len(ids), len(directory), len(words)], "<i8")

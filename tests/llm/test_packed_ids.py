@@ -28,7 +28,8 @@ def tokenizer():
 
 def test_words_encode_as_in_the_whole_text(tokenizer):
     texts = ["<|endoftext|> x<|ENDOFTEXT|>y", "it's THEN, don't\tA b.. end.", "İİ ΑΣ ΑΣ, é ́x", "a,,b .. a. .,",
-             "\x1c x\x85y 12a3 ,", "  \n ", "ﬁ½ 日本語、テスト 한 국", "\r\n\x0b", ""]
+             "\x1c x\x85y 12a3 ,", "  \n ", "ﬁ½ 日本語、テスト 한 국", "\r\n\x0b", "",
+             "Übermäßig, naïve. ÀÉÎ ŒUVRE éa\u0301 ĳ ŉ ǆ K Å STRASSE ẞ. ª º µ, ı."]
     got = p.WordTokenizer(tokenizer.to_str()).ids([x.encode() for x in texts])
     assert [np.frombuffer(x, "<u4").tolist() for x in got] == \
         [tokenizer.encode(x, add_special_tokens=False).ids for x in texts]
