@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 #: Charsets that Spark's ``encode`` and ``decode`` accept.
 SUPPORTED_CHARSETS = ("US-ASCII", "ISO-8859-1", "UTF-8", "UTF-16BE", "UTF-16LE", "UTF-16")
 
-_FITS = {
-    "US-ASCII": r"^[\x00-\x7F]*$",
-    "ISO-8859-1": r"^[\x00-\xFF]*$",
-}
+#: Characters that a source charset cannot hold.
+_OUTSIDE = {"US-ASCII": r"[^\x00-\x7F]", "ISO-8859-1": r"[^\x00-\xFF]"}
+
+#: A surrogate without its other half, in hexadecimal UTF-16 code units that end in a blank.
+_LONE_SURROGATE = r"\bD[89AB].. (?!D[C-F])|(?<!\bD[89AB].. )\bD[C-F]"
 
 
 def _col(c) -> Column:
@@ -37,8 +38,8 @@ def _normalise(charset: str) -> str:
 
 
 def _fits_source(c: Column, charset: str) -> Column:
-    pattern = _FITS.get(charset)
-    return c.rlike(pattern) if pattern else F.lit(True)
+    pattern = _OUTSIDE.get(charset)
+    return ~c.rlike(pattern) if pattern else F.lit(True)
 
 
 def _valid_in_target(raw: Column, charset: str) -> Column:
@@ -47,7 +48,14 @@ def _valid_in_target(raw: Column, charset: str) -> Column:
     if charset == "US-ASCII":
         return ~raw.cast("string").rlike(r"[^\x00-\x7F]") & F.is_valid_utf8(raw.cast("string"))
     if charset in ("UTF-16BE", "UTF-16LE", "UTF-16"):
-        return F.octet_length(raw) % 2 == 0
+        units = F.hex(raw)
+        big = F.regexp_replace(units, "(....)", "$1 ")
+        little = F.regexp_replace(units, "(..)(..)", "$2$1 ")
+        if charset == "UTF-16":  # a byte-order mark decides
+            units = F.when(F.startswith(units, F.lit("FFFE")), little).otherwise(big)
+        else:
+            units = big if charset == "UTF-16BE" else little
+        return (F.octet_length(raw) % 2 == 0) & ~units.rlike(_LONE_SURROGATE)
     return F.lit(True)
 
 

@@ -19,11 +19,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
-def first_row_order(*keys: Column) -> Column:
-    """Ordering struct for ``min_by``: the smallest struct wins."""
-    return F.struct(*keys)
-
-
 def with_global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Number the rows 1..n in a total order without collecting them in one task.
 

@@ -115,15 +115,6 @@ def weekly_features(grain: DataFrame) -> DataFrame:
                  F.sum("plays").alias("_plays")))
 
 
-def session_spans_from_grain(grain: DataFrame) -> DataFrame:
-    """One row per (user, session): start, end, whole-second length and events."""
-    return (grain.groupBy("user_id", "session_id")
-            .agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"),
-                 F.sum("events").alias("events"))
-            .withColumn("duration_s", F.unix_seconds("end_ts") - F.unix_seconds("start_ts"))
-            .select("user_id", "session_id", "start_ts", "end_ts", "duration_s", "events"))
-
-
 def session_spans(log: DataFrame) -> DataFrame:
     """Start, end and length in seconds of every (user, session)."""
     spans = (log.groupBy(F.col(USER).alias("user_id"), F.col("sessionId").alias("session_id"))

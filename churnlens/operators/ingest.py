@@ -1,23 +1,20 @@
 """Exactly-once ingestion of delivered JSON-lines files into the clean log.
 
-Deliveries are (file_name, line_no, line) rows. A run parses and cleans the
-lines of files it has not seen before, writes clean rows and quarantined
-lines into partitions named after the run, and only then records the run's
-files in a ledger. The ledger is the commit log: readers see only runs it
-lists, a run that stops part way is redone under the same run id (its
-partitions are overwritten), and a file delivered again is skipped because
-the ledger already names it.
+Deliveries are (file_name, line_no, line) rows. Batch and streaming jobs share
+one kind of ledger, which remembers every processed line, so a file that is
+delivered again with more lines adds just those.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.operators.cleaning import clean_log
-from churnlens.operators.common import broadcast_if_small
 from churnlens.session import join_path, path_exists
 from churnlens.sources.json_lines import good_lines, parse_log_lines, quarantined_lines
 
@@ -46,82 +43,70 @@ def ingest_report(parsed: DataFrame) -> DataFrame:
         F.count_if(F.col("_ok") & (uid.isNull() | F.col("sessionId").isNull())).alias("rows_dropped"))
 
 
-@dataclass
-class LogIngestor:
-    """Appends deliveries to a clean-log table exactly once, across restarts."""
+def delivery_day(file_name: Column | str) -> Column:
+    """Arrival day of a delivered file, from its ``incoming/YYYY-MM-DD/HH/`` folder; else ``none``."""
+    day = F.regexp_extract(file_name, r"(\d{4}-\d{2}-\d{2})/\d{2}/", 1)
+    return F.when(day == "", "none").otherwise(day)
 
-    spark: SparkSession
-    table_dir: str
 
-    @property
-    def clean_path(self) -> str:
-        return join_path(self.table_dir, "clean")
+@dataclass
+class DeliveryLedger:
+    """Applies each delivered line exactly once, across stops, restarts and repeated deliveries.
 
-    @property
-    def quarantine_path(self) -> str:
-        return join_path(self.table_dir, "quarantine")
+    A folder holds tables, the keys of all processed lines by arrival day, and
+    the ids of finished attempts. An attempt writes its rows under a fresh id
+    and records that id last. Readers and later attempts only see finished
+    attempts, so one that stopped part way is simply done again.
+    """
 
-    @property
-    def ledger_path(self) -> str:
-        return join_path(self.table_dir, "ledger")
+    spark: SparkSession
+    folder: str
 
-    def _exists(self, path: str) -> bool:
-        return path_exists(self.spark, path)
+    def _path(self, name: str) -> str:
+        return join_path(self.folder, name)
 
-    def ledger(self) -> DataFrame | None:
-        if not self._exists(self.ledger_path):
+    def _finished(self, name: str) -> DataFrame | None:
+        """Rows of a table that finished attempts wrote; None before the first one."""
+        if not path_exists(self.spark, self._path("attempts")) or not path_exists(self.spark, self._path(name)):
             return None
-        return self.spark.read.parquet(self.ledger_path)
-
-    def next_run_id(self) -> int:
-        led = self.ledger()
-        if led is None:
-            return 0
-        last = led.agg(F.max("run_id")).first()[0]
-        return 0 if last is None else int(last) + 1
-
-    def ingest(self, lines: DataFrame) -> DataFrame:
-        """Process new files among ``lines``; returns this run's one-row report."""
-        run_id = self.next_run_id()
-        led = self.ledger()
+        attempts = self.spark.read.schema("attempt string").parquet(self._path("attempts"))
+        return self.spark.read.parquet(self._path(name)).join(attempts, "attempt", "left_semi")
+
+    def unseen(self, lines: DataFrame) -> DataFrame:
+        """The distinct lines that no finished attempt processed.
+
+        Only the ledger of the lines' own arrival days is read.
+        """
         fresh = lines.dropDuplicates(LINE_KEYS)
-        if led is not None:
-            seen = led.select("file_name").distinct()
-            fresh = fresh.join(broadcast_if_small(seen), "file_name", "left_anti")
-        fresh = fresh.persist()
-        clean, quarantine, parsed = ingest_lines(fresh)
-        run = F.lit(run_id).cast("bigint")
-        self._write(clean.withColumn("run_id", run), self.clean_path)
-        self._write(quarantine.withColumn("run_id", run), self.quarantine_path)
-        report = ingest_report(parsed).withColumn("run_id", run)
-        files = fresh.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines")).withColumn("run_id", run)
-        # Writing the ledger entry last commits the run.
-        self._write(files, self.ledger_path)
-        out = report.collect()
-        fresh.unpersist()
-        return self.spark.createDataFrame(out, report.schema)
-
-    def _write(self, df: DataFrame, path: str) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_id").parquet(path))
-
-    def committed(self, path: str) -> DataFrame:
-        """Rows of a table folder that belong to committed runs."""
-        led = self.ledger()
-        table = self.spark.read.parquet(path)
-        if led is None:
-            return table.limit(0)
-        runs = led.select("run_id").distinct()
-        return table.join(F.broadcast(runs), "run_id", "left_semi")
-
-    def clean_rows(self) -> DataFrame:
-        return self.committed(self.clean_path).drop("run_id")
-
-    def quarantined(self) -> DataFrame:
-        return self.committed(self.quarantine_path).drop("run_id")
-
-
-def delivery_day(file_name) -> "F.Column":
-    """Arrival day of a delivered file, from its ``incoming/YYYY-MM-DD/HH/`` folder."""
-    col = F.col(file_name) if isinstance(file_name, str) else file_name
-    return F.regexp_extract(col, r"(\d{4}-\d{2}-\d{2})/\d{2}/", 1)
+        seen = self._finished("ledger")
+        if seen is None:
+            return fresh
+        days = [r[0] for r in lines.select(delivery_day("file_name")).distinct().collect()]
+        return fresh.join(seen.where(F.col("day").isin(days)).select(*LINE_KEYS), LINE_KEYS, "left_anti")
+
+    def apply(self, lines: DataFrame, derive: Callable[[DataFrame], dict[str, DataFrame]]) -> str:
+        """Write the tables that ``derive`` makes of the unseen lines; returns the attempt's id."""
+        attempt = uuid.uuid4().hex
+        stamp = F.lit(attempt).alias("attempt")
+        fresh = self._path(f"lines/attempt={attempt}")
+        self.unseen(lines).write.parquet(fresh)
+        fresh = self.spark.read.schema(lines.schema).parquet(fresh)
+        for name, df in derive(fresh).items():
+            df.select("*", stamp).write.mode("append").parquet(self._path(name))
+        fresh.select(*LINE_KEYS, stamp, delivery_day("file_name").alias("day")) \
+            .write.mode("append").partitionBy("day").parquet(self._path("ledger"))
+        self.spark.range(1).select(stamp).write.mode("append").parquet(self._path("attempts"))
+        return attempt
+
+    def table(self, name: str) -> DataFrame:
+        """A table of the folder, with the rows of finished attempts."""
+        rows = self._finished(name)
+        if rows is None:
+            raise FileNotFoundError(f"no finished attempt has written {name} in {self.folder}")
+        return rows.drop("attempt")
+
+
+def ingest_tables(lines: DataFrame) -> dict[str, DataFrame]:
+    """Clean rows, quarantined lines and the report of delivered lines, by table name."""
+    clean, quarantine, parsed = ingest_lines(lines)
+    return {"clean": clean, "quarantine": quarantine, "report": ingest_report(parsed)}

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.operators.common import broadcast_if_small
 from churnlens.schema import CANCEL_PAGE
 
 
@@ -28,23 +27,17 @@ def user_label(log: DataFrame, user: str = "userId") -> DataFrame:
 def churn_running_count(log: DataFrame, user: str = "userId", ts: str = "ts") -> DataFrame:
     """For each event, the user's cancellations at or after its time (peers included).
 
-    Rather than a window over each user's whole history, which puts a heavy
-    user's rows into one task, cancellations are counted per (user, time)
-    and gathered per user into a short sorted array. That table is joined
-    back to the events (broadcast after a size check; otherwise a shuffle
-    join whose skewed keys adaptive execution splits), and each event sums
-    the entries at or after its own time.
+    Cancellations are gathered per user and day, and a window over a user's
+    days adds up those of later days. Events then join their own day and count
+    only its cancellations one by one, so neither a heavy user nor a user with
+    many cancellations meets in one task.
     """
-    marks = (log.where(F.col("page") == F.lit(CANCEL_PAGE))
-             .groupBy(F.col(user).alias("_u"), F.col(ts).alias("_t"))
-             .agg(F.count(F.lit(1)).alias("_n"))
-             .groupBy("_u")
-             .agg(F.array_sort(F.collect_list(F.struct("_t", "_n"))).alias("_cancels")))
-    joined = log.join(broadcast_if_small(marks), F.col(user) == F.col("_u"), "left")
-    count = F.aggregate(
-        F.filter(F.coalesce(F.col("_cancels"), F.array().cast("array<struct<_t:timestamp,_n:bigint>>")),
-                 lambda x: x["_t"] >= F.col(ts)),
-        F.lit(0).cast("bigint"),
-        lambda acc, x: acc + x["_n"],
-    )
-    return joined.withColumn("churn_count", count).drop("_u", "_cancels")
+    at_cancel = F.when(F.col("page") == F.lit(CANCEL_PAGE), F.col(ts))
+    later = Window.partitionBy("_u").orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = (log.groupBy(F.col(user).alias("_u"), F.to_date(ts).alias("_day"))
+            .agg(F.collect_list(at_cancel).alias("_cancels"))
+            .withColumn("_later", F.coalesce(F.sum(F.size("_cancels")).over(later), F.lit(0))))
+    joined = log.join(days, (F.col(user) == F.col("_u")) & (F.to_date(ts) == F.col("_day")), "left")
+    own = F.size(F.filter("_cancels", lambda x: x >= F.col(ts)))
+    count = F.coalesce(F.col("_later") + own, F.lit(0)).cast("bigint")
+    return joined.withColumn("churn_count", count).drop("_u", "_day", "_cancels", "_later")

@@ -8,7 +8,7 @@ result to a Parquet table by overwriting only the partitions it touches.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +40,7 @@ def merge_events(tagged: DataFrame) -> DataFrame:
     """
     value_cols = [c for c in CLEAN_COLUMNS if c not in ("userId", "sessionId", "itemInSession")]
     tags = ["source", "_priority", "_file", "_line"]
-    order = F.struct("_priority", "_file", "_line", *[F.col(c) for c in value_cols], "source")
-    latest = F.max_by(F.struct(*[F.col(c) for c in value_cols + tags]), order)
+    latest = F.max(F.struct("_priority", "_file", "_line", *value_cols, "source"))
     merged = tagged.groupBy(*EVENT_IDENTITY).agg(latest.alias("r"))
     return merged.select(*[F.col(c) if c in EVENT_IDENTITY else F.col(f"r.{c}") for c in CLEAN_COLUMNS],
                          "raw_ts", *[F.col(f"r.{t}") for t in tags])
@@ -69,12 +68,12 @@ def _stage(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
 def upsert_events(spark: SparkSession, target: str, tagged_updates: DataFrame) -> None:
     """Merge tagged delivery rows into an event table partitioned by ``event_day``.
 
-    Only the days that the deliveries touch are read, merged and rewritten;
-    a semi join on those days lets Spark prune the other partitions.
+    Only the days that the deliveries touch are read, merged and rewritten.
+    They are few, so the scan is given them as values and skips other partitions.
     """
     updates = tagged_updates.withColumn("event_day", F.to_date("ts"))
-    days = updates.select("event_day").distinct()
-    current = spark.read.parquet(target).join(F.broadcast(days), "event_day", "left_semi")
+    days = [r[0] for r in updates.select("event_day").distinct().collect()]
+    current = spark.read.parquet(target).where(F.col("event_day").isin(days))
     cols = CLEAN_COLUMNS + ["raw_ts", "source", "_priority", "_file", "_line"]
     combined = current.select(*cols).unionByName(updates.select(*cols))
     merged = merge_events(combined).withColumn("event_day", F.to_date("ts"))
@@ -86,8 +85,9 @@ def upsert_events(spark: SparkSession, target: str, tagged_updates: DataFrame) -
 #: Default number of hash buckets that keyed user tables are partitioned into.
 USER_BUCKETS = 16
 
-#: Session setting that overrides the bucket count. Large tables want thousands of
-#: buckets, so an upsert rewrites a small share; a table keeps one count for life.
+#: Session setting for the bucket count of new tables. Large tables want thousands of
+#: buckets, so an upsert rewrites a small share. A table keeps its count for life: it
+#: is the value of the table's outer partition column.
 USER_BUCKETS_CONF = "churnlens.user.buckets"
 
 
@@ -103,53 +103,55 @@ def user_bucket(col: str = "user_id", buckets: int = USER_BUCKETS):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
-def write_keyed(spark: SparkSession, df: DataFrame, target: str, key: str = "user_id") -> None:
-    """Write a per-user table partitioned by a hash bucket of the key."""
-    bucket = user_bucket(key, user_buckets(spark))
-    replace_partitions(spark, df.withColumn("_bucket", bucket), target, ["_bucket"])
+BUCKET_COLUMNS = ["_buckets", "_bucket"]
+
+
+def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
+    return df.withColumn("_buckets", F.lit(buckets)).withColumn("_bucket", user_bucket(buckets=buckets))
+
+
+def stored_buckets(spark: SparkSession, target: str) -> int:
+    """The bucket count that a stored user table was written with."""
+    return spark.read.parquet(target).select("_buckets").first()[0]
+
+
+def write_keyed(spark: SparkSession, df: DataFrame, target: str) -> None:
+    """Write a new per-user table partitioned by a hash bucket of ``user_id``."""
+    replace_partitions(spark, _bucketed(df, user_buckets(spark)), target, BUCKET_COLUMNS)
 
 
 def read_keyed(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).drop("_bucket")
+    return spark.read.parquet(target).drop(*BUCKET_COLUMNS)
+
+
+def _touched_buckets(spark: SparkSession, target: str, users: DataFrame) -> tuple[int, DataFrame]:
+    """The table's bucket count, and the stored rows of the buckets that hold any of ``users``."""
+    buckets = stored_buckets(spark, target)
+    own = [r[0] for r in users.select(user_bucket(buckets=buckets)).distinct().collect()]
+    return buckets, read_keyed(spark, target) if len(own) == buckets else \
+        spark.read.parquet(target).where(F.col("_bucket").isin(own)).drop(*BUCKET_COLUMNS)
 
 
 def _replace_users(spark: SparkSession, target: str, touched: DataFrame, fresh: DataFrame) -> None:
     """Rewrite the buckets of touched users: kept rows of others plus fresh rows."""
-    buckets_n = user_buckets(spark)
-    touched = touched.withColumn("_bucket", user_bucket(buckets=buckets_n))
-    buckets = touched.select("_bucket").distinct()
-    current = spark.read.parquet(target).join(F.broadcast(buckets), "_bucket", "left_semi")
-    kept = current.join(touched.select("user_id"), "user_id", "left_anti")
-    fresh = fresh.withColumn("_bucket", user_bucket(buckets=buckets_n))
-    rows = kept.unionByName(fresh, allowMissingColumns=False)
-    staged, staging = _stage(spark, rows, target)
-    replace_partitions(spark, staged, target, ["_bucket"])
+    buckets, current = _touched_buckets(spark, target, touched)
+    kept = current.join(touched, "user_id", "left_anti")
+    staged, staging = _stage(spark, _bucketed(kept.unionByName(fresh), buckets), target)
+    replace_partitions(spark, staged, target, BUCKET_COLUMNS)
     _delete_own(spark, staging)
 
 
 def upsert_user_features(spark: SparkSession, target: str, history: DataFrame,
                          delivered: DataFrame) -> None:
-    """Recompute and replace the stored rows of users that ``delivered`` touches."""
-    touched = delivered.select(F.col(USER).alias("user_id")).distinct()
-    combined = history.select(*CLEAN_COLUMNS).unionByName(delivered.select(*CLEAN_COLUMNS))
-    touched_log = combined.join(touched.withColumnRenamed("user_id", USER), USER, "left_semi")
-    fresh = user_feature_matrix(touched_log)
-    _replace_users(spark, target, touched, fresh)
-
+    """Recompute and replace the stored rows of users that ``delivered`` touches.
 
-def refresh_user_features(stored: DataFrame, history: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Recompute features of users touched by ``delivered`` over their whole history.
-
-    ``history`` is the clean log the stored matrix was built from. Untouched
-    users keep their stored rows; touched users are recomputed from their
-    full history plus the new rows (a semi join narrows the log to them).
+    The features are aggregated first and the touched users kept after, so the
+    events of a heavy user are never shuffled to one task.
     """
     touched = delivered.select(F.col(USER).alias("user_id")).distinct()
     combined = history.select(*CLEAN_COLUMNS).unionByName(delivered.select(*CLEAN_COLUMNS))
-    touched_log = combined.join(touched.withColumnRenamed("user_id", USER), USER, "left_semi")
-    fresh = user_feature_matrix(touched_log)
-    kept = stored.join(touched, "user_id", "left_anti")
-    return kept.unionByName(fresh)
+    fresh = user_feature_matrix(combined).join(touched, "user_id", "left_semi")
+    _replace_users(spark, target, touched, fresh)
 
 
 PROFILE_VALUES = {"level": "level", "gender": "gender", "location": "location",
@@ -189,18 +191,22 @@ def user_profiles(events: DataFrame) -> DataFrame:
 
 def upsert_profiles(spark: SparkSession, target: str, events: DataFrame) -> None:
     """Merge the profile state of ``events`` into a stored, bucketed profile table."""
-    update = profile_state(events)
+    upsert_states(spark, target, profile_state(events), merge_profile_states)
+
+
+def upsert_states(spark: SparkSession, target: str, update: DataFrame,
+                  merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge per-user states into a stored table; only the buckets of these users are rewritten.
+
+    ``merge`` combines all states of a user into one and must not mind repeats,
+    so an update that is applied again after a failure changes nothing.
+    """
     if not _exists(spark, target):
-        write_keyed(spark, update, target)
+        write_keyed(spark, merge(update), target)
         return
-    touched = update.select("user_id")
-    buckets_n = user_buckets(spark)
-    buckets = touched.withColumn("_bucket", user_bucket(buckets=buckets_n)).select("_bucket").distinct()
-    current = (spark.read.parquet(target).join(F.broadcast(buckets), "_bucket", "left_semi")
-               .drop("_bucket"))
-    merged = merge_profile_states(current.unionByName(update))
-    staged, staging = _stage(spark, merged.withColumn("_bucket", user_bucket(buckets=buckets_n)), target)
-    replace_partitions(spark, staged, target, ["_bucket"])
+    buckets, current = _touched_buckets(spark, target, update)
+    staged, staging = _stage(spark, _bucketed(merge(current.unionByName(update)), buckets), target)
+    replace_partitions(spark, staged, target, BUCKET_COLUMNS)
     _delete_own(spark, staging)
 
 

@@ -10,6 +10,7 @@ from churnlens.operators.cleaning import clean_log
 from churnlens.plans.duckdb_sql import clean_ctes, with_clean
 from churnlens.schema import CLEAN_COLUMNS, FEATURE_COLUMNS
 from churnlens.session import join_path, run_folder, use_utc
+from churnlens.sources.json_lines import good_lines, parse_log_lines, quarantined_lines
 from churnlens.sources.sinks import write_table
 from churnlens.sources.tables import read_listen_log, read_table
 
@@ -32,12 +33,12 @@ def delivered_rows(spark: SparkSession, base_dir: str, once: bool = True) -> Dat
 
 def ingest_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parse and clean every delivered line; write rows, quarantine and report."""
-    lines = _lines(spark, base_dir)
-    clean, quarantine, parsed = ingest.ingest_lines(lines)
     out = run_folder(spark, "ingest_log_lines")
+    write_table(parse_log_lines(_lines(spark, base_dir)), join_path(out, "parsed"))
+    parsed = spark.read.parquet(join_path(out, "parsed"))  # the lines are parsed once for all three
     write_table(ingest.ingest_report(parsed), join_path(out, "report"))
-    write_table(quarantine, join_path(out, "quarantine"))
-    write_table(clean, join_path(out, "clean"))
+    write_table(quarantined_lines(parsed), join_path(out, "quarantine"))
+    write_table(clean_log(good_lines(parsed), keep=ingest.LINE_KEYS), join_path(out, "clean"))
     return spark.read.parquet(join_path(out, "clean"))
 
 
@@ -82,20 +83,13 @@ SELECT {CLEAN_SELECT}, file_name, line_no FROM lines_clean_log
 
 
 def incremental_log_ingest(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Append delivered files to a clean-log table exactly once, day by day of arrival.
+    """Append the delivered lines that are new to a clean-log table, each exactly once.
 
-    Files are taken in file-name order, one arrival day per run, as a
-    scheduler would trigger it; the last run repeats the whole delivery to
-    show that files seen before add nothing.
+    Run it again on the same ``table_dir`` whenever files have arrived.
     """
-    lines = _lines(spark, base_dir).withColumn("_day", ingest.delivery_day("file_name"))
-    target = table_dir or run_folder(spark, "incremental_ingest")
-    ingestor = ingest.LogIngestor(spark, target)
-    days = [r[0] for r in lines.select("_day").distinct().orderBy("_day").collect()]
-    for day in days:
-        ingestor.ingest(lines.where(F.col("_day") == day).drop("_day"))
-    ingestor.ingest(lines.drop("_day"))
-    return ingestor.clean_rows().select(*CLEAN_COLUMNS, "file_name", "line_no")
+    ledger = ingest.DeliveryLedger(spark, table_dir or run_folder(spark, "incremental_ingest"))
+    ledger.apply(_lines(spark, base_dir), ingest.ingest_tables)
+    return ledger.table("clean").select(*CLEAN_COLUMNS, *ingest.LINE_KEYS)
 
 
 _ONCE_SOURCE = ("(SELECT file_name, line_no, ANY_VALUE(line) AS line FROM log_lines "
@@ -112,7 +106,6 @@ def _tagged_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _tagged_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    from churnlens.sources.json_lines import good_lines, parse_log_lines
     parsed = good_lines(parse_log_lines(_lines(spark, base_dir))).withColumn("raw_ts", F.col("ts"))
     clean = clean_log(parsed, keep=["raw_ts", "file_name", "line_no"])
     return upserts.tag_source(clean, "log_lines")
@@ -122,15 +115,14 @@ def merge_late_events(spark: SparkSession, base_dir: str, table_dir: str | None
     """Upsert delivered events into an event table so each event appears once.
 
     The table is partitioned by event day. It is first loaded from the log,
-    then the deliveries are merged in twice (the second merge must change
-    nothing); each merge rewrites only the days that the deliveries touch.
+    then the deliveries are merged in, which rewrites only the days that they
+    touch. Merging them again would change nothing.
     """
     target = table_dir or join_path(run_folder(spark, "merged_events"), "events")
     base = upserts.merge_events(_tagged_log(spark, base_dir))
     base = base.withColumn("event_day", F.to_date("ts"))
     upserts.replace_partitions(spark, base, target, ["event_day"])
-    for _ in range(2):
-        upserts.upsert_events(spark, target, _tagged_lines(spark, base_dir))
+    upserts.upsert_events(spark, target, _tagged_lines(spark, base_dir))
     return spark.read.parquet(target).select(*CLEAN_COLUMNS, "raw_ts", "source")
 
 

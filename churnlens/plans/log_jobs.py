@@ -14,33 +14,27 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.location import metropolitan_area, state
 from churnlens.functions.timefns import cohort_month, epoch_ms_to_timestamp, year_week
-from churnlens.operators import activity, cleaning, clients, features, labels, profiling, segments
+from churnlens.operators import activity, cleaning, clients, features, labels, profiling, segments, upserts
 from churnlens.plans.duckdb_sql import (agent_case_sql, epoch_sql, repair_pass_sql,
                                            with_clean, with_features)
 from churnlens.schema import CLEAN_LOG_SCHEMA, RAW_COLUMNS
-from churnlens.session import join_path, path_exists, run_folder, table_path, use_utc
+from churnlens.session import join_path, run_folder, use_utc
 from churnlens.sources.sinks import write_table
+from churnlens.sources import tables
 from churnlens.sources.tables import read_listen_log
 
 CLEAN_SELECT = ", ".join(RAW_COLUMNS)
 
 
-#: Name of a clean-log table that, when present in a folder, jobs read instead of cleaning again.
-CLEAN_TABLE = "clean_log"
+def clean_listen_log_frame(spark: SparkSession, base_dir: str, clean_table: str | None = None) -> DataFrame:
+    """The clean log of ``base_dir``, derived lazily from ``listen_log`` in the caller's plan.
 
-
-def clean_listen_log_frame(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The clean log of ``base_dir``.
-
-    A folder that holds a written clean table (``clean_log.parquet``, as
-    ``clean_listen_log`` writes it) is read directly, so a deployment cleans
-    the raw log once; otherwise the clean log is derived lazily from
-    ``listen_log`` in the same plan.
+    With ``clean_table``, the path of a table that ``clean_listen_log`` wrote,
+    that table is read instead.
     """
     use_utc(spark)
-    written = table_path(base_dir, CLEAN_TABLE)
-    if path_exists(spark, written):
-        return spark.read.schema(CLEAN_LOG_SCHEMA).parquet(written).select(*RAW_COLUMNS)
+    if clean_table:
+        return spark.read.schema(CLEAN_LOG_SCHEMA).parquet(clean_table).select(*RAW_COLUMNS)
     return cleaning.clean_log(read_listen_log(spark, base_dir))
 
 
@@ -126,6 +120,15 @@ def clean_listen_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(join_path(out, "clean_log"))
 
 
+def read_json_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the raw log as JSON lines, one object per row, and read it back with its declared types."""
+    path = join_path(run_folder(spark, "json_log"), "listen_log")
+    read_listen_log(spark, base_dir).write.json(path)
+    return tables.read_json_log(spark, path)
+
+
+READ_JSON_LOG_SQL = f"SELECT {CLEAN_SELECT} FROM listen_log"
+
 CLEAN_LISTEN_LOG_SQL = with_clean(f"SELECT {CLEAN_SELECT} FROM clean_log")
 
 
@@ -142,7 +145,9 @@ LOOKUP_EVENTS_SQL = with_clean(
 
 def filter_plays(spark: SparkSession, base_dir: str) -> DataFrame:
     """Song plays of the clean log."""
-    return cleaning.plays(clean_listen_log_frame(spark, base_dir))
+    use_utc(spark)
+    # Text repair leaves this ASCII value alone, so the raw page can be filtered in the scan.
+    return cleaning.clean_log(cleaning.plays(read_listen_log(spark, base_dir)))
 
 
 FILTER_PLAYS_SQL = with_clean(f"SELECT {CLEAN_SELECT} FROM clean_log WHERE page = 'NextSong'")
@@ -477,10 +482,9 @@ MOSTLY_COMPUTER_SQL = with_features(
 
 def build_user_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """The user feature matrix, written as a table keyed by user_id, then read back."""
-    matrix = user_features_frame(spark, base_dir)
     out = join_path(run_folder(spark, "user_features"), "user_features")
-    write_table(matrix.repartition("user_id"), out)
-    return spark.read.parquet(out)
+    upserts.write_keyed(spark, user_features_frame(spark, base_dir), out)
+    return upserts.read_keyed(spark, out)
 
 
 BUILD_USER_FEATURES_SQL = with_features("SELECT * FROM user_features")

@@ -1,11 +1,12 @@
 """Jobs that encode the user matrix, split it, train, tune, explain and score.
 
-The user matrix is persisted once per job because encoders and several
+The user matrix is written once per job because encoders and several
 model fits read it repeatedly.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,10 @@ DEFAULT_GRID = ((20, 5),)
 
 
 def _matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    return user_features_frame(spark, base_dir).persist()
+    """The feature matrix, written once for the job's several passes."""
+    path = join_path(run_folder(spark, "model_matrix"), "matrix")
+    write_table(user_features_frame(spark, base_dir), path)
+    return spark.read.parquet(path)
 
 
 def _split_frame(matrix: DataFrame, seed: int = 0) -> DataFrame:
@@ -174,19 +178,18 @@ def holdout_report(split: DataFrame, scored: DataFrame) -> DataFrame:
                                 F.count_if(F.col("split") == "test").alias("n_test"))
     rows = scored.select(F.lit(0).alias("run_id"), "label", F.col("churn_probability").alias("score"),
                          "prediction")
-    auc = evaluation.roc_auc(rows)
     conf = evaluation.confusion_counts(rows)
+    # The evaluator sorts the scores across tasks; without bins it is exact.
+    auc = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(rows)
     tp, fp, fn, tn = F.col("tp"), F.col("fp"), F.col("fn"), F.col("tn")
     n = tp + fp + fn + tn
     both = (tp + fn > 0) & (tn + fp > 0)
     metrics = conf.select(
-        "run_id",
+        "run_id", F.when(both, F.lit(auc)).alias("auc"),
         F.when(both, evaluation.weighted_f1_expr()).alias("test_weighted_f1"),
         F.when(both, (tp + tn) / n).alias("test_accuracy"),
         F.when(both, F.greatest((tp + fn) / n, (tn + fp) / n)).alias("null_accuracy"))
-    joined = auc.join(metrics, "run_id", "full")
-    out = (sizes.withColumn("run_id", F.lit(0))
-           .join(joined, "run_id", "left"))
+    out = sizes.withColumn("run_id", F.lit(0)).join(metrics, "run_id", "left")
     return out.select(F.col("n_train").cast("bigint"), F.col("n_test").cast("bigint"),
                       F.col("auc").alias("test_auc"), "test_weighted_f1", "test_accuracy",
                       "null_accuracy")
@@ -231,7 +234,7 @@ def compare_feature_sets(spark: SparkSession, base_dir: str, seed: int = 0) -> D
     training and test sizes, test AUC, weighted F1, accuracy at 0.5 and the
     majority-class accuracy of the test users.
     """
-    split = _split_frame(_matrix(spark, base_dir), seed).persist()
+    split = _split_frame(_matrix(spark, base_dir), seed)
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     reports = []

@@ -199,7 +199,7 @@ def export_risk_band(spark: SparkSession, base_dir: str, run_id: int = DEFAULT_R
     """Write the band's user ids as delimited text with a header, and read them back."""
     band = evaluation.select_risk_band(_scores(spark, base_dir), run_id, low, high)
     target = path or join_path(run_folder(spark, "risk_band"), "user_ids")
-    export_ids(band.coalesce(1) if path is None else band, target, overwrite=overwrite)
+    export_ids(band, target, overwrite=overwrite)
     return read_ids(spark, target)
 
 

@@ -9,14 +9,13 @@ checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from churnlens.operators import upserts
 from churnlens.plans.delivery_jobs import _ONCE_SOURCE, LINES_TYPED_CTE
 from churnlens.plans.log_jobs import clean_listen_log_frame
 from churnlens.plans.duckdb_sql import clean_ctes, with_clean
 from churnlens.schema import CLEAN_COLUMNS
-from churnlens.session import join_path, run_folder, use_utc
-from churnlens.sources.sinks import write_table
+from churnlens.session import join_path, path_exists, run_folder, use_utc
 from churnlens.streaming import pipelines as sp
 
 CLEAN_SELECT = ", ".join(CLEAN_COLUMNS)
@@ -111,17 +110,11 @@ FROM lines_clean_log WHERE page = 'Cancellation Confirmation'
 def stream_churn_label_updates(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Churn labels seeded from the clean log, then kept current from delivered events."""
     folder = folder or run_folder(spark, "stream_labels")
-    clean = clean_listen_log_frame(spark, base_dir)
-    initial = (clean.groupBy(F.col("userId").alias("user_id"))
-               .agg(F.max(F.when(F.col("page") == "Cancellation Confirmation", 1).otherwise(0))
-                    .cast("int").alias("churned"),
-                    F.min(F.when(F.col("page") == "Cancellation Confirmation", F.col("ts")))
-                    .alias("first_cancel_ts"),
-                    F.max("ts").alias("last_event_ts")))
-    write_table(initial, join_path(folder, "initial"), mode="overwrite")
-    partials = _aggregate_job(spark, base_dir, folder, "stream_labels", sp.churn_label_aggregate)
-    seeded = spark.read.parquet(join_path(folder, "initial"))
-    return sp.churn_labels(seeded.unionByName(partials))
+    target = join_path(folder, "labels")
+    if not path_exists(spark, target):
+        upserts.write_keyed(spark, sp.churn_label_aggregate(clean_listen_log_frame(spark, base_dir)), target)
+    sp.start_label_updates(spark, _source(spark, base_dir), folder, target).awaitTermination()
+    return upserts.read_keyed(spark, target)
 
 
 STREAM_CHURN_LABEL_UPDATES_SQL = with_clean("""

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from churnlens.schema import RAW_LOG_SCHEMA
 
 CORRUPT_COLUMN = "_corrupt_record"
+JSON_BLANKS = " \t\n\r"
 
 #: The 18 log fields as text, plus the parser's corrupt-record column.
 TEXT_LINE_SCHEMA = T.StructType(
@@ -33,11 +34,15 @@ def parsed_struct(line: Column) -> Column:
 
 
 def is_json_object(line: Column, parsed: Column) -> Column:
-    """True when the line is one well-formed JSON object."""
-    trimmed = F.trim(line)
+    """True when the line is one well-formed JSON object, with nothing but JSON white space around it.
+
+    The parser stops after the first object, so the line is also counted as
+    the content of an array: a second value would make two or break it.
+    """
+    trimmed = F.btrim(line, F.lit(JSON_BLANKS))
     return (F.coalesce(trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
-            & parsed.isNotNull()
-            & parsed[CORRUPT_COLUMN].isNull())
+            & parsed.isNotNull() & parsed[CORRUPT_COLUMN].isNull()
+            & F.coalesce(F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1, F.lit(False)))
 
 
 def typed_fields(parsed: Column) -> list[Column]:
@@ -81,5 +86,5 @@ def quarantined_lines(parsed: DataFrame) -> DataFrame:
     """Rows of ``parse_log_lines`` that did not parse: where they came from and their text."""
     return (parsed.where(~F.col("_ok"))
             .select("file_name", "line_no", "line",
-                    F.when(F.col("line").isNull() | (F.trim("line") == ""), "empty")
+                    F.when(F.col("line").isNull() | (F.btrim("line", F.lit(JSON_BLANKS)) == ""), "empty")
                     .otherwise("malformed").alias("reason")))

@@ -8,32 +8,16 @@ columns and push filters down.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnlens.schema import RAW_LOG_SCHEMA, TABLE_SCHEMAS
 from churnlens.session import table_path
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
-
-    A small table stored as one Parquet row group is read by a single task,
-    which then also runs all the per-row work (parsing, text repair) on one
-    core. Large inputs already scan in many tasks and are returned as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read ``<base_dir>/<name>.parquet``, cast to its declared schema when known."""
-    df = spread(spark.read.parquet(table_path(base_dir, name)))
+    """Read ``<base_dir>/<name>.parquet`` with its declared schema when one is known."""
     schema = TABLE_SCHEMAS.get(name)
-    if schema is None:
-        return df
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(base_dir, name))
 
 
 def read_listen_log(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,14 +1,11 @@
 """Structured Streaming jobs over delivered log lines.
 
 Every job reads delivered (file_name, line_no, line) rows with the file
-source and writes through ``foreachBatch``. Each micro-batch keeps only the
-lines whose (file_name, line_no) no earlier batch processed, using a ledger
-of processed line keys stored beside the output (only the ledger rows of
-the batch's files are read). Each batch overwrites its own ``batch_id``
-partition of every table it writes, and records its line keys last, so a
-batch replayed after a failure sees what its first attempt saw and replaces
-its output instead of repeating it. With the checkpointed offsets this
-gives exactly-once tables and no streaming state that grows with the data.
+source and writes through ``foreachBatch``. Each micro-batch goes through the
+delivery ledger that batch ingestion uses: it applies only lines that no
+finished attempt processed, and reads only the ledger of the batch's arrival
+days. A batch replayed after a failure therefore repeats nothing and loses
+nothing, and no streaming state grows with the data.
 
 Aggregating jobs write per-batch partial aggregates at a fine grain; the
 current table merges the partials with sums, minima and maxima, so late
@@ -25,12 +22,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from churnlens.operators.cleaning import clean_log
 from churnlens.operators.features import is_cancel, is_play
+from churnlens.operators.ingest import LINE_KEYS, DeliveryLedger, ingest_tables
+from churnlens.operators.upserts import upsert_states
 from churnlens.schema import CLEAN_COLUMNS, LOG_LINES_SCHEMA
 from churnlens.session import join_path, path_exists
-from churnlens.sources.json_lines import good_lines, parse_log_lines, quarantined_lines
-
-LINE_KEYS = ["file_name", "line_no"]
-
+from churnlens.sources.json_lines import good_lines, parse_log_lines
 
 def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Delivered lines as a stream from a folder (or glob) of Parquet files."""
@@ -63,31 +59,8 @@ def _run(query_df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint
     return writer.start()
 
 
-def read_table_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    if path_exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], schema)
-
-
 # ------------------------------------------------------------------ ingest
 
-def unseen_lines(spark: SparkSession, batch: DataFrame, ledger_path: str, batch_id: int) -> DataFrame:
-    """Lines of a micro-batch whose (file_name, line_no) no earlier batch processed.
-
-    The ledger holds the keys of every processed line, partitioned by batch.
-    Only the ledger rows of the file names in this batch are read, and rows
-    of this batch itself are excluded, so a replayed batch sees exactly what
-    its first attempt saw.
-    """
-    fresh = batch.dropDuplicates(LINE_KEYS)
-    if not path_exists(spark, ledger_path):
-        return fresh
-    files = fresh.select("file_name").distinct()
-    seen = (spark.read.parquet(ledger_path).where(F.col("batch_id") < F.lit(batch_id))
-            .join(files, "file_name", "left_semi").select(*LINE_KEYS))
-    return fresh.join(seen, LINE_KEYS, "left_anti")
-
-
 def start_ingest(spark: SparkSession, source: str, folder: str, max_files_per_trigger=None,
                  available_now: bool = True) -> StreamingQuery:
     """Continuously parse delivered lines into ``folder``/clean and ``folder``/quarantine.
@@ -96,29 +69,14 @@ def start_ingest(spark: SparkSession, source: str, folder: str, max_files_per_tr
     line keys kept beside the tables, not from streaming state, so memory
     does not grow with the number of lines ever delivered.
     """
-    lines = line_stream(spark, source, max_files_per_trigger)
-    ledger = join_path(folder, "ledger")
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        fresh = unseen_lines(spark, batch, ledger, batch_id).persist()
-        parsed = parse_log_lines(fresh)
-        _write_batch_partition(clean_log(good_lines(parsed), keep=LINE_KEYS),
-                               join_path(folder, "clean"), batch_id)
-        _write_batch_partition(quarantined_lines(parsed), join_path(folder, "quarantine"), batch_id)
-        # Recording the keys last makes the batch's rows count as processed.
-        _write_batch_partition(fresh.select(*LINE_KEYS), ledger, batch_id)
-        fresh.unpersist()
-
-    return _run(lines, sink, join_path(folder, "checkpoint"), available_now=available_now)
+    ledger = DeliveryLedger(spark, folder)
+    return _run(line_stream(spark, source, max_files_per_trigger),
+                lambda batch, _: ledger.apply(batch, ingest_tables),
+                join_path(folder, "checkpoint"), available_now=available_now)
 
 
 def ingested_rows(spark: SparkSession, folder: str) -> DataFrame:
-    from churnlens.schema import CLEAN_LOG_SCHEMA
-    from pyspark.sql import types as T
-    schema = T.StructType(CLEAN_LOG_SCHEMA.fields + [T.StructField("file_name", T.StringType()),
-                                                     T.StructField("line_no", T.LongType())])
-    table = read_table_or_empty(spark, join_path(folder, "clean"), schema)
-    return table.select(*CLEAN_COLUMNS, "file_name", "line_no")
+    return DeliveryLedger(spark, folder).table("clean").select(*CLEAN_COLUMNS, *LINE_KEYS)
 
 
 # -------------------------------------------------------------- aggregates
@@ -129,28 +87,20 @@ def start_partials(spark: SparkSession, source: str, folder: str,
                    available_now: bool = True) -> StreamingQuery:
     """Maintain an aggregate as per-batch partial aggregates of new lines.
 
-    Each micro-batch keeps the lines that no earlier batch processed (the
-    line ledger), cleans them, aggregates them with ``partial`` and writes
-    the result into its own batch partition of ``folder``/partials. The
+    Each micro-batch cleans the lines that are new to the ledger, aggregates
+    them with ``partial`` and adds the result to ``folder``/partials. The
     current table merges all partials; late events simply add a partial for
     their old key. No streaming state grows with the data: progress is the
     checkpoint, and the aggregation state is the partials table.
     """
-    lines = line_stream(spark, source, max_files_per_trigger)
-    ledger = join_path(folder, "ledger")
-    path = join_path(folder, "partials")
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        fresh = unseen_lines(spark, batch, ledger, batch_id).persist()
-        _write_batch_partition(partial(clean_rows(fresh)), path, batch_id)
-        _write_batch_partition(fresh.select(*LINE_KEYS), ledger, batch_id)
-        fresh.unpersist()
-
-    return _run(lines, sink, join_path(folder, "checkpoint"), available_now=available_now)
+    ledger = DeliveryLedger(spark, folder)
+    return _run(line_stream(spark, source, max_files_per_trigger),
+                lambda batch, _: ledger.apply(batch, lambda fresh: {"partials": partial(clean_rows(fresh))}),
+                join_path(folder, "checkpoint"), available_now=available_now)
 
 
 def read_partials(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(join_path(folder, "partials")).drop("batch_id")
+    return DeliveryLedger(spark, folder).table("partials")
 
 
 def merged_user_day_sessions(partials: DataFrame) -> DataFrame:
@@ -218,6 +168,19 @@ def churn_labels(rows: DataFrame) -> DataFrame:
                  F.max("last_event_ts").alias("last_event_ts")))
 
 
+def start_label_updates(spark: SparkSession, source: str, folder: str, target: str,
+                        max_files_per_trigger=None) -> StreamingQuery:
+    """Upsert the per-user churn label table at ``target`` from every micro-batch.
+
+    Merging the same events again changes nothing, so a replayed batch or a
+    repeated delivery needs no ledger. Only the buckets of touched users are
+    rewritten.
+    """
+    return _run(line_stream(spark, source, max_files_per_trigger),
+                lambda batch, _: upsert_states(spark, target, churn_label_aggregate(clean_rows(batch)), churn_labels),
+                join_path(folder, "checkpoint"))
+
+
 # ------------------------------------------------------------------ alerts
 
 

@@ -46,7 +46,6 @@ def test_cleaning_keeps_repeated_rows(spark, tables_root):
 def test_jobs_read_a_written_clean_table(spark, tables_root, scratch):
     from churnlens.plans import log_jobs
     clean = cleaning.clean_log(read_listen_log(spark, f"{tables_root}/sf0.001"))
-    clean.write.parquet(f"{scratch}/clean_log.parquet")
-    from_table = log_jobs.user_churn_label(spark, scratch)
-    derived = log_jobs.user_churn_label(spark, f"{tables_root}/sf0.001")
-    assert sorted(from_table.collect()) == sorted(derived.collect())
+    clean.write.parquet(f"{scratch}/written")
+    written = log_jobs.clean_listen_log_frame(spark, scratch, clean_table=f"{scratch}/written")
+    assert written.exceptAll(clean).count() == 0 == clean.exceptAll(written).count()

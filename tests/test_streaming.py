@@ -2,7 +2,7 @@
 
 import os
 
-from churnlens.operators import ingest
+from churnlens.operators import ingest, upserts
 from churnlens.schema import LOG_LINES_SCHEMA
 from churnlens.streaming import pipelines as sp
 
@@ -68,16 +68,22 @@ def test_alerts_are_emitted_once(spark, scratch):
     assert alerts[0].user_id == 5 and alerts[0].cancelled_at is not None
 
 
-def test_replayed_batch_sees_what_its_first_attempt_saw(spark, scratch):
-    ledger = os.path.join(scratch, "ledger")
-    first = delivery("incoming/2019-01-01/00/a.jsonl", [1, 2], 1546300800000)
-    second = delivery("incoming/2019-01-01/01/b.jsonl", [3], 1546304400000)
-    batch0 = spark.createDataFrame(first, LOG_LINES_SCHEMA)
-    batch1 = spark.createDataFrame(first + second, LOG_LINES_SCHEMA)
-    sp._write_batch_partition(batch0.select(*sp.LINE_KEYS), ledger, 0)
-    fresh = sp.unseen_lines(spark, batch1, ledger, 1)
-    assert sorted(r.file_name for r in fresh.collect()) == ["incoming/2019-01-01/01/b.jsonl"]
-    # The batch stopped after recording its keys; the replay must still see its own lines.
-    sp._write_batch_partition(fresh.select(*sp.LINE_KEYS), ledger, 1)
-    again = sp.unseen_lines(spark, batch1, ledger, 1)
-    assert again.count() == 1
+def test_replayed_batch_adds_nothing(spark, scratch):
+    ledger = ingest.DeliveryLedger(spark, scratch)
+    batch = spark.createDataFrame(delivery("incoming/2019-01-01/00/a.jsonl", [1, 2], 1546300800000), LOG_LINES_SCHEMA)
+    for _ in range(2):
+        ledger.apply(batch, ingest.ingest_tables)
+    assert ledger.table("clean").count() == 2
+
+
+def test_labels_are_upserted_and_never_go_back(spark, scratch):
+    landing, folder, target = (os.path.join(scratch, x) for x in ("landing", "stream", "labels"))
+    cancel = delivery("incoming/2019-01-01/00/a.jsonl", [1, 2], 1546300800000, page="Cancellation Confirmation")
+    later = delivery("incoming/2019-01-02/00/b.jsonl", [1, 3], 1546387200000)
+    for name, rows in (("d1", cancel), ("d2", later), ("d3", cancel)):
+        write_delivery(spark, landing, name, rows)
+        sp.start_label_updates(spark, landing + "/*", folder, target).awaitTermination()
+    rows = {r.user_id: r for r in upserts.read_keyed(spark, target).collect()}
+    assert {u: r.churned for u, r in rows.items()} == {1: 1, 2: 1, 3: 0}
+    assert rows[1].last_event_ts > rows[1].first_cancel_ts and rows[3].first_cancel_ts is None
+    assert upserts.read_keyed(spark, target).count() == 3

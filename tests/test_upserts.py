@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlens.operators import cleaning, upserts
+from churnlens.schema import CLEAN_LOG_SCHEMA
 from churnlens.sources.tables import read_listen_log
 
 
@@ -33,6 +34,9 @@ def test_profile_upserts_in_three_buckets_match_one_pass(spark, tables_root, scr
     upserts.upsert_profiles(spark, target, early)
     upserts.upsert_profiles(spark, target, late)
     stored = spark.read.parquet(target)
+    spark.conf.set(upserts.USER_BUCKETS_CONF, "5")  # the table keeps its own count
+    upserts.upsert_profiles(spark, target, late)
+    stored = spark.read.parquet(target)
     buckets = {r["_bucket"] for r in stored.select("_bucket").distinct().collect()}
     assert buckets <= {0, 1, 2}
     assert stored.count() == stored.select("user_id").distinct().count()
@@ -45,3 +49,22 @@ def test_bucket_setting_must_be_positive(spark, bucket_setting):
         upserts.user_buckets(spark)
     spark.conf.unset(upserts.USER_BUCKETS_CONF)
     assert upserts.user_buckets(spark) == upserts.USER_BUCKETS
+
+
+def test_second_merge_changes_nothing_and_reads_only_touched_days(spark, scratch):
+    # Made-up events of three days; the delivery corrects one of them and adds another.
+    def events(rows, source):
+        values = {"userId": "u", "sessionId": "1", "itemInSession": "i", "page": "p", "ts": "cast(d as timestamp)"}
+        fields = [f"cast({values.get(f.name, 'null')} as {f.dataType.simpleString()}) as {f.name}" for f in CLEAN_LOG_SCHEMA.fields]
+        df = spark.createDataFrame(rows, "u long, i long, d string, p string")
+        return upserts.tag_source(df.selectExpr(*fields, "u as raw_ts"), source)
+    target = f"{scratch}/events"
+    base = events([(1, 0, "2019-01-01", "Home"), (1, 1, "2019-01-02", "Home"), (2, 0, "2019-01-03", "Home")], "listen_log")
+    upserts.replace_partitions(spark, upserts.merge_events(base).withColumn("event_day", F.to_date("ts")), target, ["event_day"])
+    untouched = set(os.listdir(f"{target}/event_day=2019-01-01"))
+    delivered = events([(1, 1, "2019-01-02", "Help"), (3, 0, "2019-01-02", "Home")], "log_lines")
+    for _ in range(2):
+        upserts.upsert_events(spark, target, delivered)
+        got = sorted((r.userId, r.itemInSession, r.page) for r in spark.read.parquet(target).collect())
+        assert got == [(1, 0, "Home"), (1, 1, "Help"), (2, 0, "Home"), (3, 0, "Home")]
+    assert set(os.listdir(f"{target}/event_day=2019-01-01")) == untouched
