@@ -14,7 +14,7 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
-VIEWS = ("listen_log", "log_lines", "model_runs", "model_scores")
+VIEWS = ("listen_log", "log_lines", "model_runs", "model_scores", "score_features")
 
 
 def duckdb_connection(base_dir: str, views=VIEWS):
