@@ -11,7 +11,8 @@ import pytest
 
 from churnlens.testing import compare, duckdb_connection
 
-MODULES = ["log_jobs", "score_jobs", "model_jobs", "delivery_jobs", "stream_jobs"]
+MODULES = ["log_jobs", "score_jobs", "model_jobs", "delivery_jobs", "stream_jobs",
+           "retention_jobs"]
 
 
 def _cases():
