@@ -7,9 +7,9 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.session import join_path, run_folder, shared_dir, table_path
+from churnlens.session import join_path, run_folder, table_path
 
-__all__ = ["join_path", "run_folder", "shared_dir", "read", "saved", "row_slices", "tasks"]
+__all__ = ["join_path", "run_folder", "read", "saved", "row_slices", "tasks"]
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:

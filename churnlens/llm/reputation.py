@@ -74,7 +74,6 @@ def host_reputation(hosts: DataFrame, outcomes: DataFrame, deviations: float = 1
                    .agg(F.count("*").alias("n"), F.sum("bad").alias("bad")).withColumns(_groups(F.col("host"))),
                    folder, "counts")
     rated = hosts.select("host").where("host is not null").distinct().withColumns(_groups(F.col("host")))
-    weight = F.lit(0.0)
     for depth, level in enumerate(LEVELS):
         own = counts.groupBy(level).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
         mean, strength = _strength(own)
