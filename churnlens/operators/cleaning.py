@@ -44,17 +44,19 @@ def drop_missing_keys(df: DataFrame, keys: Iterable[str] = KEYS) -> DataFrame:
     return df.dropna(subset=list(keys))
 
 
+def audit_counts() -> list[Column]:
+    """Aggregates over the raw log: rows before and after key cleaning, and rows without a key."""
+    missing_user = parsed_user_id("userId").isNull()
+    missing_session = F.col("sessionId").isNull()
+    return [F.count(F.lit(1)).alias("rows_before"),
+            F.count_if(~missing_user & ~missing_session).alias("rows_after"),
+            F.count_if(missing_user).alias("missing_user"),
+            F.count_if(missing_session).alias("missing_session")]
+
+
 def cleaning_audit(raw: DataFrame) -> DataFrame:
     """One row: rows before and after key cleaning, and why rows are removed."""
-    uid = parsed_user_id("userId")
-    missing_user = uid.isNull()
-    missing_session = F.col("sessionId").isNull()
-    return raw.agg(
-        F.count(F.lit(1)).alias("rows_before"),
-        F.count_if(~missing_user & ~missing_session).alias("rows_after"),
-        F.count_if(missing_user).alias("missing_user"),
-        F.count_if(missing_session).alias("missing_session"),
-    ).select("rows_before", "rows_after",
+    return raw.agg(*audit_counts()).select("rows_before", "rows_after",
              (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"),
              "missing_user", "missing_session")
 
