@@ -39,14 +39,15 @@ def fold_events(events: DataFrame) -> DataFrame:
     ``events`` has conv_id, ``seq`` (the order of events), ``slot`` (the place of
     the message in the conversation), ``kind`` (message, delta, edit or
     regenerate), role and text. A null role or text is empty; the role comes from
-    the last event that has one.
+    the last event that has one. An event that was delivered more than once counts
+    once.
     """
     later = Window.partitionBy("conv_id").orderBy(F.desc("seq")).rowsBetween(Window.unboundedPreceding, -1)
     replaced_from = F.min(F.when(F.col("kind").isin(*REPLACING), F.col("slot"))).over(later)
     standing = events.select("conv_id", "seq", "slot", "kind", "role", F.coalesce("text", F.lit("")).alias("text")) \
         .withColumn("replaced_from", replaced_from) \
         .where("replaced_from is null or replaced_from > slot")
-    parts = F.array_sort(F.collect_list(F.struct("seq", "text")))
+    parts = F.array_sort(F.collect_set(F.struct("seq", "text")))
     return standing.groupBy("conv_id", "slot").agg(
         F.coalesce(F.max_by("role", F.when(F.col("role").isNotNull(), F.col("seq"))), F.lit("")).alias("role"),
         F.array_join(F.transform(parts, lambda x: x["text"]), "").alias("text"))

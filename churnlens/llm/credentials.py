@@ -27,6 +27,8 @@ KINDS = [
     ("endpoint", "endpoint", r"\b[a-z][a-z0-9+]{1,9}://[^\s\x22\x27<>]+", 0, 8),
 ]
 BASE = 3
+#: What tells documents apart.
+DOCUMENT = ["doc_id", "text_hash"]
 #: Characters between parts that still belong together.
 SCOPE = 300
 
@@ -45,22 +47,25 @@ def _matches(text: Column, number: int) -> Column:
 
 
 def credential_spans(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
-    """Rows (doc_id, kind, start, end) in code points, end exclusive; ``kind`` is the number in ``KINDS``.
+    """Rows (doc_id, text_hash, kind, start, end) in code points, end exclusive; ``kind`` is the number in ``KINDS``.
 
     A document without any span has one row of nulls. A null text is empty.
+    Rows that share an id are told apart by the hash of their text; the spans
+    of equal rows repeat.
     """
     text = F.coalesce("text", F.lit(""))
-    matches = docs.select("doc_id", F.explode_outer(
-        F.concat(*(_matches(text, k) for k in range(len(KINDS))))).alias("x")).select("doc_id", "x.*")
-    by_kind = Window.partitionBy("doc_id", "kind").orderBy("i")
-    placed = matches.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(by_kind)) \
+    matches = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), F.explode_outer(
+        F.concat(*(_matches(text, k) for k in range(len(KINDS))))).alias("x")).select(*DOCUMENT, "x.*")
+    by_kind = Window.partitionBy(*DOCUMENT, "kind").orderBy("i")
+    copies = F.count("*").over(by_kind.rangeBetween(0, 0))
+    placed = matches.withColumn("end", (F.sum(F.col("gap") + F.col("size")).over(by_kind) / copies).cast("long")) \
         .withColumn("start", F.col("end") - F.col("size"))
     long_enough = F.element_at(F.array(*(F.lit(x[4]) for x in KINDS)), F.col("kind") + 1)
     part = F.element_at(F.array(*(F.lit(x[1]) for x in KINDS)), F.col("kind") + 1)
     parts = placed.withColumn("whole", F.col("value") >= long_enough).withColumn("part", F.when(F.col("whole"), part))
 
-    before = Window.partitionBy("doc_id").orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    after = Window.partitionBy("doc_id").orderBy(F.desc("start"), F.desc("kind")) \
+    before = Window.partitionBy(*DOCUMENT).orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    after = Window.partitionBy(*DOCUMENT).orderBy(F.desc("start"), F.desc("kind")) \
         .rowsBetween(Window.unboundedPreceding, 0)
     near = {}
     for name in ("login", "secret"):
@@ -73,21 +78,21 @@ def credential_spans(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     complete = F.when(F.col("part") == "login", F.col("near_secret")) \
         .when(F.col("part") == "secret", F.col("near_login")).otherwise(F.col("near_login") & F.col("near_secret"))
     kept = F.col("whole") & ((F.col("kind") < BASE) | complete)
-    return linked.select("doc_id", *(F.when(kept, F.col(x)).alias(x) for x in ("kind", "start", "end")))
+    return linked.select(*DOCUMENT, *(F.when(kept, F.col(x)).alias(x) for x in ("kind", "start", "end")))
 
 
 def credential_report(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     """One row per document with its counts of strong spans, their digest, and all spans as text.
 
     Spans are ``kind:start:end``, by start and then kind, joined by commas.
+    Rows with equal id and text count as one document.
     """
-    spans = F.array_sort(F.collect_list(F.when(F.col("kind").isNotNull(), F.struct("start", "kind", "end"))))
+    spans = F.array_sort(F.collect_set(F.when(F.col("kind").isNotNull(), F.struct("start", "kind", "end"))))
     names = F.array(*(F.lit(x[0]) for x in KINDS))
     text = lambda rows: F.array_join(F.transform(rows, lambda x: F.concat_ws(
         ":", F.element_at(names, x["kind"] + 1), x["start"].cast("string"), x["end"].cast("string"))), ",")
-    count = lambda kind: F.count_if(F.coalesce(F.col("kind") == kind, F.lit(False))).alias(f"n_{KINDS[kind][0]}")
-    return credential_spans(docs, scope).groupBy("doc_id") \
-        .agg(*(count(k) for k in range(BASE)), spans.alias("all")) \
-        .select("doc_id", *(f"n_{KINDS[k][0]}" for k in range(BASE)),
+    count = lambda kind: F.size(F.filter("all", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind][0]}")
+    return credential_spans(docs, scope).groupBy(*DOCUMENT).agg(spans.alias("all")) \
+        .select("doc_id", *(count(k) for k in range(BASE)),
                 F.sha2(text(F.filter("all", lambda x: x["kind"] < BASE)), 256).alias("base_sha256"),
                 text(F.col("all")).alias("spans"))

@@ -170,7 +170,7 @@ def learn(docs: DataFrame) -> LanguageParser:
         .withColumn("place", F.row_number().over(first)).where(F.col("place") <= SAMPLE_DOCS)
     ids = [x.doc_id for x in chosen.collect()]
     texts = labelled.where(F.col("doc_id").isin(ids)) \
-        .select("doc_id", "lang", F.substring("text", 1, SAMPLE_CHARS).alias("text")).collect() if ids else []
+        .groupBy("doc_id", "lang").agg(F.min(F.substring("text", 1, SAMPLE_CHARS)).alias("text")).collect() if ids else []
     samples: dict[str, str] = {}
     for row in sorted(texts):
         samples[row.lang] = samples.get(row.lang, "") + row.text + " "

@@ -222,6 +222,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) ->
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
-    """The documents, with all their columns, less all but the smallest doc_id of each component."""
-    extra = near_duplicates(docs, shingle_words, radius).where("component_id <> doc_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """The documents, with all their columns, less all but the smallest doc_id of each component.
+
+    Rows that repeat a doc_id and its text count once. Rows with one doc_id and
+    different texts stay together if one of them has to stay.
+    """
+    ids = saved(near_duplicates(docs, shingle_words, radius).groupBy("doc_id")
+                .agg(F.count_if(F.col("component_id") == F.col("doc_id")).alias("first"), F.count("*").alias("n"))
+                .where("first = 0 or n > 1"), run_folder(docs.sparkSession, "simhash"), "decided")
+    again = docs.join(ids.where("first > 0"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(ids, "doc_id", "left_anti").select(docs.columns).unionByName(again.select(docs.columns))

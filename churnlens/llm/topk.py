@@ -94,11 +94,14 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     Both inputs have ``id`` and ``vector``, an array of doubles; all vectors have
     one length. Rows with a null id or vector take no part. All rows answer each
     query but the one with its id. Shards of rows meet blocks of queries, so no
-    task holds all of either. With no queries or no rows there is no answer.
+    task holds all of either. With no queries or no rows there is no answer. A
+    repeated row can answer as often as it stands in the table; a query that
+    repeats an id is asked once, with the greatest of its vectors.
     """
     folder = run_folder(vectors.sparkSession, "top-k")
     rows, asked = (x.where("id is not null and vector is not null").select(F.col("id").cast("long").alias("id"), "vector")
                    for x in (vectors, queries))
+    asked = asked.groupBy("id").agg(F.max("vector").alias("vector"))
     some = np.array([x.vector for x in rows.orderBy(F.xxhash64("id"), "id").limit(REFERENCES).collect()])
 
     def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -77,14 +77,16 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     """Write a record per page; returns the captures (url_key, page_id, file, offset, length).
 
     Of pages with equal payloads of at least ``REVISIT_BYTES``, the smallest
-    page_id is stored whole. A null html is an empty payload.
+    page_id is stored whole. A null html is an empty payload. Rows that share a
+    page_id have a record each, and none of them revisits its own page.
     """
     pages = pages.where("page_id is not null").select(
         F.col("page_id").cast("long").alias("page_id"), "url", F.col("html").cast("binary").alias("html"))
-    digests = pages.where(F.octet_length("html") >= REVISIT_BYTES).select("page_id", F.sha2("html", 256).alias("digest"))
+    digest = F.when(F.octet_length("html") >= REVISIT_BYTES, F.sha2("html", 256))
+    digests = pages.select("page_id", digest.alias("digest")).where("digest is not null")
     first = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    revisits = saved(digests.join(first, "digest").where("page_id <> refers_to").select("page_id", "refers_to"),
-                     folder, "revisits")
+    revisits = saved(digests.join(first, "digest").where("page_id <> refers_to")
+                     .select("page_id", "digest", "refers_to").distinct(), folder, "revisits")
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with new_file(folder, ".warc.gz") as (name, out):
@@ -98,7 +100,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
                 yield pa.record_batch({"url_key": batch.column(2), "page_id": batch.column(0),
                                        "file": pa.array([name] * len(offsets)), "offset": offsets, "length": lengths})
 
-    whole = pages.join(revisits, "page_id", "left") \
+    whole = pages.withColumn("digest", digest).join(revisits, ["page_id", "digest"], "left") \
         .select("page_id", "url", url_key(F.col("url")).alias("url_key"), "html", "refers_to")
     return saved(whole.mapInArrow(written, "url_key string, page_id long, file string, offset long, length long"),
                  folder, "captures")

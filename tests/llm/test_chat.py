@@ -57,3 +57,9 @@ def test_rendered_turns_read_back(spark):
 def test_empty_log(spark):
     none = spark.createDataFrame([], "conv_id long, seq long, slot long, kind string, role string, text string")
     assert chat.conversation_digests(chat.render(chat.fold_events(none))).count() == 0
+
+
+def test_events_delivered_twice_count_once(spark):
+    rows = [(1, 1, 1, "message", "user", "ha"), (1, 2, 1, "delta", None, "ha"), (1, 2, 1, "delta", None, "ha")]
+    events = spark.createDataFrame(rows, "conv_id long, seq long, slot long, kind string, role string, text string")
+    assert [r.text for r in chat.fold_events(events).collect()] == ["haha"]

@@ -89,3 +89,10 @@ def test_components_of_a_long_chain(spark, scratch):
     links = spark.createDataFrame([(i + 1, i) for i in range(200)] + [(500, 501), (7, 7)], "a long, b long")
     got = {r.node: r.root for r in connected_components(links, scratch).collect()}
     assert got == {i: 0 for i in range(1, 201)} | {501: 500}
+
+
+def test_repeated_rows_are_kept_once(spark):
+    one, two = "a long text about one thing and no other", "quite another text that shares nothing with it"
+    rows = [(1, one, 7), (1, one, 7), (2, one, 7), (3, two, 7), (3, one, 7), (4, None, 7), (4, None, 7)]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, n int"))
+    assert sorted((r.doc_id, r.text or "") for r in kept.collect()) == [(1, one), (3, one), (3, two), (4, "")]

@@ -41,3 +41,10 @@ def test_far_blocks_are_not_scored():
     rows = np.concatenate([far, near])
     ids, scores, searched = topk.search_blocks(np.ones((2, 4)), np.array([-1, -2]), rows, np.arange(len(rows)), 3)
     assert searched == 2 and (scores == 4).all() and ids[0].tolist() == [5 * topk.BLOCK_ROWS + i for i in range(3)]
+
+
+def test_repeated_rows(spark):
+    rows = spark.createDataFrame([(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0, 0.0]), (2, [2.0, 0.0]), (3, [1.0, 5.0])],
+                                 "id long, vector array<double>")
+    got = topk.top_k(rows, rows.where("id = 1"), 3).orderBy("rank").collect()
+    assert [(r.query_id, r.rank, r.id, r.score) for r in got] == [(1, 1, 2, 2), (1, 2, 2, 2), (1, 3, 3, 1)]

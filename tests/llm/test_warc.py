@@ -56,3 +56,10 @@ def test_archives_are_plain_warc_files(spark, scratch):
 def test_url_keys_sort_by_domain(spark):
     got = [r[0] for r in pages(spark).orderBy("page_id").select(warc.url_key(F.col("url"))).collect()]
     assert got[1] == "com,example,a)/x?q=1" and got[3] == "" and got[0] == "org,z)"
+
+
+def test_rows_that_share_an_id(spark):
+    rows = [(1, None, BIG), (2, None, BIG), (2, None, BIG), (2, None, "y" * 200), (3, None, "z" * 100), (3, None, "z" * 100)]
+    got = warc.archived_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted((r.page_id, r.payload_bytes, r.refers_to or 0) for r in got) == \
+        [(1, 127, 0), (2, 127, 1), (2, 127, 1), (2, 200, 0), (3, 100, 0), (3, 100, 0)]
