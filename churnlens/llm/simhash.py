@@ -227,8 +227,11 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int
     Rows that repeat a doc_id and its text count once. Rows with one doc_id and
     different texts stay together if one of them has to stay.
     """
+    folder = run_folder(docs.sparkSession, "simhash")
     ids = saved(near_duplicates(docs, shingle_words, radius).groupBy("doc_id")
                 .agg(F.count_if(F.col("component_id") == F.col("doc_id")).alias("first"), F.count("*").alias("n"))
-                .where("first = 0 or n > 1"), run_folder(docs.sparkSession, "simhash"), "decided")
-    again = docs.join(ids.where("first > 0"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+                .where("first = 0 or n > 1"), folder, "decided")
+    # Repeated ids are few, and a table of their own lets the planner see that.
+    repeated = saved(ids.where("first > 0").select("doc_id"), folder, "repeated")
+    again = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return docs.join(ids, "doc_id", "left_anti").select(docs.columns).unionByName(again.select(docs.columns))
