@@ -27,6 +27,8 @@ SHARD_BYTES = 6 << 20
 SAMPLED = 16
 #: Occurrences that are located together.
 LOCATED = 1 << 18
+#: The symbols that end a shard and that stand before each of its texts; words follow.
+END, BEFORE_TEXT = range(2)
 #: Benchmark text that one pass over the corpus searches for.
 PASS_BYTES = 16 << 20
 
@@ -84,14 +86,17 @@ class BitRank:
 
 
 class FmIndex:
-    """Backward search and locating over a sequence of symbols from 0 up."""
+    """Backward search and locating over the symbols of some texts.
+
+    Each text has ``BEFORE_TEXT`` before it, and the sequence closes with its only ``END``.
+    """
 
     def __init__(self, symbols: np.ndarray, size: int):
         order = suffix_order(symbols)
         self.first = np.r_[0, np.cumsum(np.bincount(symbols, minlength=size))]
-        kept = order % SAMPLED == 0
+        kept = (order % SAMPLED == 0) | (symbols[order] == BEFORE_TEXT)  # so no walk leaves its text
         self.kept, self.places = BitRank(kept), order[kept]
-        left = symbols[order - 1].astype(np.int32)  # the transform; the first suffix wraps around
+        left = symbols[order - 1].astype(np.int32)  # the transform; END stands left of the first suffix
         self.levels = []
         for shift in range(max(1, int(size - 1).bit_length()) - 1, -1, -1):
             bits = (left >> shift) & 1 == 1
@@ -151,15 +156,16 @@ def phrases_of(items: list[tuple[str, bytes | None]], window: int) -> dict[int,
 
 def _marked_shard(texts: list[bytes | None], phrases: dict[int, list]) -> Iterator[tuple[int, list, list]]:
     """For each text its number of words, merged hit spans and the items found."""
-    ids: dict[bytes, int] = defaultdict(count(1).__next__)
+    ids: dict[bytes, int] = defaultdict(count(BEFORE_TEXT + 1).__next__)
     split = [words(x) for x in texts]
     lengths = np.array([len(x) for x in split])
-    starts = np.cumsum(lengths + 1) - lengths  # a zero stands before each text
-    symbols = np.zeros(int(starts[-1] + lengths[-1]), np.int64)
+    starts = np.cumsum(lengths + 1) - lengths
+    symbols = np.full(int(starts[-1] + lengths[-1]) + 1, BEFORE_TEXT, np.int64)
+    symbols[-1] = END
     for start, own in zip(starts, split, strict=True):
         symbols[start:start + len(own)] = np.fromiter(map(ids.__getitem__, own), np.int64, len(own))
     del split
-    index = FmIndex(symbols, len(ids) + 1)
+    index = FmIndex(symbols, BEFORE_TEXT + 1 + len(ids))
     edges = np.zeros(len(symbols) + 1, np.int32)
     items: dict[int, set[str]] = defaultdict(set)
     for size, pairs in phrases.items():

@@ -29,6 +29,18 @@ def test_suffix_order():
     assert fm_index.suffix_order(symbols).tolist() == sorted(range(500), key=lambda i: symbols[i:].tolist())
 
 
+def test_places_in_copies_empty_texts_and_early_hits():
+    shards = [["a b c", "a b c"], ["b a", "", "a b a"], ["", "a b c d", "", "", "a b c d", "c d"], ["", ""], ["a"] * 5]
+    random = np.random.default_rng(1)
+    shards += [[" ".join(random.choice(["a", "b", "c"], n)) for n in random.integers(0, 40, 6)] for _ in range(60)]
+    items = [("1", "a b c"), ("2", "b a"), ("3", "a"), ("4", "c d"), ("5", "a b a b")]
+    phrases = fm_index.phrases_of([(i, x.encode()) for i, x in items], 3)
+    for texts in shards:
+        got = fm_index._marked_shard([x.encode() for x in texts], phrases)
+        found = [(n, {w for s in spans for w in range(s["start"], s["end"])}, own) for n, spans, own in got]
+        assert found == [plain_hits(x, items, 3) for x in texts]
+
+
 def test_odd_documents(spark, odd_docs, no_docs):
     texts = {r.doc_id: r.text for r in odd_docs.collect()}
     items = [(1, " ".join(plain_words(texts[5])[4:19])), (2, "one"), (2, "one"), (3, None), (4, "..."), (None, "one"),
