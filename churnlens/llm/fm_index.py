@@ -193,22 +193,23 @@ def _marked_shard(texts: list[bytes | None], phrases: dict[int, list]) -> Iterat
         yield n, spans.get(doc, []), sorted(items.get(doc, ()))
 
 
-FOUND = "doc_id long, n_words long, spans array<struct<start: long, end: long>>, items array<string>"
+FOUND = "n_words long, spans array<struct<start: long, end: long>>, items array<string>"
 
 
 def _one_pass(docs: DataFrame, phrases: dict[int, list]) -> DataFrame:
+    """The hits in ``text``, the last column, which they replace; other columns stay."""
     known = docs.sparkSession.sparkContext.broadcast(phrases)
-    kind = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()),
-                      ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-                      ("items", pa.list_(pa.string()))])
+    kinds = [pa.int64(), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])), pa.list_(pa.string())]
+    kept = docs.drop("text")
+    names = [*kept.columns, "n_words", "spans", "items"]
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in row_slices(batches, 1, SHARD_BYTES):
-            n_words, spans, items = zip(*_marked_shard(batch.column(1).to_pylist(), known.value), strict=True)
-            yield pa.record_batch([batch.column(0), *(pa.array(x, kind.field(i + 1).type)
-                                                      for i, x in enumerate((n_words, spans, items)))], schema=kind)
+        for batch in row_slices(batches, len(names) - 3, SHARD_BYTES):
+            *others, texts = batch.columns
+            found = zip(*_marked_shard(texts.to_pylist(), known.value), strict=True)
+            yield pa.record_batch([*others, *map(pa.array, found, kinds)], names=names)
 
-    return docs.mapInArrow(marked, FOUND)
+    return docs.mapInArrow(marked, ", ".join([*(f"{x} {kind}" for x, kind in kept.dtypes), FOUND]))
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -222,13 +223,16 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> D
 
     The phrases of one pass are sent to all tasks, so a pass takes about
     ``PASS_BYTES`` of benchmark text; a larger benchmark takes several passes,
-    whose spans are merged.
+    whose spans are merged. Either way each document row gives one row, also
+    where ids repeat or are missing.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     items = benchmark.where("item_id is not null and text is not null") \
         .select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("binary").alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = 1 + size // PASS_BYTES
+    if passes > 1:
+        docs = docs.select("doc_id", F.sha2("text", 256).alias("text_sha256"), "text")
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
     found = [_one_pass(docs, phrases_of([tuple(r) for r in items.where(part == k).collect()], window))
              for k in range(passes)]
@@ -237,15 +241,19 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> D
     every = found[0]
     for more in found[1:]:
         every = every.unionByName(more)
-    merged = F.expr("""aggregate(array_sort(flatten(collect_list(spans))),
+    merged = F.expr("""aggregate(array_sort(flatten(collect_set(spans))),
         cast(array() as array<struct<start: bigint, end: bigint>>),
         (done, x) -> case when size(done) > 0 and element_at(done, -1).end >= x.start
             then concat(slice(done, 1, size(done) - 1), array(named_struct('start', element_at(done, -1).start,
                         'end', greatest(element_at(done, -1).end, x.end))))
             else concat(done, array(x)) end)""")
-    return every.groupBy("doc_id").agg(
+    # Equal rows have equal hits, so a set keeps one list for each pass, however often a row repeats.
+    return every.groupBy("doc_id", "text_sha256").agg(
         F.first("n_words").alias("n_words"), merged.alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
+        (F.count("*") / passes).cast("long").alias("copies")) \
+        .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))) \
+        .select("doc_id", "n_words", "spans", "items")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:

@@ -69,3 +69,13 @@ def test_several_passes_give_the_same(spark, odd_docs, monkeypatch):
     one = fm_index.contamination(odd_docs, benchmark).select(columns).collect()
     monkeypatch.setattr(fm_index, "PASS_BYTES", 150)
     assert sorted(fm_index.contamination(odd_docs, benchmark).select(columns).collect()) == sorted(one)
+
+
+def test_several_passes_keep_rows_that_share_an_id_apart(spark, monkeypatch):
+    texts = ["a b c d", "c d e", "c d e", "x", "", None]
+    docs = spark.createDataFrame([(i, x) for i in (7, None) for x in texts], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "a b"), (2, "c d"), (3, "d e"), (4, "b c")], "item_id long, text string")
+    one = fm_index.benchmark_hits(docs, benchmark).collect()
+    monkeypatch.setattr(fm_index, "PASS_BYTES", 4)
+    several = fm_index.benchmark_hits(docs, benchmark).collect()
+    assert len(one) == 12 and sorted(map(str, several)) == sorted(map(str, one))
