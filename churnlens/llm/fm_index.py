@@ -143,7 +143,7 @@ class FmIndex:
         return place
 
 
-def phrases_of(items: list[tuple[str, bytes | None]], window: int) -> dict[int, list[tuple[str, tuple]]]:
+def phrases_of(items: list[tuple[str | None, bytes | None]], window: int) -> dict[int, list[tuple[str | None, tuple]]]:
     """Distinct (item, phrase) pairs by phrase length: each run of ``window`` words, or all words if fewer."""
     found: dict[int, dict] = defaultdict(dict)
     for item, text in items:
@@ -182,7 +182,8 @@ def _marked_shard(texts: list[bytes | None], phrases: dict[int, list]) -> Iterat
             np.add.at(edges, at + size, -1)
             doc = np.searchsorted(starts, at, "right") - 1
             for pair in np.unique(doc * len(here) + row[which]).tolist():
-                items[pair // len(here)].add(here[pair % len(here)][0])
+                if (item := here[pair % len(here)][0]) is not None:
+                    items[pair // len(here)].add(item)
     hit = np.cumsum(edges[:-1]) > 0
     turns = np.flatnonzero(np.diff(np.r_[False, hit, False]))  # starts and ends in turn
     owner = np.searchsorted(starts, turns[::2], "right") - 1
@@ -218,8 +219,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> D
     A phrase is any run of ``window`` words of an item, or the whole item if it
     has fewer. ``spans`` are merged ranges of word numbers, from 0, end
     exclusive. ``items`` are the ids, as sorted strings, of items with a phrase
-    in the document. Null and empty texts have no words and no hits; items
-    without an id or words are never found; repeated items count once.
+    in the document; items without an id add to the spans alone. Null and empty
+    texts have no words and no hits; items without words are never found;
+    repeated items count once.
 
     The phrases of one pass are sent to all tasks, so a pass takes about
     ``PASS_BYTES`` of benchmark text; a larger benchmark takes several passes,
@@ -227,7 +229,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> D
     where ids repeat or are missing.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    items = benchmark.where("item_id is not null and text is not null") \
+    items = benchmark.where("text is not null") \
         .select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("binary").alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = 1 + size // PASS_BYTES

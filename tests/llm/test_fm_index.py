@@ -79,3 +79,13 @@ def test_several_passes_keep_rows_that_share_an_id_apart(spark, monkeypatch):
     monkeypatch.setattr(fm_index, "PASS_BYTES", 4)
     several = fm_index.benchmark_hits(docs, benchmark).collect()
     assert len(one) == 12 and sorted(map(str, several)) == sorted(map(str, one))
+
+
+def test_items_without_an_id_are_searched(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "a b c"), (2, "c d"), (3, "e")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, "b c"), (None, "c d"), (5, "a b")], "item_id long, text string")
+    for pass_bytes in (fm_index.PASS_BYTES, 4):
+        monkeypatch.setattr(fm_index, "PASS_BYTES", pass_bytes)
+        got = {r.doc_id: (r.n_hit, r.n_items, r.contaminated) for r in fm_index.contamination(docs, benchmark).collect()}
+        assert got == {1: (3, 1, True), 2: (2, 0, True), 3: (0, 0, False)}
+        assert [r.doc_id for r in fm_index.without_benchmark_text(docs, benchmark).collect()] == [3]
