@@ -24,12 +24,13 @@ from churnlens.llm.common import row_slices
 
 #: The sample of a language: so many documents, and characters of each.
 SAMPLE_DOCS, SAMPLE_CHARS = 48, 600
-#: So many letters have symbols of their own; rarer ones share one.
-ALPHABET = 120
+#: The transitions of so many letters are in a table; those of rarer ones are in a sorted list.
+TABLED = 120
 #: A phrase ends at these distances at the latest, in every language alike.
 STRETCH = 1024
-PAD, RARE, SPACE = range(3)
-DEAD, ROOT = 0, 1
+PAD, UNSEEN, SPACE = range(3)
+#: The first row of a language's automaton has no way on: a phrase ended there.
+DEAD, ENDED, ROOT = 0, 0, 1
 
 
 @cache
@@ -42,8 +43,12 @@ def code_points(text: bytes | None) -> np.ndarray:
     return np.frombuffer((text or b"").decode("utf-8", "replace").encode("utf-32-le", "replace"), np.uint32)
 
 
-def suffix_automaton(symbols: list[int], width: int) -> np.ndarray:
-    """Transitions [state, symbol] of the smallest automaton that accepts all substrings."""
+def suffix_automaton(symbols: list[int], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest automaton that accepts all substrings.
+
+    Returns the transitions [state, symbol] of symbols below ``width``, and rows
+    (state, symbol, next state) for the others.
+    """
     moves: list[dict[int, int]] = [{}, {}]
     link, length, last = [0, 0], [0, 0], ROOT
     for symbol in symbols:
@@ -69,11 +74,14 @@ def suffix_automaton(symbols: list[int], width: int) -> np.ndarray:
                     moves[at][symbol] = twin
                     at = link[at]
         last = new
-    table = np.zeros((len(moves), width), np.int32)
+    table, others = np.zeros((len(moves), width), np.int32), []
     for state, own in enumerate(moves):
         for symbol, to in own.items():
-            table[state, symbol] = to
-    return table
+            if symbol < width:
+                table[state, symbol] = to
+            else:
+                others.append((state, symbol, to))
+    return table, np.array(others, np.int64).reshape(-1, 3)
 
 
 class LanguageParser:
@@ -81,47 +89,71 @@ class LanguageParser:
 
     def __init__(self, samples: dict[str, str]):
         self.languages = sorted(samples)
-        common = Counter(c for x in samples.values() for c in x.lower() if c.isalpha()).most_common(ALPHABET)
+        common = Counter(c for x in samples.values() for c in x.lower() if c.isalpha()).most_common()
         self.alphabet = {c: SPACE + 1 + i for i, (c, _) in enumerate(common)}
-        self.width = SPACE + 1 + len(self.alphabet)
-        tables, self.bits, start = [], [], 0
+        self.size = SPACE + 1 + len(self.alphabet)
+        self.width = min(self.size, SPACE + 1 + TABLED)
+        tables, lists, self.bits, start = [np.zeros((1, self.width), np.int32)], [np.empty((0, 3), np.int64)], [], 1
         self.starts = []
         for language in self.languages:
             symbols = self.symbols()[code_points(samples[language].encode())]
-            table = suffix_automaton(symbols.tolist(), self.width)
-            table[:, PAD] = np.arange(len(table))
+            table, others = suffix_automaton(symbols.tolist(), self.width)
+            table = np.where(table > DEAD, table + start, DEAD)
+            table[:, PAD] = np.arange(start, start + len(table))
             self.starts.append(start)
-            tables.append(np.where(table > DEAD, table + start, DEAD))
+            tables.append(table)
+            lists.append(others + [start, 0, start])
             self.bits.append(np.log2(max(2, len(symbols))))
             start += len(table)
-        self.table = np.concatenate(tables).astype(np.int32) * self.width if tables else np.empty((0, 0), np.int32)
+        self.table = np.concatenate(tables).astype(np.int32) * self.width
+        state, symbol, to = np.concatenate(lists).T
+        keys = state * self.width * self.size + symbol
+        order = np.argsort(keys)
+        self.keys, self.next = keys[order], (to[order] * self.width).astype(np.int32)
         self._symbols = None
 
     def symbols(self) -> np.ndarray:
         """The symbol of each code point; upper and lower case share one."""
-        table = np.where(letters(), RARE, SPACE).astype(np.uint8)
+        table = np.where(letters(), UNSEEN, SPACE).astype(np.min_scalar_type(self.size))
         for c, symbol in self.alphabet.items():
             for form in (c, c.upper()):
                 if len(form) == 1:
                     table[ord(form)] = symbol
         return table
 
+    def listed(self, state: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        """The next states by symbols that are not in the table."""
+        wanted = state.astype(np.int64) * self.size + symbol
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        return np.where(self.keys[at] == wanted, self.next[at], DEAD)
+
     def phrases(self, stretches: np.ndarray) -> np.ndarray:
-        """Phrases [language, stretch] that end within each row of symbols."""
-        roots = (np.array(self.starts, np.int32) + ROOT) * self.width
+        """The number of phrases [language, stretch] in each row of symbols."""
+        roots, alone = ((np.array(self.starts, np.int32) + x) * self.width for x in (ROOT, ENDED))
         again = self.table[np.array(self.starts) + ROOT]
-        again = np.where(again > DEAD, again, roots[:, None])  # a symbol that no phrase can start with stands alone
+        again = np.where(again > DEAD, again, alone[:, None])  # a symbol that no phrase can start with stands alone
         flat, again = self.table.ravel(), again.ravel()
-        state = np.repeat(roots, len(stretches))
+        state = np.repeat(alone, len(stretches))
         base = np.repeat(np.arange(len(roots), dtype=np.int32) * self.width, len(stretches))
-        ended = np.zeros(len(state), np.int32)
+        begun = np.zeros(len(state), np.int32)
         for column in np.ascontiguousarray(stretches.T):
             symbol = np.tile(column, len(roots))
+            rare = np.flatnonzero(symbol >= self.width) if len(self.keys) else ()
+            if len(rare):
+                letter, symbol[rare] = symbol[rare], PAD
+                to = self.listed(state[rare], letter)
             state = flat[state + symbol]
+            if len(rare):
+                state[rare] = to
             stuck = np.flatnonzero(state == DEAD)
-            ended[stuck] += 1
+            begun[stuck] += 1
             state[stuck] = again[base[stuck] + symbol[stuck]]
-        return ended.reshape(len(roots), -1) + 1
+            if len(rare):
+                lost = to == DEAD
+                language = rare[lost] // len(stretches)
+                first = self.listed(roots[language], letter[lost])
+                state[rare[lost]] = np.where(first > DEAD, first, alone[language])
+        return begun.reshape(len(roots), -1)
 
     def predict(self, texts: list[bytes | None]) -> tuple[list[str], np.ndarray]:
         """The language of each text with a score from 0 to 1; ``und`` and 0 without letters."""
@@ -130,7 +162,7 @@ class LanguageParser:
         points = [code_points(x) for x in texts]
         lengths = np.array([len(x) for x in points])
         rows = -(-lengths // STRETCH)
-        stretches = np.zeros((int(rows.sum()), STRETCH), np.uint8)
+        stretches = np.zeros((int(rows.sum()), STRETCH), self._symbols.dtype)
         row, known = 0, np.zeros(len(texts), bool)
         for i, own in enumerate(points):
             stretches[row:row + rows[i]].reshape(-1)[:len(own)] = self._symbols[own]

@@ -1,3 +1,5 @@
+import numpy as np
+
 from churnlens.llm import cross_parsing as cp
 
 
@@ -18,6 +20,20 @@ def test_phrases_match_their_definition():
         assert parser.phrases(symbols)[:, 0].tolist() == [plain_phrases(text, samples[x]) for x in "xy"]
 
 
+def test_every_letter_of_the_samples_counts():
+    random = np.random.default_rng(0)
+    signs = [chr(0x4E00 + i) for i in range(900)]
+    words = {x: ["".join(random.choice(signs, 3)) for _ in range(300)] for x in ("x", "y", "z")}  # made-up languages
+    text = lambda x, n: "".join(random.choice(words[x], n))
+    samples = {x: text(x, 1500) for x in words} | {"latin": "abc def ghi " * 3000}
+    parser = cp.LanguageParser(samples)
+    for x in words:
+        own = text(x, 100)
+        symbols = parser.symbols()[cp.code_points(own.encode())][None, :]
+        assert parser.phrases(symbols)[:, 0].tolist() == [plain_phrases(own, samples[y]) for y in parser.languages]
+        assert parser.predict([text(x, 20).encode() for _ in range(50)])[0] == [x] * 50
+
+
 def test_held_out_accuracy(spark, tables_root):
     docs = spark.read.parquet(f"{tables_root}/sf0.01/documents.parquet")
     got = cp.predicted_languages(docs).join(docs.select("doc_id", "lang"), "doc_id").where("held_out and lang is not null")
