@@ -73,12 +73,14 @@ def leaf_budgets(supply: DataFrame, levels: list[str], weights: dict[str, dict[s
 
 
 def mixture(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str, float]], share: float,
-            epochs: int = 1, seed: int = 0) -> tuple[DataFrame, DataFrame]:
+            epochs: int = 1, seed: int = 0, tokens: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Select documents so that the groups' tokens meet the weights; returns the selection and the leaves.
 
     ``levels`` names the tree's levels from the top, with the expression of each;
-    a null value counts as ``unknown``. The budget is ``share`` of the corpus's
-    tokens. The selection has a row per document and epoch: ``doc``, a struct of
+    a null value counts as ``unknown``. ``tokens`` is each document's number of
+    tokens; without it they are estimated from the bytes of ``text``, so groups
+    that differ in bytes a token miss their weights. The budget is ``share`` of
+    the corpus's tokens. The selection has a row per document and epoch: ``doc``, a struct of
     the document's columns, ``tokens``, ``epoch`` from 0, and the levels. The
     leaves list each group's supply (``tokens``), ``budget`` and cut-off.
     Repeated rows of one doc_id are taken or left together; documents without
@@ -87,7 +89,8 @@ def mixture(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[
     folder = run_folder(docs.sparkSession, "mixture")
     names = list(levels)
     group = [F.coalesce(x.cast("string"), F.lit("unknown")).alias(name) for name, x in levels.items()]
-    sized = docs.select(*group, token_estimate(F.col("text")).alias("tokens"), F.struct("*").alias("doc"))
+    counted = token_estimate(F.col("text")) if tokens is None else F.coalesce(tokens.cast("long"), F.lit(0).cast("long"))
+    sized = docs.select(*group, counted.alias("tokens"), F.struct("*").alias("doc"))
     slim = saved(sized.select(*names, "tokens", F.col("doc.doc_id").alias("doc_id")).where("tokens > 0"), folder, "tokens")
     supply = saved(slim.groupBy(*names).agg(F.sum("tokens").alias("tokens")), folder, "supply")
     budget = share * (supply.agg(F.sum("tokens")).first()[0] or 0)

@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
 from churnlens.llm.common import join_path, row_slices, run_folder, saved, tasks
@@ -240,6 +241,22 @@ def read_ids(segments: DataFrame) -> DataFrame:
     return placed.mapInArrow(decoded, "doc_id long, start long, ids binary")
 
 
+def with_token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """The documents with ``n_tokens``, the ids that each takes in packed files, with its end id."""
+    with open(tokenizer_file, encoding="utf-8") as f:
+        definition = docs.sparkSession.sparkContext.broadcast(f.read())
+    docs = docs.drop("n_tokens")
+    text = docs.columns.index("text")
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = _tokenizer(definition.value)
+        for batch in row_slices(batches, text, 4 << 20):
+            ids = tokenizer.ids(batch.column(text).cast(pa.binary()).to_pylist())
+            yield batch.append_column("n_tokens", pa.array([len(x) // 4 + 1 for x in ids], pa.int64()))
+
+    return docs.mapInArrow(counted, StructType([*docs.schema, StructField("n_tokens", LongType())]))
+
+
 def token_file(folder: str | None = None) -> str:
     """The word-level tokenizer in a folder, which the variable TOKENIZER_DIR names by default."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -10,6 +10,7 @@ the folder of tables, and works on all of them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnlens.llm import cross_parsing, fm_index, jobs, mixing, packed_ids, simhash
 from churnlens.llm.common import read, run_folder, saved
@@ -26,13 +27,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item."""
-    return fm_index.without_benchmark_text(docs, read(spark, sf_dir, "benchmark"))
+    """Drop documents that hold ten consecutive words of a benchmark item; count the others' tokens in ``n_tokens``.
+
+    The mixture needs the counts, and works on columns alone.
+    """
+    kept = fm_index.without_benchmark_text(docs, read(spark, sf_dir, "benchmark"))
+    return packed_ids.with_token_counts(kept, packed_ids.token_file())
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Select 80% of the tokens so that forms, languages and sources meet their weights, each document once."""
-    selection, _ = mixing.mixture(docs, jobs.mix_levels(), jobs.MIX_WEIGHTS, share=0.8, epochs=1)
+    selection, _ = mixing.mixture(docs, jobs.mix_levels(), jobs.MIX_WEIGHTS, share=0.8, epochs=1,
+                                  tokens=F.col("n_tokens"))
     return selection.select("doc.*")
 
 

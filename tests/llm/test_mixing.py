@@ -58,6 +58,15 @@ def test_leaves_meet_their_budgets(spark):
         assert pick(selection) == pick(again)
 
 
+def test_given_token_counts_replace_the_estimate(spark):
+    docs = corpus(spark).withColumn("n", F.when(F.col("lang") == "de", 9).when(F.col("doc_id") != 1, 2))
+    selection, leaves = mixing.mixture(docs, levels(), {"a": {"de": 3.0}}, share=0.5, tokens=F.col("n"))
+    got = {(r.a, r.b): r.n for r in selection.groupBy("a", "b").agg(F.sum("doc.n").alias("n")).collect()}
+    assert all(x.budget - 9 <= got[x.a, x.b] <= x.budget + 1e-6 for x in leaves.collect()) and len(got) == 4
+    everything, _ = mixing.mixture(docs, levels(), {}, share=1.0, tokens=F.col("n"))
+    assert everything.count() == 2999  # all but the one without a count
+
+
 def test_odd_documents(spark, odd_docs, no_docs):
     selection, _ = mixing.mixture(odd_docs, levels(), {}, share=1.0)
     assert selection.select("doc.*").columns == odd_docs.columns

@@ -44,3 +44,11 @@ def test_odd_documents(spark, odd_docs, no_docs, tokenizer):
         start += len(ids)
     assert [tuple(r) for r in got] == want
     assert p.packed_corpus(no_docs, p.token_file()).count() == 0
+
+
+def test_counts_are_those_of_the_packed_files(spark, odd_docs, no_docs):
+    packed = {r.doc_id: r.n_tokens for r in p.packed_corpus(odd_docs, p.token_file()).collect()}
+    counted = p.with_token_counts(odd_docs, p.token_file())
+    assert {r.doc_id: r.n_tokens for r in counted.collect()} == packed
+    assert counted.columns == [*odd_docs.columns, "n_tokens"]
+    assert p.with_token_counts(no_docs, p.token_file()).count() == 0
