@@ -9,6 +9,8 @@ blocked when even the lower bound of its posterior rate is too high.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +19,15 @@ from pyspark.sql import functions as F
 from churnlens.llm.common import run_folder, saved
 
 LEVELS = ["suffix", "domain", "host"]
+#: Common public suffixes of two labels, under which anyone can register a domain.
+PUBLIC_SUFFIXES = tuple(f"{x}.{country}" for country, own in {
+    "ar": "com edu gob net org", "au": "asn com edu gov id net org", "br": "com edu gov net org",
+    "cn": "ac com edu gov net org", "hk": "com edu gov net org", "id": "ac co go or web", "il": "ac co gov net org",
+    "in": "ac co edu firm gen gov ind net org", "jp": "ac ad co ed go gr lg ne or", "kr": "ac co go ne or pe re",
+    "mx": "com edu gob net org", "my": "com edu gov net org", "nz": "ac co geek govt net org", "pl": "com edu net org",
+    "sg": "com edu gov net org", "th": "ac co go in or", "tr": "com edu gen gov net org", "tw": "com edu gov idv net org",
+    "ua": "com edu gov net org", "uk": "ac co gov ltd me net nhs org plc", "za": "ac co gov net org web",
+}.items() for x in own.split())
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -41,9 +52,16 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.translate(host, UPPER, LOWER), path
 
 
-def _groups(host: Column) -> dict[str, Column]:
-    """The suffix (last label) and registered domain (last two labels) of a host."""
-    return {"suffix": F.substring_index(host, ".", -1), "domain": F.substring_index(host, ".", -2)}
+def _groups(host: Column, suffixes: Iterable[str]) -> dict[str, Column]:
+    """The suffix of a host, which is its last label or one of ``suffixes``, and the domain with one label more."""
+    by_labels = defaultdict(list)
+    for suffix in suffixes:
+        by_labels[suffix.count(".") + 1].append(suffix)
+    last = lambda n: F.substring_index(host, ".", -n)
+    suffix, domain = last(1), last(2)
+    for n, own in sorted(by_labels.items()):
+        suffix, domain = (F.when(last(n).isin(own), last(n + more)).otherwise(x) for more, x in enumerate((suffix, domain)))
+    return {"suffix": suffix, "domain": domain}
 
 
 def _strength(counts: DataFrame) -> tuple[float, float]:
@@ -62,18 +80,21 @@ def _strength(counts: DataFrame) -> tuple[float, float]:
     return mean, min(1000.0, max(1.0, chance / spread - 1)) if spread > 0 else 1000.0
 
 
-def host_reputation(hosts: DataFrame, outcomes: DataFrame, deviations: float = 1.64) -> DataFrame:
+def host_reputation(hosts: DataFrame, outcomes: DataFrame, deviations: float = 1.64,
+                    suffixes: Iterable[str] = PUBLIC_SUFFIXES) -> DataFrame:
     """Rows (host, bad_rate, lower_bound) for all distinct ``hosts``.
 
     ``outcomes`` has host and ``bad`` (0 or 1) per judged page. A host, domain or
     suffix without judged pages takes over the rate above it. Without any
-    outcome the rate is one half, with a bound of zero.
+    outcome the rate is one half, with a bound of zero. ``suffixes`` are the public
+    suffixes of several labels, in lower case.
     """
+    groups = _groups(F.col("host"), suffixes)
     folder = run_folder(hosts.sparkSession, "reputation")
     counts = saved(outcomes.where("host is not null and bad is not null").groupBy("host")
-                   .agg(F.count("*").alias("n"), F.sum("bad").alias("bad")).withColumns(_groups(F.col("host"))),
+                   .agg(F.count("*").alias("n"), F.sum("bad").alias("bad")).withColumns(groups),
                    folder, "counts")
-    rated = hosts.select("host").where("host is not null").distinct().withColumns(_groups(F.col("host")))
+    rated = hosts.select("host").where("host is not null").distinct().withColumns(groups)
     for depth, level in enumerate(LEVELS):
         own = counts.groupBy(level).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
         mean, strength = _strength(own)
@@ -86,7 +107,8 @@ def host_reputation(hosts: DataFrame, outcomes: DataFrame, deviations: float = 1
                         F.greatest(F.lit(0.0), F.col("rate") - deviations * deviation).alias("lower_bound"))
 
 
-def judged_urls(pages: DataFrame, outcomes: DataFrame, rules: list[Rule], most_bad: float = 0.5) -> DataFrame:
+def judged_urls(pages: DataFrame, outcomes: DataFrame, rules: list[Rule], most_bad: float = 0.5,
+                suffixes: Iterable[str] = PUBLIC_SUFFIXES) -> DataFrame:
     """Rows (page_id, host, path, rule, verdict, bad_rate) for every page.
 
     ``outcomes`` has page_id and ``bad``. The longest fitting rule decides; pages
@@ -101,5 +123,5 @@ def judged_urls(pages: DataFrame, outcomes: DataFrame, rules: list[Rule], most_b
     rule = F.coalesce(*(F.when(fit, F.lit(x.name)) for x, fit in fits), F.lit(None).cast("string"))
     fixed = F.coalesce(*(F.when(fit, F.lit(x.verdict)) for x, fit in fits), F.lit(None).cast("string"))
     own = F.when(F.col("lower_bound") > most_bad, "block").otherwise("allow")
-    return urls.join(host_reputation(urls, judged), "host") \
+    return urls.join(host_reputation(urls, judged, suffixes=suffixes), "host") \
         .select("page_id", "host", "path", rule.alias("rule"), F.coalesce(fixed, own).alias("verdict"), "bad_rate")

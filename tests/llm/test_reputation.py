@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from churnlens.llm import reputation as r
 
 RULES = [r.Rule("block", "net"), r.Rule("allow", "example.net", "/en/"), r.Rule("block", "example.com", "/de/")]
@@ -28,3 +30,18 @@ def test_bad_hosts_are_blocked_and_unknown_ones_follow_their_domain(spark):
     assert got[0].verdict == "block" and got[50].verdict == "allow"
     assert got[80].bad_rate > 0.7 > 0.3 > got[81].bad_rate
     assert got[82].verdict == "allow"  # one bad page is not enough
+
+
+def test_sites_under_a_suffix_of_two_labels_are_apart(spark):
+    hosts = [f"h{i}.bad.co.uk" for i in range(40)] + [f"h{i}.good.co.uk" for i in range(40)] + ["new.bad.co.uk", "new.good.co.uk"]
+    got = judged(spark, [f"http://{h}/" for h in hosts], [(i, int(i < 40)) for i in range(80)])
+    assert got[80].bad_rate > 0.7 > 0.3 > got[81].bad_rate
+    assert (got[80].verdict, got[81].verdict) == ("block", "allow")
+
+
+def test_suffix_and_domain(spark):
+    hosts = ["a.b.co.uk", "b.co.uk", "co.uk", "uk", "a.b.com", "x.notco.uk", "p.q.r.s.t", ""]
+    groups = r._groups(F.col("host"), ["co.uk", "r.s.t"])
+    got = spark.createDataFrame([(x,) for x in hosts], "host string").select(groups["suffix"], groups["domain"]).collect()
+    assert [tuple(x) for x in got] == [("co.uk", "b.co.uk"), ("co.uk", "b.co.uk"), ("co.uk", "co.uk"), ("uk", "uk"),
+                                       ("com", "b.com"), ("uk", "notco.uk"), ("r.s.t", "q.r.s.t"), ("", "")]
