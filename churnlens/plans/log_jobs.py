@@ -9,7 +9,7 @@ Each job's ``*_SQL`` constant states the same result in DuckDB SQL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions.location import metropolitan_area, state
@@ -115,10 +115,8 @@ def clean_listen_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     raw = read_listen_log(spark, base_dir)
     out = run_folder(spark, "clean_listen_log")
-    counts = Observation("audit")  # taken while the rows are written, so the log is read once
-    write_table(cleaning.clean_log(raw.observe(counts, *cleaning.audit_counts())), join_path(out, "clean_log"))
-    audit = {**counts.get, "rows_removed": counts.get["rows_before"] - counts.get["rows_after"]}
-    write_table(spark.createDataFrame([audit]), join_path(out, "audit"))
+    write_table(cleaning.clean_log(raw), join_path(out, "clean_log"))
+    write_table(cleaning.cleaning_audit(raw), join_path(out, "audit"))  # reads two columns
     return spark.read.parquet(join_path(out, "clean_log"))
 
 

@@ -1,9 +1,11 @@
 """Model training on a planted signal, save and reload, unseen categories."""
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from churnlens.operators import evaluation, modeling
+from churnlens.plans import log_jobs, model_jobs
 from churnlens.plans.log_jobs import user_features_frame
 
 
@@ -96,3 +98,23 @@ def test_small_feature_set_names_its_positions(spark, matrix):
     assert {"is_phone", "is_tablet", "is_computer"} <= names
     assert not any(n.startswith(("level=", "avg_")) for n in names)
     assert abs(sum(r.importance for r in imp) - 1.0) < 1e-9 or sum(r.importance for r in imp) == 0
+
+
+@pytest.mark.parametrize("classifier", [modeling.forest, modeling.logistic])
+def test_models_score_after_a_query_of_the_session_was_observed(spark, matrix, classifier):
+    counts = Observation("rows")
+    matrix.observe(counts, F.count("*").alias("n")).write.format("noop").mode("overwrite").save()
+    assert counts.get["n"] == matrix.count()
+    frame = modeling.train_test_split(modeling.model_frame(matrix))
+    model = modeling.train_model(frame.where("split = 'train'"), classifier())
+    assert len(modeling.score_users(model, frame).collect()) == frame.count()
+    _, summary = modeling.cross_validate(frame.where("split = 'train'"), grid=[(3, 2)])
+    assert summary.count() == 1
+
+
+def test_model_jobs_run_after_the_log_was_cleaned(spark, tables_root):
+    folder = f"{tables_root}/sf0.001"
+    assert log_jobs.clean_listen_log(spark, folder).count() > 0
+    for job in (model_jobs.train_random_forest, model_jobs.train_logistic_baseline, model_jobs.save_and_reload_model,
+                model_jobs.score_at_risk_users, model_jobs.train_churn_model):
+        assert job(spark, folder).collect() is not None
