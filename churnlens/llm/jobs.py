@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import (credentials, cross_parsing, fm_index, mixing, packed_ids, reputation, simhash, topk, warc)
+from churnlens.llm import (credentials, cross_parsing, fm_index, main_text, mixing, packed_ids, reputation, simhash, topk,
+                           warc)
 from churnlens.llm.common import read
 
 URL_RULES = [reputation.Rule("block", "net"), reputation.Rule("allow", "example.net", "/en/"),
@@ -84,3 +85,8 @@ def search_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.col("vec_id").alias("id"), topk.whole_numbers(F.col("embedding"), 256).alias("vector"))
     return topk.top_k(rows, rows.where("id % 50 = 0"), 5) \
         .select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def extract_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Extract the article of every page."""
+    return main_text.extracted(read(spark, sf_dir, "pages"))
