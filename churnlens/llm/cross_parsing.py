@@ -231,17 +231,22 @@ def predicted_languages(docs: DataFrame) -> DataFrame:
 
 
 def with_known_language(docs: DataFrame) -> DataFrame:
-    """The documents whose language can be told, with it in ``lang``; all columns stay.
+    """The documents that hold any letter, with their predicted language in ``lang``; all columns stay.
 
-    Documents without any letter are dropped.
+    If no document has a label there is nothing to learn from, and ``lang`` stays null.
     """
     model = docs.sparkSession.sparkContext.broadcast(learn(docs))
     text, lang = docs.columns.index("text"), docs.columns.index("lang")
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches, text, 4 << 20):
-            names, _ = model.value.predict(batch.column(text).cast(pa.binary()).to_pylist())
-            batch = batch.set_column(lang, batch.schema.field(lang).name, pa.array(names, pa.string()))
-            yield batch.filter(pa.array([x != "und" for x in names]))
+            texts = batch.column(text).cast(pa.binary()).to_pylist()
+            if model.value.languages:
+                names, _ = model.value.predict(texts)
+                batch = batch.set_column(lang, batch.schema.field(lang).name, pa.array(names, pa.string()))
+                told = [x != "und" for x in names]
+            else:
+                told = [bool(letters()[code_points(x)].any()) for x in texts]
+            yield batch.filter(pa.array(told, pa.bool_()))
 
     return docs.mapInArrow(known, docs.schema)

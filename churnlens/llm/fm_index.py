@@ -10,8 +10,10 @@ merge into the spans of words to remove. No document text is shuffled.
 
 from __future__ import annotations
 
+from array import array
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
@@ -19,14 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.llm.common import row_slices
+from churnlens.llm.common import row_slices, run_folder, saved
 
 #: Bytes of text that are indexed together.
 SHARD_BYTES = 6 << 20
 #: One in so many text positions is kept for locating.
 SAMPLED = 16
-#: Occurrences that are located together.
-LOCATED = 1 << 18
+#: Phrases that are searched for together, and occurrences that are located together.
+SOUGHT, LOCATED = 1 << 16, 1 << 18
 #: The symbols that end a shard and that stand before each of its texts; words follow.
 END, BEFORE_TEXT = range(2)
 #: Benchmark text that one pass over the corpus searches for.
@@ -143,18 +145,34 @@ class FmIndex:
         return place
 
 
-def phrases_of(items: list[tuple[str | None, bytes | None]], window: int) -> dict[int, list[tuple[str | None, tuple]]]:
-    """Distinct (item, phrase) pairs by phrase length: each run of ``window`` words, or all words if fewer."""
-    found: dict[int, dict] = defaultdict(dict)
+@dataclass(frozen=True)
+class Phrases:
+    """What to search for: benchmark items as numbers of their distinct words.
+
+    ``runs`` has, by phrase length, the word numbers of some items with -1 after
+    each item, and the item that each number belongs to. Every run of that many
+    numbers within an item is a phrase.
+    """
+    words: list[bytes]
+    items: list[str | None]
+    runs: dict[int, tuple[np.ndarray, np.ndarray]]
+
+
+def phrases_of(items: Iterable[tuple[str | None, bytes | None]], window: int) -> Phrases:
+    """The phrases of some items: each run of ``window`` words, or all words of an item that has fewer."""
+    numbers: dict[bytes, int] = defaultdict(count().__next__)
+    names, runs = [], defaultdict(lambda: (array("i"), array("i")))
     for item, text in items:
-        own = words(text)
-        size = min(window, len(own))
-        for start in range(len(own) - size + 1 if own else 0):
-            found[size][item, tuple(own[start:start + size])] = None
-    return {size: list(pairs) for size, pairs in found.items()}
+        if own := words(text):
+            run, owner = runs[min(window, len(own))]
+            run.extend(map(numbers.__getitem__, own))
+            run.append(-1)
+            owner.extend([len(names)] * (len(own) + 1))
+            names.append(item)
+    return Phrases(list(numbers), names, {size: (np.array(x), np.array(y)) for size, (x, y) in runs.items()})
 
 
-def _marked_shard(texts: list[bytes | None], phrases: dict[int, list]) -> Iterator[tuple[int, list, list]]:
+def _marked_shard(texts: list[bytes | None], phrases: Phrases) -> Iterator[tuple[int, list, list]]:
     """For each text its number of words, merged hit spans and the items found."""
     ids: dict[bytes, int] = defaultdict(count(BEFORE_TEXT + 1).__next__)
     split = [words(x) for x in texts]
@@ -168,22 +186,24 @@ def _marked_shard(texts: list[bytes | None], phrases: dict[int, list]) -> Iterat
     index = FmIndex(symbols, BEFORE_TEXT + 1 + len(ids))
     edges = np.zeros(len(symbols) + 1, np.int32)
     items: dict[int, set[str]] = defaultdict(set)
-    for size, pairs in phrases.items():
-        here = [(item, row) for item, phrase in pairs if None not in (row := [ids.get(w) for w in phrase])]
-        if not here:
-            continue
-        row, low, high = index.search(np.array([x[1] for x in here]))
-        ends = np.cumsum(high - low)
-        for start in range(0, int(ends[-1]) if len(ends) else 0, LOCATED):
-            number = np.arange(start, min(int(ends[-1]), start + LOCATED))
-            which = np.searchsorted(ends, number, "right")
-            at = index.locate(high[which] - ends[which] + number)
-            np.add.at(edges, at, 1)
-            np.add.at(edges, at + size, -1)
-            doc = np.searchsorted(starts, at, "right") - 1
-            for pair in np.unique(doc * len(here) + row[which]).tolist():
-                if (item := here[pair % len(here)][0]) is not None:
-                    items[pair // len(here)].add(item)
+    here = np.fromiter((ids.get(w, -1) for w in phrases.words), np.int64, len(phrases.words))
+    for size, (run, owner) in phrases.runs.items():
+        run = np.where(run >= 0, here[run], -1)
+        unknown = np.r_[0, np.cumsum(run < 0)]
+        begins = np.flatnonzero(unknown[size:] == unknown[:-size])  # phrases whose words all stand in this shard
+        for some in np.split(begins, range(SOUGHT, len(begins), SOUGHT)):
+            row, low, high = index.search(run[some[:, None] + np.arange(size)])
+            ends = np.cumsum(high - low)
+            for start in range(0, int(ends[-1]) if len(ends) else 0, LOCATED):
+                number = np.arange(start, min(int(ends[-1]), start + LOCATED))
+                which = np.searchsorted(ends, number, "right")
+                at = index.locate(high[which] - ends[which] + number)
+                np.add.at(edges, at, 1)
+                np.add.at(edges, at + size, -1)
+                doc = np.searchsorted(starts, at, "right") - 1
+                for pair in np.unique(doc * len(phrases.items) + owner[some[row[which]]]).tolist():
+                    if (item := phrases.items[pair % len(phrases.items)]) is not None:
+                        items[pair // len(phrases.items)].add(item)
     hit = np.cumsum(edges[:-1]) > 0
     turns = np.flatnonzero(np.diff(np.r_[False, hit, False]))  # starts and ends in turn
     owner = np.searchsorted(starts, turns[::2], "right") - 1
@@ -197,7 +217,7 @@ def _marked_shard(texts: list[bytes | None], phrases: dict[int, list]) -> Iterat
 FOUND = "n_words long, spans array<struct<start: long, end: long>>, items array<string>"
 
 
-def _one_pass(docs: DataFrame, phrases: dict[int, list]) -> DataFrame:
+def _one_pass(docs: DataFrame, phrases: Phrases) -> DataFrame:
     """The hits in ``text``, the last column, which they replace; other columns stay."""
     known = docs.sparkSession.sparkContext.broadcast(phrases)
     kinds = [pa.int64(), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])), pa.list_(pa.string())]
@@ -213,6 +233,15 @@ def _one_pass(docs: DataFrame, phrases: dict[int, list]) -> DataFrame:
     return docs.mapInArrow(marked, ", ".join([*(f"{x} {kind}" for x, kind in kept.dtypes), FOUND]))
 
 
+def _parts(benchmark: DataFrame) -> list[DataFrame]:
+    """The benchmark's items with a text, in parts that one pass can search for."""
+    items = benchmark.where("text is not null") \
+        .select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("binary").alias("text"))
+    passes = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PASS_BYTES
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
+    return [items.where(part == k) for k in range(passes)]
+
+
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """Rows (doc_id, n_words, spans, items): where benchmark phrases stand in each document.
 
@@ -229,15 +258,11 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> D
     where ids repeat or are missing.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    items = benchmark.where("text is not null") \
-        .select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("binary").alias("text"))
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    passes = 1 + size // PASS_BYTES
+    parts = _parts(benchmark)
+    passes = len(parts)
     if passes > 1:
         docs = docs.select("doc_id", F.sha2("text", 256).alias("text_sha256"), "text")
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
-    found = [_one_pass(docs, phrases_of([tuple(r) for r in items.where(part == k).collect()], window))
-             for k in range(passes)]
+    found = [_one_pass(docs, phrases_of(map(tuple, x.toLocalIterator()), window)) for x in parts]
     if passes == 1:
         return found[0]
     every = found[0]
@@ -272,6 +297,25 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
 
 
 def without_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The documents, with all their columns, less those that hold a benchmark phrase."""
-    hits = benchmark_hits(docs, benchmark, window).where(F.size("spans") > 0).select("doc_id")
-    return docs.join(hits, "doc_id", "left_anti").select(docs.columns)
+    """The documents, with all their columns, less those that hold a benchmark phrase.
+
+    The task that finds a phrase drops the document, so each row is judged by its
+    own text, whatever its id, and no text is shuffled.
+    """
+    text = docs.columns.index("text")
+
+    def cleaned(rows: DataFrame, part: DataFrame) -> DataFrame:
+        known = docs.sparkSession.sparkContext.broadcast(phrases_of(map(tuple, part.toLocalIterator()), window))
+
+        def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in row_slices(batches, text, SHARD_BYTES):
+                found = _marked_shard(batch.column(text).cast(pa.binary()).to_pylist(), known.value)
+                yield batch.filter(pa.array([not spans for _, spans, _ in found]))
+
+        return rows.mapInArrow(clean, docs.schema)
+
+    *first, last = _parts(benchmark)
+    folder = run_folder(docs.sparkSession, "decontamination")
+    for k, part in enumerate(first):  # written in between, so only one pass's phrases are in memory
+        docs = saved(cleaned(docs, part), folder, f"pass-{k}")
+    return cleaned(docs, last)
