@@ -17,7 +17,7 @@ from churnlens.llm.common import read, run_folder, saved
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set ``lang`` to the predicted language; drop documents without any letter."""
+    """Set ``lang`` to the predicted language, if there are labels to learn from; drop documents without any letter."""
     return cross_parsing.with_known_language(docs)
 
 
@@ -29,10 +29,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item; count the others' tokens in ``n_tokens``.
 
-    The mixture needs the counts, and works on columns alone.
+    The mixture needs the counts, and works on columns alone. The clean documents
+    are written first, so that indexes and tokenizers are not in memory together.
     """
     kept = fm_index.without_benchmark_text(docs, read(spark, sf_dir, "benchmark"))
-    return packed_ids.with_token_counts(kept, packed_ids.token_file())
+    return packed_ids.with_token_counts(saved(kept, run_folder(spark, "clean-text"), "documents"), packed_ids.token_file())
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
