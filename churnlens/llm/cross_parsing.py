@@ -10,7 +10,9 @@ so long texts cost no more per character than short ones.
 
 from __future__ import annotations
 
+import pickle
 import sys
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
@@ -26,6 +28,8 @@ from churnlens.llm.common import row_slices
 SAMPLE_DOCS, SAMPLE_CHARS = 48, 600
 #: The transitions of so many letters are in a table; those of rarer ones are in a sorted list.
 TABLED = 120
+#: Languages whose automata are in memory together, about 7 MB each.
+GROUPED = 16
 #: A phrase ends at these distances at the latest, in every language alike.
 STRETCH = 1024
 PAD, UNSEEN, SPACE = range(3)
@@ -93,6 +97,7 @@ class LanguageParser:
         self.alphabet = {c: SPACE + 1 + i for i, (c, _) in enumerate(common)}
         self.size = SPACE + 1 + len(self.alphabet)
         self.width = min(self.size, SPACE + 1 + TABLED)
+        self._symbols = None
         tables, lists, self.bits, start = [np.zeros((1, self.width), np.int32)], [np.empty((0, 3), np.int64)], [], 1
         self.starts = []
         for language in self.languages:
@@ -110,15 +115,17 @@ class LanguageParser:
         keys = state * self.width * self.size + symbol
         order = np.argsort(keys)
         self.keys, self.next = keys[order], (to[order] * self.width).astype(np.int32)
-        self._symbols = None
 
     def symbols(self) -> np.ndarray:
         """The symbol of each code point; upper and lower case share one."""
+        if self._symbols is not None:
+            return self._symbols
         table = np.where(letters(), UNSEEN, SPACE).astype(np.min_scalar_type(self.size))
         for c, symbol in self.alphabet.items():
             for form in (c, c.upper()):
                 if len(form) == 1:
                     table[ord(form)] = symbol
+        self._symbols = table
         return table
 
     def listed(self, state: np.ndarray, symbol: np.ndarray) -> np.ndarray:
@@ -155,33 +162,47 @@ class LanguageParser:
                 state[rare[lost]] = np.where(first > DEAD, first, alone[language])
         return begun.reshape(len(roots), -1)
 
+    def costs(self, points: list[np.ndarray]) -> np.ndarray:
+        """Bits a character [language, text] that the phrases of each text take; infinite for empty texts."""
+        symbol = self.symbols()
+        lengths = np.array([len(x) for x in points])
+        rows = -(-lengths // STRETCH)
+        stretches = np.zeros((int(rows.sum()), STRETCH), symbol.dtype)
+        row = 0
+        for own, more in zip(points, rows, strict=True):
+            stretches[row:row + more].reshape(-1)[:len(own)] = symbol[own]
+            row += more
+        found = np.full((len(self.languages), len(points)), np.inf)
+        full = np.flatnonzero(rows)
+        if len(full):
+            counts = np.add.reduceat(self.phrases(stretches), (np.cumsum(rows) - rows)[full], axis=1)
+            found[:, full] = counts * np.array(self.bits)[:, None] / lengths[full]
+        return found
+
+
+class LanguageModel:
+    """Parsers for groups of languages; with several groups, one is unpacked at a time, so memory stays bounded."""
+
+    def __init__(self, samples: dict[str, str]):
+        self.languages = sorted(samples)
+        groups = [self.languages[i:i + GROUPED] for i in range(0, len(self.languages), GROUPED)]
+        parsers = (LanguageParser({x: samples[x] for x in own}) for own in groups)
+        self.only = next(parsers) if len(groups) == 1 else None
+        self.packed = [zlib.compress(pickle.dumps(x), 1) for x in parsers]
+
     def predict(self, texts: list[bytes | None]) -> tuple[list[str], np.ndarray]:
         """The language of each text with a score from 0 to 1; ``und`` and 0 without letters."""
-        if self._symbols is None:
-            self._symbols = self.symbols()
         points = [code_points(x) for x in texts]
-        lengths = np.array([len(x) for x in points])
-        rows = -(-lengths // STRETCH)
-        stretches = np.zeros((int(rows.sum()), STRETCH), self._symbols.dtype)
-        row, known = 0, np.zeros(len(texts), bool)
-        for i, own in enumerate(points):
-            stretches[row:row + rows[i]].reshape(-1)[:len(own)] = self._symbols[own]
-            known[i] = len(self.languages) > 0 and letters()[own].any()
-            row += rows[i]
+        known = np.array([len(self.languages) > 0 and letters()[x].any() for x in points], bool)
         names, scores = np.full(len(texts), "und", object), np.zeros(len(texts))
         if known.any():
-            full = np.flatnonzero(rows)
-            starts = (np.cumsum(rows) - rows)[full]
-            counts = np.add.reduceat(self.phrases(stretches), starts, axis=1)
-            cost = np.full((len(self.languages), len(texts)), np.inf)
-            cost[:, full] = counts * np.array(self.bits)[:, None] / lengths[full]
-            best = cost.argmin(axis=0)
-            names[known] = np.array(self.languages, object)[best[known]]
+            parsers = [self.only] if self.only else (pickle.loads(zlib.decompress(x)) for x in self.packed)
+            cost = np.concatenate([x.costs(points) for x in parsers])[:, known]
+            names[known] = np.array(self.languages, object)[cost.argmin(axis=0)]
+            scores[known] = 1.0
             if len(self.languages) > 1:
-                two = np.partition(cost[:, known], 1, axis=0)
-                scores[known] = 1 - two[0] / two[1]
-            else:
-                scores[known] = 1.0
+                best, second = np.partition(cost, 1, axis=0)[:2]
+                scores[known] -= best / second
         return names.tolist(), scores
 
 
@@ -190,7 +211,7 @@ def held_out(doc_id: Column) -> Column:
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(4)) == 2
 
 
-def learn(docs: DataFrame) -> LanguageParser:
+def learn(docs: DataFrame) -> LanguageModel:
     """Fit the parser on a bounded sample of the labelled documents that are not held out.
 
     The sample takes the beginning of the documents of each language that come
@@ -206,7 +227,7 @@ def learn(docs: DataFrame) -> LanguageParser:
     samples: dict[str, str] = {}
     for row in sorted(texts):
         samples[row.lang] = samples.get(row.lang, "") + row.text + " "
-    return LanguageParser(samples)
+    return LanguageModel(samples)
 
 
 def predicted_languages(docs: DataFrame) -> DataFrame:

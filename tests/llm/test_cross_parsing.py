@@ -31,7 +31,22 @@ def test_every_letter_of_the_samples_counts():
         own = text(x, 100)
         symbols = parser.symbols()[cp.code_points(own.encode())][None, :]
         assert parser.phrases(symbols)[:, 0].tolist() == [plain_phrases(own, samples[y]) for y in parser.languages]
-        assert parser.predict([text(x, 20).encode() for _ in range(50)])[0] == [x] * 50
+        assert cp.LanguageModel(samples).predict([text(x, 20).encode() for _ in range(50)])[0] == [x] * 50
+
+
+def test_many_languages_take_little_memory(monkeypatch):
+    random = np.random.default_rng(2)
+    words = {f"l{i:03}": ["".join(random.choice(list("abcdefghijklmnopqrstuvwxyz"), 5)) for _ in range(300)]
+             for i in range(100)}  # made-up languages
+    text = lambda x, n: " ".join(random.choice(words[x], n))
+    samples = {x: text(x, 1000) for x in words}
+    model, texts = cp.LanguageModel(samples), [text(x, 30).encode() for x in words] + [None, b"", b"12"]
+    names, scores = model.predict(texts)
+    assert names == [*words, "und", "und", "und"] and scores[:100].min() > 0
+    assert model.only is None and sum(map(len, model.packed)) < 60e6
+    monkeypatch.setattr(cp, "GROUPED", 100)
+    whole = cp.LanguageModel(samples).predict(texts)
+    assert whole[0] == names and (whole[1] == scores).all()
 
 
 def test_held_out_accuracy(spark, tables_root):
