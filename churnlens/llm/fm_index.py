@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from churnlens.llm.common import row_slices, run_folder, saved
 
 #: Bytes of text that are indexed together.
-SHARD_BYTES = 6 << 20
+SHARD_BYTES = 4 << 20
 #: One in so many text positions is kept for locating.
 SAMPLED = 16
 #: Phrases that are searched for together, and occurrences that are located together.
