@@ -1,24 +1,14 @@
-"""Small helpers shared by operators: checked broadcasts and global numbering."""
+"""Small helpers shared by operators: the bound of broadcasts, and global numbering."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Largest row count that ``broadcast_if_small`` ships to every executor.
+#: Largest number of rows that an operator broadcasts, after it counted them.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting that ``df`` has at most ``max_rows`` rows.
-
-    Above the bound the frame is returned unhinted, and the join falls back
-    to a shuffle join, where adaptive execution can still split skewed keys.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def with_global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Number the rows 1..n in a total order without collecting them in one task.
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.operators.cleaning import clean_log
-from churnlens.session import join_path, path_exists
+from churnlens.session import delete_own, join_path, path_exists
 from churnlens.sources.json_lines import good_lines, parse_log_lines, quarantined_lines
 
 LINE_KEYS = ["file_name", "line_no"]
@@ -96,6 +96,7 @@ class DeliveryLedger:
         fresh.select(*LINE_KEYS, stamp, delivery_day("file_name").alias("day")) \
             .write.mode("append").partitionBy("day").parquet(self._path("ledger"))
         self.spark.range(1).select(stamp).write.mode("append").parquet(self._path("attempts"))
+        delete_own(self.spark, self._path(f"lines/attempt={attempt}"))  # all its lines are in the tables now
         return attempt
 
     def table(self, name: str) -> DataFrame:

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions.timefns import cohort_month
+from churnlens.operators.common import DEFAULT_BROADCAST_ROWS
 from churnlens.operators.features import USER, latest_order, user_feature_matrix
 from churnlens.schema import CLEAN_COLUMNS
-from churnlens.session import path_exists
+from churnlens.session import delete_own, join_path, path_exists
 
 EVENT_IDENTITY = ["userId", "sessionId", "itemInSession", "raw_ts"]
 
@@ -46,13 +47,6 @@ def merge_events(tagged: DataFrame) -> DataFrame:
                          "raw_ts", *[F.col(f"r.{t}") for t in tags])
 
 
-def _delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder that this run created."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
 def _stage(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
     """Write ``df`` beside ``target`` and read it back, cutting its lineage to ``target``.
 
@@ -79,7 +73,7 @@ def upsert_events(spark: SparkSession, target: str, tagged_updates: DataFrame) -
     merged = merge_events(combined).withColumn("event_day", F.to_date("ts"))
     staged, staging = _stage(spark, merged, target)
     replace_partitions(spark, staged, target, ["event_day"])
-    _delete_own(spark, staging)
+    delete_own(spark, staging)
 
 
 #: Default number of hash buckets that keyed user tables are partitioned into.
@@ -120,6 +114,22 @@ def write_keyed(spark: SparkSession, df: DataFrame, target: str) -> None:
     replace_partitions(spark, _bucketed(df, user_buckets(spark)), target, BUCKET_COLUMNS)
 
 
+def has_seed(spark: SparkSession, target: str) -> bool:
+    """Whether a first version of a per-user table was written to its end."""
+    return path_exists(spark, join_path(f"{target.rstrip('/')}_seeded", "_SUCCESS"))
+
+
+def seed_keyed(spark: SparkSession, df: DataFrame, target: str) -> None:
+    """Write the first version of a per-user table, and then a mark that it is whole.
+
+    A job that stopped while it wrote finds no mark, and writes the table again.
+    Without rows there is no table and no mark yet.
+    """
+    write_keyed(spark, df, target)
+    if path_exists(spark, join_path(target, f"{BUCKET_COLUMNS[0]}={user_buckets(spark)}")):
+        spark.range(1).write.mode("overwrite").parquet(f"{target.rstrip('/')}_seeded")
+
+
 def read_keyed(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).drop(*BUCKET_COLUMNS)
 
@@ -132,25 +142,42 @@ def _touched_buckets(spark: SparkSession, target: str, users: DataFrame) -> tupl
         spark.read.parquet(target).where(F.col("_bucket").isin(own)).drop(*BUCKET_COLUMNS)
 
 
+def replace_users(spark: SparkSession, target: str, touched: DataFrame, fresh: DataFrame) -> None:
+    """Replace the stored rows of ``touched`` users by ``fresh`` ones; the first rows make the table."""
+    if has_seed(spark, target):
+        _replace_users(spark, target, touched, fresh)
+    else:
+        seed_keyed(spark, fresh, target)
+
+
 def _replace_users(spark: SparkSession, target: str, touched: DataFrame, fresh: DataFrame) -> None:
     """Rewrite the buckets of touched users: kept rows of others plus fresh rows."""
     buckets, current = _touched_buckets(spark, target, touched)
     kept = current.join(touched, "user_id", "left_anti")
     staged, staging = _stage(spark, _bucketed(kept.unionByName(fresh), buckets), target)
     replace_partitions(spark, staged, target, BUCKET_COLUMNS)
-    _delete_own(spark, staging)
+    delete_own(spark, staging)
+
+
+def events_of(events: DataFrame, users: DataFrame) -> DataFrame:
+    """The events of some users, or all events if the users are too many to broadcast.
+
+    Dropping others' events before any shuffle makes a refresh cost what its users
+    cost. Aggregates of the result still have to be limited to the users.
+    """
+    few = users.limit(DEFAULT_BROADCAST_ROWS + 1).count() <= DEFAULT_BROADCAST_ROWS
+    return events.join(F.broadcast(users.withColumnRenamed("user_id", USER)), USER, "left_semi") if few else events
 
 
 def upsert_user_features(spark: SparkSession, target: str, history: DataFrame,
                          delivered: DataFrame) -> None:
     """Recompute and replace the stored rows of users that ``delivered`` touches.
 
-    The features are aggregated first and the touched users kept after, so the
-    events of a heavy user are never shuffled to one task.
+    No raw events are shuffled by user, so a heavy user never meets in one task.
     """
     touched = delivered.select(F.col(USER).alias("user_id")).distinct()
     combined = history.select(*CLEAN_COLUMNS).unionByName(delivered.select(*CLEAN_COLUMNS))
-    fresh = user_feature_matrix(combined).join(touched, "user_id", "left_semi")
+    fresh = user_feature_matrix(events_of(combined, touched)).join(touched, "user_id", "left_semi")
     _replace_users(spark, target, touched, fresh)
 
 
@@ -207,7 +234,7 @@ def upsert_states(spark: SparkSession, target: str, update: DataFrame,
     buckets, current = _touched_buckets(spark, target, update)
     staged, staging = _stage(spark, _bucketed(merge(current.unionByName(update)), buckets), target)
     replace_partitions(spark, staged, target, BUCKET_COLUMNS)
-    _delete_own(spark, staging)
+    delete_own(spark, staging)
 
 
 def read_profiles(spark: SparkSession, target: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.operators import evaluation, labels
+from churnlens.operators.journeys import written
 from churnlens.plans.duckdb_sql import with_clean
 from churnlens.plans.log_jobs import clean_listen_log_frame
 from churnlens.schema import CANCEL_PAGE, PLAY_PAGE
@@ -112,6 +113,7 @@ def activity_before_churn(spark: SparkSession, base_dir: str) -> DataFrame:
     ends = (clean.groupBy("userId")
             .agg(_first_cancel().alias("cancel"), F.min(F.unix_seconds("ts")).alias("first"), F.max(F.unix_seconds("ts")).alias("last"))
             .select("userId", F.col("cancel").isNotNull().cast("int").alias("churned"), F.coalesce("cancel", "last").alias("end"), "first"))
+    ends = written(ends, "user_ends")  # joined as a table, so a heavy user's events can be split or stay where they are
     before = lambda t: F.floor((F.col("end") - t) / WEEK).cast("int")
     users = ends.select("churned", F.explode(F.sequence(F.lit(0), before(F.col("first")))).alias("weeks_before")) \
         .groupBy("churned", "weeks_before").agg(F.count("*").alias("users"))

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.operators import upserts
+from churnlens.operators import modeling, upserts
 from churnlens.plans.delivery_jobs import _ONCE_SOURCE, LINES_TYPED_CTE
 from churnlens.plans.log_jobs import clean_listen_log_frame
+from churnlens.plans.model_jobs import train_churn_model
 from churnlens.plans.duckdb_sql import clean_ctes, with_clean
 from churnlens.schema import CLEAN_COLUMNS
 from churnlens.session import join_path, path_exists, run_folder, use_utc
@@ -111,8 +112,8 @@ def stream_churn_label_updates(spark: SparkSession, base_dir: str, folder: str |
     """Churn labels seeded from the clean log, then kept current from delivered events."""
     folder = folder or run_folder(spark, "stream_labels")
     target = join_path(folder, "labels")
-    if not path_exists(spark, target):
-        upserts.write_keyed(spark, sp.churn_label_aggregate(clean_listen_log_frame(spark, base_dir)), target)
+    if not upserts.has_seed(spark, target):
+        upserts.seed_keyed(spark, sp.churn_label_aggregate(clean_listen_log_frame(spark, base_dir)), target)
     sp.start_label_updates(spark, _source(spark, base_dir), folder, target).awaitTermination()
     return upserts.read_keyed(spark, target)
 
@@ -126,3 +127,26 @@ FROM all_rows GROUP BY userId
 """, extra_ctes=f"""{_LINES_CLEAN},
 all_rows AS (SELECT {CLEAN_SELECT} FROM clean_log UNION ALL SELECT {CLEAN_SELECT} FROM lines_clean_log)""")
 
+
+def stream_rescore_users(spark: SparkSession, base_dir: str, folder: str | None = None, model_dir: str | None = None) -> DataFrame:
+    """Churn risks of all users with delivered events, and who newly entered the at-risk range.
+
+    Without ``model_dir`` a model is trained on the log and saved first, so the
+    stream always scores with a model from storage.
+    """
+    folder = folder or run_folder(spark, "stream_risks")
+    if model_dir is None:
+        model_dir = join_path(folder, "model")
+        if not path_exists(spark, join_path(model_dir, "stages")):
+            train_churn_model(spark, base_dir, model_dir)
+    sp.start_rescoring(spark, _source(spark, base_dir), folder, clean_listen_log_frame(spark, base_dir),
+                       modeling.load_model(model_dir)).awaitTermination()
+    return upserts.read_keyed(spark, join_path(folder, "risks"))
+
+
+def stream_silence_alerts(spark: SparkSession, base_dir: str, folder: str | None = None, idle_days: int = 7) -> DataFrame:
+    """Silences of at least ``idle_days`` in the log and the deliveries, with the return where there was one."""
+    folder = folder or run_folder(spark, "stream_silences")
+    sp.start_silence_alerts(spark, _source(spark, base_dir), folder, clean_listen_log_frame(spark, base_dir),
+                            idle_days).awaitTermination()
+    return sp.silence_alerts(spark, folder)

@@ -15,19 +15,23 @@ events, however late, update their own keys.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnlens.operators.cleaning import clean_log
-from churnlens.operators.features import is_cancel, is_play
+from churnlens.operators.features import USER, is_cancel, is_play, user_feature_matrix
 from churnlens.operators.ingest import LINE_KEYS, DeliveryLedger, ingest_tables
-from churnlens.operators.upserts import upsert_states
+from churnlens.operators.modeling import model_frame, score_users
+from churnlens.operators.upserts import events_of, has_seed, read_keyed, replace_users, seed_keyed, upsert_states
 from churnlens.schema import CLEAN_COLUMNS, LOG_LINES_SCHEMA
 from churnlens.session import join_path, path_exists
 from churnlens.sources.json_lines import good_lines, parse_log_lines
 
+
 def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Delivered lines as a stream from a folder (or glob) of Parquet files."""
     reader = spark.readStream.schema(LOG_LINES_SCHEMA)
@@ -225,3 +229,119 @@ def first_alert_per_identity(alerts: DataFrame) -> DataFrame:
 def alerts_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(join_path(folder, "alerts")).drop("batch_id")
 
+
+
+# ------------------------------------------------------------------- risks
+
+
+def user_risks(model: PipelineModel, history: DataFrame, delivered: DataFrame, users: DataFrame,
+               band: tuple[float, float] = (0.5, 1.0)) -> DataFrame:
+    """The churn risk of some users with their delivered events, and what it was without them.
+
+    ``entered_band`` marks those whose risk is in the band now and was below it or
+    unknown before. Users without a delivered event or without any play have no row.
+    """
+    def scored(events: DataFrame, name: str) -> DataFrame:
+        matrix = user_feature_matrix(events_of(events.select(*CLEAN_COLUMNS), users)).join(users, "user_id", "left_semi")
+        return score_users(model, model_frame(matrix)).select("user_id", F.col("churn_probability").alias(name))
+
+    last = delivered.groupBy(F.col(USER).alias("user_id")).agg(F.max("ts").alias("last_event_ts"))
+    now, before = F.col("churn_probability"), F.col("previous_probability")
+    every = history.select(*CLEAN_COLUMNS).unionByName(delivered.select(*CLEAN_COLUMNS))
+    return scored(every, "churn_probability").join(scored(history, "previous_probability"), "user_id", "left").join(last, "user_id") \
+        .select("user_id", now, before, (now.between(*band) & (before.isNull() | (before < band[0]))).alias("entered_band"), "last_event_ts")
+
+
+def start_rescoring(spark: SparkSession, source: str, folder: str, history: DataFrame, model: PipelineModel,
+                    max_files_per_trigger=None) -> StreamingQuery:
+    """Keep ``folder``/risks current: each micro-batch rescores the users it holds events of.
+
+    Their features are computed from the whole history and everything delivered so
+    far, so a replayed batch gives the same rows, and the order of batches does not
+    matter in the end.
+    """
+    ledger = DeliveryLedger(spark, folder)
+
+    def sink(batch: DataFrame, _: int) -> None:
+        ledger.apply(batch, lambda fresh: {"delivered": clean_rows(fresh)})
+        users = clean_rows(batch).select(F.col(USER).alias("user_id")).distinct()
+        replace_users(spark, join_path(folder, "risks"), users, user_risks(model, history, ledger.table("delivered"), users))
+
+    return _run(line_stream(spark, source, max_files_per_trigger), sink, join_path(folder, "checkpoint"))
+
+
+# ---------------------------------------------------------------- silences
+
+
+def activity_days(events: DataFrame) -> DataFrame:
+    """Rows (user_id, day, first_ts, last_ts, cancel_ts): all that silences of a day or longer depend on."""
+    return events.groupBy(F.col(USER).alias("user_id"), F.to_date("ts").alias("day")).agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.min(F.when(is_cancel(), F.col("ts"))).alias("cancel_ts"))
+
+
+def last_activity(events: DataFrame) -> DataFrame:
+    """The same for history of which only each user's last moment and first cancellation count."""
+    return events.groupBy(F.col(USER).alias("user_id")).agg(
+        F.max("ts").alias("last_ts"), F.min(F.when(is_cancel(), F.col("ts"))).alias("cancel_ts")) \
+        .select("user_id", F.to_date("last_ts").alias("day"), F.col("last_ts").alias("first_ts"), "last_ts", "cancel_ts")
+
+
+def merged_days(days: DataFrame) -> DataFrame:
+    return days.groupBy("user_id", "day").agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+                                              F.min("cancel_ts").alias("cancel_ts"))
+
+
+def silences(days: DataFrame, now: datetime, idle_days: int) -> DataFrame:
+    """One row per user: ``silences`` (silent_since, returned_at), the last event, and whether silence would be news.
+
+    A silence runs from one event to the next, at least ``idle_days`` later, or is
+    still open if that long has passed by ``now``. None begins once a user has cancelled.
+    """
+    user = Window.partitionBy("user_id")
+    after = F.lead("first_ts").over(user.orderBy("day"))
+    gap = F.unix_seconds(F.coalesce("returned_at", F.lit(now))) - F.unix_seconds("last_ts")
+    here = F.col("cancel_ts").isNull() | (F.col("last_ts") < F.col("cancel_ts"))
+    silent = F.when((gap >= idle_days * 86400) & here, F.struct(F.col("last_ts").alias("silent_since"), "returned_at"))
+    return days.withColumns({"returned_at": after, "cancel_ts": F.min("cancel_ts").over(user)}).groupBy("user_id").agg(
+        F.max("last_ts").alias("last_ts"), F.array_sort(F.collect_list(silent)).alias("silences"),
+        F.bool_and(F.col("returned_at").isNotNull() | (here & (gap < idle_days * 86400))).alias("awaited"))
+
+
+def start_silence_alerts(spark: SparkSession, source: str, folder: str, history: DataFrame, idle_days: int = 7,
+                         max_files_per_trigger=None) -> StreamingQuery:
+    """Keep ``folder``/alerts current: who fell silent, since when, and when they returned.
+
+    A micro-batch updates the days of its users, and then the alerts of these users
+    and of those whose last event has meanwhile become old enough. A late event so
+    moves or withdraws an alert. Merging a batch again changes nothing.
+    """
+    days, alerts = join_path(folder, "days"), join_path(folder, "alerts")
+    if not has_seed(spark, days):
+        seed_keyed(spark, last_activity(history), days)
+
+    def refresh(users: DataFrame | None) -> None:
+        known = read_keyed(spark, days)
+        if users is None or not has_seed(spark, alerts):
+            now = known.agg(F.max("last_ts")).first()[0]
+            replace_users(spark, alerts, known.select("user_id").distinct(), silences(known, now, idle_days))
+            return
+        stored = read_keyed(spark, alerts).select("user_id", "last_ts", "awaited")
+        now = max(filter(None, (stored.agg(F.max("last_ts")).first()[0], users.agg(F.max("last_ts")).first()[0])))
+        due = stored.where("awaited").where(F.unix_seconds(F.lit(now)) - F.unix_seconds("last_ts") >= idle_days * 86400)
+        touched = users.select("user_id").unionByName(due.select("user_id")).distinct()
+        replace_users(spark, alerts, touched, silences(known.join(touched, "user_id", "left_semi"), now, idle_days))
+
+    def sink(batch: DataFrame, _: int) -> None:
+        fresh = activity_days(clean_rows(batch))
+        if not fresh.isEmpty():
+            upsert_states(spark, days, fresh, merged_days)
+            refresh(fresh)
+
+    if has_seed(spark, days) and not has_seed(spark, alerts):
+        refresh(None)
+    return _run(line_stream(spark, source, max_files_per_trigger), sink, join_path(folder, "checkpoint"))
+
+
+def silence_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows (user_id, silent_since, returned_at) of the alerts that stand."""
+    return read_keyed(spark, join_path(folder, "alerts")).select("user_id", F.explode("silences").alias("x")).select("user_id", "x.*")
