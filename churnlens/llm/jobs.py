@@ -1,7 +1,7 @@
 """Jobs over a folder of tables, one per operator, with their production settings.
 
 Each takes a session and the folder that holds ``documents``, ``pages``,
-``benchmark``, ``labels`` and ``embeddings`` as Parquet tables.
+``benchmark`` and ``embeddings`` as Parquet tables.
 """
 
 from __future__ import annotations
@@ -16,6 +16,9 @@ from churnlens.llm.common import read
 URL_RULES = [reputation.Rule("block", "net"), reputation.Rule("allow", "example.net", "/en/"),
              reputation.Rule("block", "example.com", "/de/"), reputation.Rule("allow", "org", "/fr/")]
 
+#: Articles of fewer characters are thin.
+THIN = 300
+
 #: The mixture's weights by level; values that are not named weigh 1.
 MIX_WEIGHTS = {"domain": {"long": 1.0, "short": 3.0}, "lang": {"en": 4.0, "de": 2.0, "fr": 2.0, "es": 1.0}}
 #: Texts of at least so many bytes are long-form.
@@ -40,13 +43,12 @@ def find_benchmark_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 def judge_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Allow or block each page by url rules and host reputation.
 
-    A page counts as judged if the label with its id says so: it is bad if its
-    quality is 0 or it is toxic.
+    A fetched page counts as bad if its article is thin: shorter than ``THIN``
+    characters. So hosts of empty, generated or navigation pages get a bad name.
     """
-    labels = read(spark, sf_dir, "labels").where("quality is not null or toxic is not null")
-    bad = (F.coalesce("quality", F.lit(1)) == 0) | (F.coalesce("toxic", F.lit(0)) == 1)
-    return reputation.judged_urls(read(spark, sf_dir, "pages"),
-                                  labels.select(F.col("doc_id").alias("page_id"), bad.cast("int").alias("bad")), URL_RULES)
+    pages = read(spark, sf_dir, "pages")
+    outcomes = main_text.extracted(pages.where("html is not null")).select("url", (F.col("n_chars") < THIN).cast("int").alias("bad"))
+    return reputation.judged_urls(pages, outcomes, URL_RULES)
 
 
 def identify_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -103,21 +103,23 @@ def host_reputation(hosts: DataFrame, outcomes: DataFrame, deviations: float = 1
         rated = rated.join(own, level, "left").withColumn("rate", (bad + strength * above) / (n + strength)) \
             .withColumn("weight", n + F.lit(strength)).drop("n", "bad")
     deviation = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("weight") + 1))
-    return rated.select("host", F.col("rate").alias("bad_rate"),
-                        F.greatest(F.lit(0.0), F.col("rate") - deviations * deviation).alias("lower_bound"))
+    # Written, so that a join with it can broadcast the table or split the pages of a large host.
+    return saved(rated.select("host", F.col("rate").alias("bad_rate"),
+                              F.greatest(F.lit(0.0), F.col("rate") - deviations * deviation).alias("lower_bound")), folder, "hosts")
 
 
 def judged_urls(pages: DataFrame, outcomes: DataFrame, rules: list[Rule], most_bad: float = 0.5,
                 suffixes: Iterable[str] = PUBLIC_SUFFIXES) -> DataFrame:
     """Rows (page_id, host, path, rule, verdict, bad_rate) for every page.
 
-    ``outcomes`` has page_id and ``bad``. The longest fitting rule decides; pages
+    ``outcomes`` has the url of each judged page and ``bad`` (0 or 1). The longest fitting rule decides; pages
     that no rule fits are blocked if the lower bound of their host's bad rate is
-    over ``most_bad``. Null urls have an empty host, which is rated like any other.
+    over ``most_bad``. Null urls have an empty host, which is rated like any other. A
+    repeated page gives a row each time.
     """
     host, path = url_parts(F.col("url"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
-    judged = urls.join(outcomes.select("page_id", "bad"), "page_id").select("host", "bad")
+    judged = outcomes.select(host.alias("host"), "bad")
     ranked = sorted(rules, key=lambda x: -len(x.name))
     fits = [(x, x.fits(F.col("host"), F.col("path"))) for x in ranked]
     rule = F.coalesce(*(F.when(fit, F.lit(x.name)) for x, fit in fits), F.lit(None).cast("string"))

@@ -15,14 +15,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.llm.common import run_folder, saved, tasks
+from churnlens.llm.storage import resolved
 
 BLOCK_ROWS = 256
-#: Blocks that are searched together, and queries that are sent to them together.
-SHARD_ROWS, QUERY_ROWS = 8_192, 2_048
+#: Vectors that are stored together, and queries that are.
+SHARD_ROWS, QUERY_ROWS = 2_048, 2_048
+#: Shards that one task holds at most.
+TASK_SHARDS = 64
 REFERENCES = 64
 
 
@@ -66,71 +70,84 @@ def search_blocks(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray,
     return ids, scores, searched
 
 
-def _packed(vectors: DataFrame, order: list[str], size: int, name: str) -> DataFrame:
-    """One row per ``size`` vectors at most, with their ids and their doubles as one value.
-
-    ``{name}_part`` and ``{name}_no``, both counted from 0, name the row.
-    """
+def _packed(vectors: DataFrame, order: list[str], rows: int, folder: str, name: str) -> DataFrame:
+    """A table with one row per run of vectors of one length, ``rows`` at most: their length, ids and doubles."""
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-        part, number = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            for start in range(0, batch.num_rows, size):
-                ids, values = batch.slice(start, size).columns
-                yield pa.record_batch([pa.array([part], pa.int32()), pa.array([number], pa.int32()),
-                                       pa.array([ids.to_numpy().tobytes()]),
-                                       pa.array([values.flatten().to_numpy().tobytes()])],
-                                      names=[f"{name}_{x}" for x in ("part", "no", "ids", "rows")])
-                number += 1
+        for batch in filter(lambda x: x.num_rows, batches):
+            sizes = batch.column(2).to_numpy()
+            edges = [*np.flatnonzero(np.diff(sizes, prepend=-1)), batch.num_rows]
+            for begin, end in zip(edges, edges[1:]):
+                for start in range(begin, end, rows):
+                    part = batch.slice(start, min(rows, end - start))
+                    yield pa.record_batch([pa.array([sizes[start]], pa.int32()), pa.array([part.column(0).to_numpy().tobytes()]),
+                                           pa.array([part.column(1).flatten().to_numpy().tobytes()])], names=["size", "ids", "vectors"])
 
-    return vectors.repartitionByRange(tasks(vectors.sparkSession), *order).sortWithinPartitions(*order) \
-        .select("id", "vector") \
-        .mapInArrow(packed, f"{name}_part int, {name}_no int, {name}_ids binary, {name}_rows binary")
+    ranged = vectors.withColumn("size", F.size("vector")).repartitionByRange(tasks(vectors.sparkSession), "size", *order)
+    return saved(ranged.sortWithinPartitions("size", *order).select("id", "vector", "size")
+                 .mapInArrow(packed, "size int, ids binary, vectors binary"), folder, name)
+
+
+def _unpacked(size: int, ids: bytes, vectors: bytes) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(ids, np.int64), np.frombuffer(vectors).reshape(-1, size)
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """Rows (query_id, rank, id, score): each query's k best rows, ties to the smaller id.
 
-    Both inputs have ``id`` and ``vector``, an array of doubles; all vectors have
-    one length. Rows with a null id or vector take no part. All rows answer each
-    query but the one with its id. Shards of rows meet blocks of queries, so no
-    task holds all of either. With no queries or no rows there is no answer. A
-    repeated row can answer as often as it stands in the table; a query that
-    repeats an id is asked once, with the greatest of its vectors.
+    Both inputs have ``id`` and ``vector``, an array of doubles. Rows with a null id
+    or vector take no part, and only vectors of equal length are compared. All rows
+    answer each query but the one with its id. With no queries or no rows there is no
+    answer. A repeated row can answer as often as it stands in the table; a query
+    that repeats an id is asked once, with the greatest of its vectors.
+
+    Rows stay in the task that holds their shards. Queries are written as a table,
+    which each task reads block by block, so nothing is sent once per shard, and a
+    task passes on no more than k rows for a query.
     """
-    folder = run_folder(vectors.sparkSession, "top-k")
+    spark, folder = vectors.sparkSession, run_folder(vectors.sparkSession, "top-k")
     rows, asked = (x.where("id is not null and vector is not null").select(F.col("id").cast("long").alias("id"), "vector")
                    for x in (vectors, queries))
-    asked = asked.groupBy("id").agg(F.max("vector").alias("vector"))
-    some = np.array([x.vector for x in rows.orderBy(F.xxhash64("id"), "id").limit(REFERENCES).collect()])
+    some: dict[int, list] = {}
+    for x in rows.orderBy(F.xxhash64("id"), "id").limit(REFERENCES).collect():
+        some.setdefault(len(x.vector), []).append(x.vector)
+    references = {size: np.array(own) for size, own in some.items()}
 
     def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                values = batch.column(1).flatten().to_numpy().reshape(batch.num_rows, -1)
-                near = ((some ** 2).sum(axis=1) - 2 * values @ some.T).argmin(axis=1)
-                yield pa.record_batch([*batch.columns, pa.array(near)], names=["id", "vector", "near"])
-
-    near = rows.mapInArrow(grouped, "id long, vector array<double>, near long")
-    shards = saved(_packed(near, ["near", "id"], SHARD_ROWS, "shard"), folder, "shards")
-    blocks = _packed(asked, ["id"], QUERY_ROWS, "query")
-    # Each block of queries goes to every shard, by the shard's name.
-    last = shards.agg(F.max("shard_part"), F.max("shard_no")).first()
-    every = [F.explode(F.sequence(F.lit(0), F.lit(x or 0))) for x in last]
-    sent = blocks.withColumn("shard_part", every[0]).withColumn("shard_no", every[1])
+            sizes = batch.column(1).value_lengths().to_numpy()
+            near = np.zeros(batch.num_rows, np.int64)
+            for size in set(sizes.tolist()) & set(references):
+                own, known = np.flatnonzero(sizes == size), references[size]
+                values = batch.column(1).take(pa.array(own)).flatten().to_numpy().reshape(len(own), -1)
+                near[own] = ((known ** 2).sum(axis=1) - 2 * values @ known.T).argmin(axis=1)
+            yield pa.record_batch([*batch.columns, pa.array(near)], names=["id", "vector", "near"])
+
+    shards = _packed(rows.mapInArrow(grouped, "id long, vector array<double>, near long"), ["near", "id"], SHARD_ROWS, folder, "shards")
+    files = _packed(asked.groupBy("id").agg(F.max("vector").alias("vector")), ["id"], QUERY_ROWS, folder, "queries").inputFiles()
+
+    def questions() -> Iterator[tuple[int, bytes, bytes]]:
+        for name in files:
+            system, path = resolved(name)
+            with system.open_input_file(path) as source:
+                for batch in pq.ParquetFile(source).iter_batches(batch_size=4):
+                    yield from zip(*(x.to_pylist() for x in batch.columns), strict=True)
 
     def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list] = {}
         for batch in batches:
-            for values in zip(*(x.to_pylist() for x in batch.columns), strict=True):
-                query_ids, row_ids = (np.frombuffer(x, np.int64) for x in values[:2])
-                q, v = (np.frombuffer(x).reshape(len(i), -1) for x, i in zip(values[2:], (query_ids, row_ids), strict=True))
-                ids, scores, _ = search_blocks(q, query_ids, v, row_ids, k)
+            for shard in zip(*(x.to_pylist() for x in batch.columns), strict=True):
+                held.setdefault(shard[0], []).append(_unpacked(*shard))
+        own = {size: [np.concatenate(x) for x in zip(*parts, strict=True)] for size, parts in held.items()}
+        for size, ids, values in questions() if own else ():
+            if size in own:
+                query_ids, q = _unpacked(size, ids, values)
+                found_ids, scores, _ = search_blocks(q, query_ids, own[size][1], own[size][0], k)
                 found = np.isfinite(scores)
-                yield pa.record_batch({"query_id": np.repeat(query_ids, found.sum(axis=1)), "id": ids[found],
+                yield pa.record_batch({"query_id": np.repeat(query_ids, found.sum(axis=1)), "id": found_ids[found],
                                        "score": scores[found].astype(np.int64)})
 
+    parts = max(tasks(spark), -(-shards.count() // TASK_SHARDS))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return shards.join(sent, ["shard_part", "shard_no"]).select("query_ids", "shard_ids", "query_rows", "shard_rows") \
-        .mapInArrow(answered, "query_id long, id long, score long") \
+    return shards.repartition(parts).mapInArrow(answered, "query_id long, id long, score long") \
         .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k) \
         .select("query_id", "rank", "id", "score")

@@ -48,3 +48,24 @@ def test_repeated_rows(spark):
                                  "id long, vector array<double>")
     got = topk.top_k(rows, rows.where("id = 1"), 3).orderBy("rank").collect()
     assert [(r.query_id, r.rank, r.id, r.score) for r in got] == [(1, 1, 2, 2), (1, 2, 2, 2), (1, 3, 3, 1)]
+
+
+def test_vectors_of_unequal_length(spark):
+    r = random.Random(3)
+    rows = {i: [r.gauss(0, 1) for _ in range((2, 3, 6)[i % 3])] for i in range(90)} | {90: [1.0]}
+    df = spark.createDataFrame(list(rows.items()), "id long, embedding array<float>").repartition(4)
+    rows = {x.id: x.embedding for x in df.collect()}
+    df = df.select("id", topk.whole_numbers(F.col("embedding"), 256).alias("vector"))
+    got = sorted(tuple(x) for x in topk.top_k(df, df.where("id % 5 = 0"), 4).collect())
+    same = [plain_top({i: v for i, v in rows.items() if len(v) == n}, range(0, 91, 5), 4) for n in (1, 2, 3, 6)]
+    assert got == sorted(x for own in same for x in own)
+
+
+def test_a_task_passes_on_few_rows_a_query(spark, monkeypatch):
+    passed = []
+    frame = type(spark.range(0))
+    plain = frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda self, f, kind: passed.append(plain(self, f, kind)) or passed[-1])
+    rows = spark.range(6000).selectExpr("id", "array(cast(id % 97 as double), cast(id % 89 as double)) as vector")
+    assert topk.top_k(rows, rows.where("id % 50 = 0"), 5).count() == 600
+    assert passed[-1].count() <= 8 * 5 * 120  # eight tasks
