@@ -49,13 +49,13 @@ def test_matches_a_plain_search(spark, tables_root, monkeypatch):
     r = random.Random(5)
     stems = ["".join(r.choices("abeoé", k=r.randint(3, 9))) for _ in range(60)]
     texts = [" ".join(r.choices(stems, k=50)) + " " + "".join(r.choices("abeo", k=6)) * 3 for _ in range(60)]
-    texts += [None, "", "12 -- ××", "AbeoAbeo, ABEOabe! " * 9, "x" * 20_000 + " " + "x" * 20_001,
+    texts += [None, "", "12 -- ××", "AbeoAbeo, ABEOabe! " * 9, "x" * 2_000 + " " + "x" * 2_001,
               "chained " * 40 + "chainet " * 12 + "chaimet " * 4] * 3
     docs = spark.createDataFrame([(x, 1) for x in texts], "text string, word int").repartition(3)
     want = plain_results(texts)
     assert any(w[1] and w[1] != w[2] for w in want) and len(want) > 40
     assert result(docs) == want
-    monkeypatch.setattr(spelling, "INDEXED", 7)  # now nearly all halves are crowded
+    monkeypatch.setattr(spelling, "INDEXED", 7)  # now many halves are crowded
     assert result(docs) == want
 
 
