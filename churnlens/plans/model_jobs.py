@@ -10,9 +10,9 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.operators import evaluation, modeling
-from churnlens.plans.log_jobs import user_features_frame
-from churnlens.plans.duckdb_sql import with_features
+from churnlens.operators import drift, evaluation, modeling
+from churnlens.plans.log_jobs import clean_listen_log_frame, user_features_frame
+from churnlens.plans.duckdb_sql import USER_FEATURES_CTES, clean_ctes, with_features
 from churnlens.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from churnlens.session import join_path, run_folder
 from churnlens.sources.sinks import export_ids, write_table
@@ -243,3 +243,40 @@ def compare_feature_sets(spark: SparkSession, base_dir: str, seed: int = 0) -> D
         report = holdout_report(split, modeling.score_users(model, test))
         reports.append(report.select(F.lit(name).alias("feature_set"), "*"))
     return reports[0].unionByName(reports[1])
+
+
+def feature_drift_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distance of every model feature's values from those of the month before: large ones call for a new model."""
+    return drift.feature_drift(clean_listen_log_frame(spark, base_dir))
+
+
+def _drift_sql() -> str:
+    numbers = " UNION ALL ".join(f"SELECT month, '{c}' AS feature, round({c}, 6) AS x FROM monthly" for c in drift.AVERAGES)
+    texts = " UNION ALL ".join(f"SELECT month, '{c}' AS feature, CAST({c} AS VARCHAR) AS x FROM monthly" for c in drift.CATEGORIES)
+    return f"""WITH {clean_ctes(prefix="all_")},
+clean_log AS (SELECT * REPLACE (strftime(ts, '%Y-%m') || ':' || userId AS userId) FROM all_clean_log),
+{USER_FEATURES_CTES},
+monthly AS MATERIALIZED (SELECT CAST(left(user_id, 7) || '-01' AS DATE) AS month, * FROM user_features),
+sizes AS (SELECT month, COUNT(*) AS users FROM monthly GROUP BY month),
+pairs AS (SELECT n.month, n.users, b.month AS month_before, b.users AS users_before
+          FROM sizes n JOIN sizes b ON n.month = b.month + INTERVAL 1 MONTH),
+numbers AS MATERIALIZED ({numbers}),
+texts AS ({texts}),
+steps AS (
+    SELECT p.month, n.feature, n.x, COUNT(*) FILTER (WHERE n.month = p.month) AS a, COUNT(*) FILTER (WHERE n.month < p.month) AS b
+    FROM pairs p JOIN numbers n ON n.month IN (p.month, p.month_before) WHERE n.x IS NOT NULL GROUP BY ALL),
+gaps AS (
+    SELECT month, feature, abs(SUM(a) OVER (up_to) / NULLIF(SUM(a) OVER (whole), 0) - SUM(b) OVER (up_to) / NULLIF(SUM(b) OVER (whole), 0)) AS gap
+    FROM steps WINDOW up_to AS (PARTITION BY month, feature ORDER BY x), whole AS (PARTITION BY month, feature)),
+shares AS (
+    SELECT p.month, t.feature, t.x, abs(COUNT(*) FILTER (WHERE t.month = p.month) / p.users
+                                        - COUNT(*) FILTER (WHERE t.month < p.month) / p.users_before) AS gap
+    FROM pairs p JOIN texts t ON t.month IN (p.month, p.month_before) GROUP BY p.month, t.feature, t.x, p.users, p.users_before),
+drifts AS (SELECT month, feature, MAX(gap) AS drift FROM gaps GROUP BY ALL
+           UNION ALL SELECT month, feature, SUM(gap) / 2 FROM shares GROUP BY ALL),
+features AS (SELECT DISTINCT feature FROM numbers UNION SELECT DISTINCT feature FROM texts)
+SELECT strftime(p.month, '%Y-%m') AS month, f.feature, p.users, p.users_before, d.drift
+FROM pairs p CROSS JOIN features f LEFT JOIN drifts d ON d.month = p.month AND d.feature = f.feature"""
+
+
+FEATURE_DRIFT_MONTHLY_SQL = _drift_sql()

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnlens.operators import evaluation, labels
+from churnlens.operators import evaluation, labels, recommend, usage
 from churnlens.operators.journeys import written
 from churnlens.plans.duckdb_sql import with_clean
 from churnlens.plans.log_jobs import clean_listen_log_frame
@@ -198,3 +198,26 @@ def plan_retention_campaign(spark: SparkSession, base_dir: str, path: str | None
         .select("user_id", "score", "run_id", F.lit(cut.score if cut else None).cast("double").alias("threshold"))
     export_ids(offers, path or join_path(run_folder(spark, "retention_campaign"), "user_ids"))
     return offers
+
+
+def recommend_artists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten artists for each listener to discover, to keep them engaged."""
+    return recommend.recommend_artists(usage.heard_artists(clean_listen_log_frame(spark, base_dir)))
+
+
+RECOMMEND_ARTISTS_SQL = with_clean(f"""
+SELECT user_id, CAST(rank AS INTEGER) AS rank, artist, votes FROM (
+    SELECT h.user_id, n.other AS artist, COUNT(*) AS votes,
+           ROW_NUMBER() OVER (PARTITION BY h.user_id ORDER BY COUNT(*) DESC, n.other) AS rank
+    FROM heard h JOIN near n ON n.artist = h.artist
+    WHERE NOT EXISTS (SELECT 1 FROM heard k WHERE k.user_id = h.user_id AND k.artist = n.other)
+    GROUP BY h.user_id, n.other)
+WHERE rank <= 10
+""", f"""
+heard AS MATERIALIZED (SELECT DISTINCT userId AS user_id, artist FROM clean_log WHERE page = '{PLAY_PAGE}' AND artist IS NOT NULL),
+fans AS (SELECT artist, COUNT(*) AS n FROM heard GROUP BY artist),
+common AS (SELECT a.artist, b.artist AS other, COUNT(*) AS n FROM heard a JOIN heard b ON a.user_id = b.user_id AND a.artist <> b.artist GROUP BY ALL),
+near AS MATERIALIZED (
+    SELECT c.artist, c.other FROM common c JOIN fans f ON f.artist = c.artist JOIN fans g ON g.artist = c.other
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY c.artist ORDER BY c.n / (f.n + g.n - c.n) DESC, c.other) <= 20)
+""")
