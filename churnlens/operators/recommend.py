@@ -18,6 +18,8 @@ def similar_artists(heard: DataFrame, nearest: int = 20) -> DataFrame:
     forms them before they are shuffled, and a user adds at most the pairs of
     the catalogue, however many songs they play.
     """
+    # Few bytes make many pairs here, so listeners are dealt to all tasks and not merged by size.
+    heard = heard.repartition(int(heard.sparkSession.conf.get("spark.sql.shuffle.partitions")), "user_id")
     first = heard.select("user_id", F.col("artist").alias("a"), F.col("listeners").alias("a_users"))
     second = heard.select("user_id", F.col("artist").alias("b"), F.col("listeners").alias("b_users"))
     pairs = first.join(second, "user_id").where("a < b").groupBy("a", "b", "a_users", "b_users").agg(F.count("*").alias("both")) \
