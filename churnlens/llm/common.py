@@ -37,7 +37,9 @@ def row_slices(batches: Iterable[pa.RecordBatch], column: int, most_bytes: int
                ) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that a variable-width column stays near a number of bytes.
 
-    A single value that is larger than the bound comes alone.
+    A single value that is larger than the bound comes alone. After each batch,
+    Arrow returns the memory that it keeps for later ones: Python workers live on
+    between tasks, and share an executor's memory with its JVM.
     """
     for batch in batches:
         if not batch.num_rows:
@@ -45,3 +47,5 @@ def row_slices(batches: Iterable[pa.RecordBatch], column: int, most_bytes: int
         rows = max(1, int(batch.num_rows * most_bytes / max(1, batch.column(column).nbytes)))
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+        del batch
+        pa.default_memory_pool().release_unused()
