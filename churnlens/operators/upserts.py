@@ -37,7 +37,8 @@ def merge_events(tagged: DataFrame) -> DataFrame:
 
     A delivered line beats the log, then the larger file name, then the larger
     line number; equal rows collapse. The aggregate is keyed on the full
-    identity, so a heavy user's events spread over many keys.
+    identity, so a heavy user's events spread over many keys. Rows that
+    ``in_time_order`` dealt out are not shuffled again.
     """
     value_cols = [c for c in CLEAN_COLUMNS if c not in ("userId", "sessionId", "itemInSession")]
     tags = ["source", "_priority", "_file", "_line"]
@@ -47,6 +48,25 @@ def merge_events(tagged: DataFrame) -> DataFrame:
                          "raw_ts", *[F.col(f"r.{t}") for t in tags])
 
 
+#: Events that a task merges at once, about.
+EVENTS_PER_TASK = 250_000
+
+
+def in_time_order(events: DataFrame, raw_ts: str = "raw_ts") -> DataFrame:
+    """Deal events to tasks by time, so that one shuffle serves both the merge and the write by day.
+
+    All versions of an event meet in one task, and a task holds few days. Tasks
+    grow in number and not in size, so a larger log needs no more memory.
+    """
+    tasks = -(-events.count() // EVENTS_PER_TASK) or 1
+    return events.repartitionByRange(tasks, raw_ts, "sessionId", "itemInSession")
+
+
+def write_events(spark: SparkSession, target: str, merged: DataFrame) -> None:
+    """Write merged events, dealt out by ``in_time_order``, over the days of ``target`` that they hold."""
+    _overwrite_partitions(spark, merged.withColumn("event_day", F.to_date("ts")), target, ["event_day"])
+
+
 def _stage(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
     """Write ``df`` beside ``target`` and read it back, cutting its lineage to ``target``.
 
@@ -65,14 +85,13 @@ def upsert_events(spark: SparkSession, target: str, tagged_updates: DataFrame) -
     Only the days that the deliveries touch are read, merged and rewritten.
     They are few, so the scan is given them as values and skips other partitions.
     """
-    updates = tagged_updates.withColumn("event_day", F.to_date("ts"))
-    days = [r[0] for r in updates.select("event_day").distinct().collect()]
-    current = spark.read.parquet(target).where(F.col("event_day").isin(days))
     cols = CLEAN_COLUMNS + ["raw_ts", "source", "_priority", "_file", "_line"]
-    combined = current.select(*cols).unionByName(updates.select(*cols))
-    merged = merge_events(combined).withColumn("event_day", F.to_date("ts"))
-    staged, staging = _stage(spark, merged, target)
-    replace_partitions(spark, staged, target, ["event_day"])
+    updates, staging = _stage(spark, tagged_updates.select(*cols), target)
+    days = [r[0] for r in updates.select(F.to_date("ts")).distinct().collect()]
+    current = spark.read.parquet(target).where(F.col("event_day").isin(days))
+    combined = current.select(*cols).unionByName(updates)
+    # Days are replaced after all tasks have ended, so the plan may still read them.
+    write_events(spark, target, merge_events(in_time_order(combined)))
     delete_own(spark, staging)
 
 
@@ -255,9 +274,13 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str,
     file into every partition.
     """
     parts = list(partition_by)
+    _overwrite_partitions(spark, df.hint("rebalance", *parts), path, parts)
+
+
+def _overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, parts: list[str]) -> None:
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.hint("rebalance", *parts).write.mode("overwrite").partitionBy(*parts).parquet(path)
+        df.write.mode("overwrite").partitionBy(*parts).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)

@@ -68,3 +68,29 @@ def test_second_merge_changes_nothing_and_reads_only_touched_days(spark, scratch
         got = sorted((r.userId, r.itemInSession, r.page) for r in spark.read.parquet(target).collect())
         assert got == [(1, 0, "Home"), (1, 1, "Help"), (2, 0, "Home"), (3, 0, "Home")]
     assert set(os.listdir(f"{target}/event_day=2019-01-01")) == untouched
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_events_are_shuffled_once_for_merge_and_write(spark):
+    fields = [f"cast(null as {f.dataType.simpleString()}) as {f.name}" for f in CLEAN_LOG_SCHEMA.fields
+              if f.name not in ("userId", "sessionId", "itemInSession", "page")]
+    rows = spark.range(40).selectExpr("id % 4 as userId", "1L as sessionId", "id % 5 as itemInSession", "cast(id as string) as page",
+                                      "id % 10 as raw_ts", *fields)
+    merged = upserts.merge_events(upserts.in_time_order(upserts.tag_source(rows, "listen_log")))
+    assert _plan(merged).count("Exchange ") == 1
+    latest = {}
+    for i in range(40):
+        key = (i % 4, i % 5, i % 10)
+        latest[key] = max(latest.get(key, ""), str(i))
+    got = merged.collect()
+    assert len(got) == len(latest) and {(r.userId, r.itemInSession, r.raw_ts): r.page for r in got} == latest
+
+
+def test_more_events_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(upserts, "EVENTS_PER_TASK", 10)
+    events = spark.range(95).selectExpr("id as raw_ts", "1L as sessionId", "id as itemInSession")
+    assert upserts.in_time_order(events).rdd.getNumPartitions() == 10
+    assert upserts.in_time_order(events.limit(0)).count() == 0
