@@ -96,3 +96,12 @@ def test_at_risk_users_lie_in_the_band(spark, tables_root):
     users = {r.user_id for r in log_jobs.user_features_frame(spark, base).select("user_id").collect()}
     got = [r["user_id"] for r in model_jobs.score_at_risk_users(spark, base).collect()]
     assert len(got) == len(set(got)) and set(got) <= users
+
+
+def test_json_log_is_written_in_small_compressed_files(spark, tables_root, monkeypatch):
+    monkeypatch.setattr(log_jobs, "JSON_FILE_ROWS", 1000)
+    folder = os.path.join(tables_root, "sf0.001")
+    log, back = tables.read_listen_log(spark, folder), log_jobs.read_json_log(spark, folder)
+    files = back.inputFiles()
+    assert all(x.endswith(".json.gz") for x in files) and len(files) >= log.count() / 1000
+    assert back.exceptAll(log).count() == 0 and back.count() == log.count()
