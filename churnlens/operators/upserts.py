@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from churnlens.functions.timefns import cohort_month
 from churnlens.operators.common import DEFAULT_BROADCAST_ROWS
 from churnlens.operators.features import USER, latest_order, user_feature_matrix
+from churnlens.operators.journeys import written
 from churnlens.schema import CLEAN_COLUMNS
 from churnlens.session import delete_own, join_path, path_exists
 
@@ -209,13 +210,21 @@ def profile_state(events: DataFrame) -> DataFrame:
 
     Each profile value is kept inside its latest-row ordering struct, so two
     states merge with ``min`` and the result does not depend on the order in
-    which rows arrive.
+    which rows arrive. Aggregates of text sort their input, so they only get the
+    rows of each user's latest moment; all others pass through numbers alone.
     """
-    return (events.groupBy(F.col(USER).alias("user_id"))
-            .agg(*[F.min(latest_order(F.col(src))).alias(f"{name}_k")
-                   for name, src in PROFILE_VALUES.items()],
-                 F.min("registration").alias("first_registration"),
-                 F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+    events = events.withColumn("_age", F.coalesce(-F.unix_micros("ts"), F.lit(-2**63)))  # as ``latest_order`` ranks times
+    times = written(events.groupBy(F.col(USER).alias("user_id"))
+                    .agg(F.min("_age").alias("_latest"), F.min("registration").alias("first_registration"),
+                         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")), "profile_times")
+    latest = times.select("user_id", "_latest")
+    if latest.count() <= DEFAULT_BROADCAST_ROWS:
+        latest = F.broadcast(latest)
+    values = (events.join(latest, F.col(USER).eqNullSafe(F.col("user_id")) & (F.col("_age") == F.col("_latest")), "left_semi")
+              .groupBy(F.col(USER).alias("_user"))
+              .agg(*[F.min(latest_order(F.col(src))).alias(f"{name}_k") for name, src in PROFILE_VALUES.items()]))
+    return (times.join(values, F.col("user_id").eqNullSafe(F.col("_user")))
+            .select("user_id", *[f"{name}_k" for name in PROFILE_VALUES], "first_registration", "first_ts", "last_ts"))
 
 
 def merge_profile_states(states: DataFrame) -> DataFrame:

@@ -94,3 +94,16 @@ def test_more_events_are_dealt_to_more_tasks(spark, monkeypatch):
     events = spark.range(95).selectExpr("id as raw_ts", "1L as sessionId", "id as itemInSession")
     assert upserts.in_time_order(events).rdd.getNumPartitions() == 10
     assert upserts.in_time_order(events.limit(0)).count() == 0
+
+
+def test_profiles_sort_only_the_latest_rows_of_users(spark):
+    # Made-up events: user 2 has an event without a time, which counts as the latest.
+    events = spark.createDataFrame(
+        [(1, 5, 0, 10, "free"), (1, 5, 1, 10, "paid"), (1, 4, 9, 10, "free"), (1, 9, 9, 3, "free"), (2, 1, 0, None, "paid"), (2, 1, 1, 7, "free")],
+        "userId long, sessionId long, itemInSession long, s long, level string") \
+        .selectExpr("*", "timestamp_seconds(s) as ts", "timestamp_seconds(s) as registration", "'F' as gender", "level as location", "level as userAgent")
+    state = upserts.profile_state(events)
+    assert sorted((r.user_id, r.level, r.last_ts.timestamp()) for r in upserts.profiles_from_state(state).collect()) == [(1, "paid", 10), (2, "paid", 7)]
+    lines = _plan(state).splitlines()
+    sorting = [i for i, x in enumerate(lines) if "SortAggregate" in x]
+    assert sorting and max(sorting) < next(i for i, x in enumerate(lines) if "LeftSemi" in x)
