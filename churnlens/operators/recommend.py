@@ -2,27 +2,89 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.operators.common import with_global_position
 from churnlens.operators.journeys import written
 
 
+#: Artists of listeners that a task holds at once while it counts pairs, and pairs that it hands on at once.
+HELD, HANDED_ON = 4_000_000, 1_000_000
+
+
+def _tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def common_listeners(artists: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows (a, b, both) for each artist a: the larger b that share listeners with it, and how many.
+
+    ``artists`` holds each listener's artists in ascending order, one listener
+    after the other; ``ends`` tells where each listener's end.
+    """
+    names, codes = np.unique(artists, return_inverse=True)
+    end = np.repeat(ends, np.diff(ends, prepend=0))
+    order = np.argsort(codes, kind="stable")
+    bounds = np.searchsorted(codes[order], np.arange(len(names) + 1))
+    for a in range(len(names)):
+        begin = order[bounds[a]:bounds[a + 1]] + 1
+        sizes = end[begin - 1] - begin
+        skipped = np.cumsum(sizes) - sizes
+        others = codes[np.repeat(begin - skipped, sizes) + np.arange(sizes.sum())]
+        if len(others) * 8 < len(names):
+            b, both = np.unique(others, return_counts=True)
+        else:
+            counts = np.bincount(others)
+            b = np.flatnonzero(counts)
+            both = counts[b]
+        yield np.full(len(b), names[a]), names[b], both
+
+
+def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the pairs of artists in rows (artists), a part of the listeners at a time."""
+    def counted(lists: list[pa.ListArray]) -> Iterator[pa.RecordBatch]:
+        sizes = np.concatenate([x.value_lengths().to_numpy() for x in lists])
+        found, rows = [], 0
+        for part in common_listeners(np.concatenate([x.flatten().to_numpy() for x in lists]), np.cumsum(sizes, dtype=np.int64)):
+            found.append(part)
+            rows += len(part[0])
+            if rows >= HANDED_ON:
+                yield pa.record_batch([np.concatenate(x).astype(np.int64) for x in zip(*found, strict=True)], names=["a", "b", "both"])
+                found, rows = [], 0
+        if rows:
+            yield pa.record_batch([np.concatenate(x).astype(np.int64) for x in zip(*found, strict=True)], names=["a", "b", "both"])
+
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch.column(0))
+        size += len(batch.column(0).flatten())
+        if size >= HELD:
+            yield from counted(held)
+            held, size = [], 0
+    if size:
+        yield from counted(held)
+
+
 def similar_artists(heard: DataFrame, nearest: int = 20) -> DataFrame:
     """Rows (artist, other): the artists that share most of their listeners with each artist.
 
     ``heard`` has distinct rows (user_id, artist, listeners), artists as
     numbers. Similarity is the share of users who heard both among those who heard
-    either; ties go to the smaller number. Pairs are counted in the task that
-    forms them before they are shuffled, and a user adds at most the pairs of
-    the catalogue, however many songs they play.
+    either; ties go to the smaller number. Each task counts the pairs of its
+    listeners before they are shuffled, so it hands on the catalogue's pairs at
+    most, however many listeners it has.
     """
     # Few bytes make many pairs here, so listeners are dealt to all tasks and not merged by size.
-    heard = heard.repartition(int(heard.sparkSession.conf.get("spark.sql.shuffle.partitions")), "user_id")
-    first = heard.select("user_id", F.col("artist").alias("a"), F.col("listeners").alias("a_users"))
-    second = heard.select("user_id", F.col("artist").alias("b"), F.col("listeners").alias("b_users"))
-    pairs = first.join(second, "user_id").where("a < b").groupBy("a", "b", "a_users", "b_users").agg(F.count("*").alias("both")) \
+    lists = heard.repartition(_tasks(heard.sparkSession), "user_id").groupBy("user_id") \
+        .agg(F.sort_array(F.collect_list("artist")).alias("artists")).select("artists")
+    fans = heard.select("artist", "listeners").distinct()
+    pairs = lists.mapInArrow(_pair_counts, "a long, b long, both long").groupBy("a", "b").agg(F.sum("both").alias("both")) \
+        .join(fans.toDF("a", "a_users"), "a").join(fans.toDF("b", "b_users"), "b") \
         .withColumn("similarity", F.col("both") / (F.col("a_users") + F.col("b_users") - F.col("both")))
     sides = pairs.select("similarity", F.explode(F.array(
         F.struct(F.col("a").alias("artist"), F.col("b").alias("other")),
@@ -43,6 +105,7 @@ def recommend_artists(heard: DataFrame, offers: int = 10, nearest: int = 20) ->
     names = with_global_position(heard.groupBy("artist").agg(F.count("*").alias("listeners")), [F.col("artist")], "number")
     known = written(heard.join(names, "artist").select("user_id", F.col("number").alias("artist"), "listeners"), "heard_numbers")
     near = written(similar_artists(known, nearest), "similar_artists")
+    known = known.repartition(_tasks(heard.sparkSession), "user_id")  # each artist becomes many votes
     votes = known.join(near, "artist").groupBy("user_id", F.col("other").alias("artist")).agg(F.count("*").alias("votes")) \
         .join(known, ["user_id", "artist"], "left_anti")
     best = Window.partitionBy("user_id").orderBy(F.desc("votes"), "artist")

@@ -3,7 +3,12 @@
 import random
 from collections import Counter
 from fractions import Fraction
+from itertools import combinations
 
+import pyarrow as pa
+import pytest
+
+from churnlens.operators import recommend
 from churnlens.operators.recommend import recommend_artists
 
 COLUMNS = "user_id long, artist string"
@@ -36,3 +41,19 @@ def test_recommendations(spark):
 
 def test_nobody_listened(spark):
     assert recommend_artists(spark.createDataFrame([], COLUMNS)).count() == 0
+
+
+@pytest.mark.parametrize(("held", "handed_on"), [(10**6, 10**6), (300, 20)])
+def test_a_task_hands_on_each_pair_of_artists_once_per_part(monkeypatch, held, handed_on):
+    monkeypatch.setattr(recommend, "HELD", held)
+    monkeypatch.setattr(recommend, "HANDED_ON", handed_on)
+    r = random.Random(3)
+    lists = [sorted(r.sample(range(10**9, 10**9 + 40), r.choice([1, 2, 12]))) for _ in range(200)] + [[5, 7]]
+    batches = [pa.record_batch({"artists": pa.array(lists[i:i + 30], pa.list_(pa.int32()))}) for i in range(0, len(lists), 30)]
+    rows = [tuple(x.values()) for b in recommend._pair_counts(iter(batches)) for x in b.to_pylist()]
+    counts = Counter()
+    for a, b, both in rows:
+        counts[a, b] += both
+    assert counts == Counter(p for x in lists for p in combinations(x, 2))
+    if held == 10**6:
+        assert len(rows) == len(counts)
