@@ -51,6 +51,8 @@ def merge_events(tagged: DataFrame) -> DataFrame:
 
 #: Events that a task merges at once, about.
 EVENTS_PER_TASK = 250_000
+#: Days that a task writes at once while it loads a log; it sorts the events of any further days.
+OPEN_FILES = 100
 
 
 def in_time_order(events: DataFrame, raw_ts: str = "raw_ts") -> DataFrame:
@@ -59,13 +61,38 @@ def in_time_order(events: DataFrame, raw_ts: str = "raw_ts") -> DataFrame:
     All versions of an event meet in one task, and a task holds few days. Tasks
     grow in number and not in size, so a larger log needs no more memory.
     """
-    tasks = -(-events.count() // EVENTS_PER_TASK) or 1
-    return events.repartitionByRange(tasks, raw_ts, "sessionId", "itemInSession")
+    return events.repartitionByRange(_tasks(events), raw_ts, "sessionId", "itemInSession")
 
 
-def write_events(spark: SparkSession, target: str, merged: DataFrame) -> None:
-    """Write merged events, dealt out by ``in_time_order``, over the days of ``target`` that they hold."""
-    _overwrite_partitions(spark, merged.withColumn("event_day", F.to_date("ts")), target, ["event_day"])
+def _tasks(events: DataFrame) -> int:
+    return -(-events.count() // EVENTS_PER_TASK) or 1
+
+
+def load_events(spark: SparkSession, target: str, tagged: DataFrame) -> None:
+    """Merge tagged events and write them by day, moving only those that may have several versions.
+
+    Hashes of the identities are shuffled first and tell which events these are.
+    All others are written by the tasks that read them. A log in which more
+    events repeat than can be broadcast is merged whole, with the same result.
+    """
+    hashed = tagged.withColumn("_hash", F.xxhash64(*EVENT_IDENTITY))
+    repeated = written(hashed.select("_hash").repartition(_tasks(tagged), "_hash")
+                       .groupBy("_hash").count().where("count > 1").select("_hash"), "repeated_events")
+    if repeated.count() > DEFAULT_BROADCAST_ROWS:
+        write_events(spark, target, merge_events(in_time_order(tagged)))
+        return
+    several = written(hashed.join(F.broadcast(repeated), "_hash", "left_semi").drop("_hash"), "event_versions")
+    once = hashed.join(F.broadcast(repeated), "_hash", "left_anti").drop("_hash")
+    merged = once.unionByName(merge_events(in_time_order(several)))
+    write_events(spark, target, merged, open_files=OPEN_FILES)
+
+
+def write_events(spark: SparkSession, target: str, merged: DataFrame, open_files: int = 0) -> None:
+    """Write merged events over the days of ``target`` that they hold.
+
+    A task sorts its events by day, unless it may keep ``open_files`` files open.
+    """
+    _overwrite_partitions(spark, merged.withColumn("event_day", F.to_date("ts")), target, ["event_day"], open_files)
 
 
 def _stage(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
@@ -286,10 +313,15 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str,
     _overwrite_partitions(spark, df.hint("rebalance", *parts), path, parts)
 
 
-def _overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, parts: list[str]) -> None:
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+def _overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, parts: list[str], open_files: int = 0) -> None:
+    settings = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
+    if open_files:
+        settings["spark.sql.maxConcurrentOutputFileWriters"] = str(open_files)
+    previous = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         df.write.mode("overwrite").partitionBy(*parts).parquet(path)
     finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        for name, value in previous.items():
+            spark.conf.set(name, value)

@@ -101,7 +101,7 @@ SELECT {CLEAN_SELECT}, file_name, line_no FROM lines_clean_log
 
 
 def _tagged_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    raw = upserts.in_time_order(read_listen_log(spark, base_dir).withColumn("raw_ts", F.col("ts")))
+    raw = read_listen_log(spark, base_dir).withColumn("raw_ts", F.col("ts"))
     return upserts.tag_source(clean_log(raw, keep=["raw_ts"]), "listen_log")
 
 
@@ -119,7 +119,7 @@ def merge_late_events(spark: SparkSession, base_dir: str, table_dir: str | None
     touch. Merging them again would change nothing.
     """
     target = table_dir or join_path(run_folder(spark, "merged_events"), "events")
-    upserts.write_events(spark, target, upserts.merge_events(_tagged_log(spark, base_dir)))
+    upserts.load_events(spark, target, _tagged_log(spark, base_dir))
     upserts.upsert_events(spark, target, _tagged_lines(spark, base_dir))
     return spark.read.parquet(target).select(*CLEAN_COLUMNS, "raw_ts", "source")
 

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlens.operators import cleaning, upserts
-from churnlens.schema import CLEAN_LOG_SCHEMA
+from churnlens.plans.delivery_jobs import merge_late_events
+from churnlens.schema import CLEAN_LOG_SCHEMA, LOG_LINES_SCHEMA, RAW_LOG_SCHEMA
 from churnlens.sources.tables import read_listen_log
 
 
@@ -107,3 +108,21 @@ def test_profiles_sort_only_the_latest_rows_of_users(spark):
     lines = _plan(state).splitlines()
     sorting = [i for i, x in enumerate(lines) if "SortAggregate" in x]
     assert sorting and max(sorting) < next(i for i, x in enumerate(lines) if "LeftSemi" in x)
+
+
+@pytest.mark.parametrize("broadcast_rows", [1000, 0])
+def test_loading_a_log_moves_only_events_with_several_versions(spark, scratch, monkeypatch, broadcast_rows):
+    # Made-up events of three days. Event 5 comes twice with different pages, event 7 (without a position) as equal copies.
+    values = {"userId": "cast(id % 4 as string)", "sessionId": "1", "itemInSession": "if(id = 7, null, id)",
+              "page": "if(copy = 1 and id = 5, 'Help', 'About')", "ts": "1546300800000 + id % 3 * 86400000"}
+    fields = [f"cast({values.get(f.name, 'null')} as {f.dataType.simpleString()}) as {f.name}" for f in RAW_LOG_SCHEMA.fields]
+    rows = spark.range(60).selectExpr("id", "explode(if(id in (5, 7), array(0, 1), array(0))) as copy")
+    rows.selectExpr(*fields).write.parquet(f"{scratch}/listen_log.parquet")
+    spark.createDataFrame([], LOG_LINES_SCHEMA).write.parquet(f"{scratch}/log_lines.parquet")
+    moved, deal = [], upserts.in_time_order
+    monkeypatch.setattr(upserts, "in_time_order", lambda events: moved.append(events.count()) or deal(events))
+    monkeypatch.setattr(upserts, "DEFAULT_BROADCAST_ROWS", broadcast_rows)
+    got = merge_late_events(spark, scratch).collect()
+    assert sorted((-1 if r.itemInSession is None else r.itemInSession, r.page) for r in got) == \
+        sorted((-1 if i == 7 else i, "Help" if i == 5 else "About") for i in range(60))
+    assert moved[0] == (4 if broadcast_rows else 62)
