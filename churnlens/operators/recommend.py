@@ -83,7 +83,9 @@ def similar_artists(heard: DataFrame, nearest: int = 20) -> DataFrame:
     lists = heard.repartition(_tasks(heard.sparkSession), "user_id").groupBy("user_id") \
         .agg(F.sort_array(F.collect_list("artist")).alias("artists")).select("artists")
     fans = heard.select("artist", "listeners").distinct()
-    pairs = lists.mapInArrow(_pair_counts, "a long, b long, both long").groupBy("a", "b").agg(F.sum("both").alias("both")) \
+    # A part's counts have no pair twice, so summing them before the shuffle would only fill memory.
+    counts = lists.mapInArrow(_pair_counts, "a long, b long, both long").repartition(_tasks(heard.sparkSession), "a")
+    pairs = counts.groupBy("a", "b").agg(F.sum("both").alias("both")) \
         .join(fans.toDF("a", "a_users"), "a").join(fans.toDF("b", "b_users"), "b") \
         .withColumn("similarity", F.col("both") / (F.col("a_users") + F.col("b_users") - F.col("both")))
     sides = pairs.select("similarity", F.explode(F.array(
@@ -98,16 +100,21 @@ def recommend_artists(heard: DataFrame, offers: int = 10, nearest: int = 20) ->
 
     ``heard`` has distinct rows (user_id, artist). Each heard artist votes for the
     ``nearest`` ones that share most of its listeners. Ties go to the smaller
-    name. Users whose artists nobody else combines with others get no rows.
+    name. Users whose artists nobody else combines with others get no rows, and
+    rows without a user id tell nothing about what their user has heard.
     """
     heard = written(heard, "heard_artists")
     # Numbers in the order of names keep ties right and pairs small.
     names = with_global_position(heard.groupBy("artist").agg(F.count("*").alias("listeners")), [F.col("artist")], "number")
     known = written(heard.join(names, "artist").select("user_id", F.col("number").alias("artist"), "listeners"), "heard_numbers")
     near = written(similar_artists(known, nearest), "similar_artists")
-    known = known.repartition(_tasks(heard.sparkSession), "user_id")  # each artist becomes many votes
-    votes = known.join(near, "artist").groupBy("user_id", F.col("other").alias("artist")).agg(F.count("*").alias("votes")) \
-        .join(known, ["user_id", "artist"], "left_anti")
+    lists = near.groupBy("artist").agg(F.collect_list("other").alias("others"))
+    # Votes are many more than heard artists, so they are formed only where a user's artists have met.
+    votes = known.select("user_id", "artist").join(lists, "artist").repartition(_tasks(heard.sparkSession), "user_id") \
+        .select("user_id", F.posexplode(F.concat(F.array("artist"), "others")).alias("place", "artist")) \
+        .where("place > 0 or user_id is not null") \
+        .groupBy("user_id", "artist").agg(F.count("*").alias("votes"), F.min("place").alias("place")) \
+        .where("place > 0")  # a heard artist is first in its own list
     best = Window.partitionBy("user_id").orderBy(F.desc("votes"), "artist")
     return votes.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= offers) \
         .join(names.select(F.col("number").alias("artist"), F.col("artist").alias("name")), "artist") \

@@ -43,6 +43,28 @@ def test_nobody_listened(spark):
     assert recommend_artists(spark.createDataFrame([], COLUMNS)).count() == 0
 
 
+def test_rows_without_a_user_exclude_nothing(spark):
+    heard = [(1, "A"), (1, "B"), (2, "A"), (2, "B"), (2, "C"), (None, "A"), (None, "B"), (3, None)]
+    got = {tuple(x) for x in recommend_artists(spark.createDataFrame(heard, COLUMNS)).collect()}
+    assert got == {(1, 1, "C", 2), (None, 1, "C", 2), (None, 2, "A", 1), (None, 3, "B", 1)}
+
+
+def operators(df):
+    """The plan's operators from the last to the first, without plain projections and filters."""
+    lines = df._jdf.queryExecution().sparkPlan().toString().splitlines()
+    return [x for x in (line.lstrip(" :+-*") for line in lines) if not x.startswith(("Project", "Filter"))]
+
+
+def test_pairs_and_votes_are_summed_after_they_were_dealt_out(spark):
+    known = spark.createDataFrame([(1, 1, 1), (1, 2, 1)], "user_id long, artist int, listeners long")
+    steps = operators(recommend.similar_artists(known))
+    above = steps[[x.startswith("MapInArrow") for x in steps].index(True) - 1]
+    assert above.startswith("Exchange hashpartitioning(a#")
+    steps = operators(recommend_artists(spark.createDataFrame([(1, "A"), (1, "B"), (2, "A")], COLUMNS)))
+    below = steps[[x.startswith("Generate posexplode") for x in steps].index(True) + 1]
+    assert below.startswith("Exchange hashpartitioning(user_id#")
+
+
 @pytest.mark.parametrize(("held", "handed_on"), [(10**6, 10**6), (300, 20)])
 def test_a_task_hands_on_each_pair_of_artists_once_per_part(monkeypatch, held, handed_on):
     monkeypatch.setattr(recommend, "HELD", held)
