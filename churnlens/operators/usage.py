shared_accounts: move plays once, by user and day

Symptom: the job shuffled three times as much as it read.
Evidence: four steps grouped the plays by different keys, so nearly every play was moved four times; over 3 million events the plan had 5 exchanges.
Fix: plays are dealt out once by user and day, which all steps but the last sums can share. The windows already count repeated plays and simultaneous turns once, so the two sums before them are gone.
Effect: at 1 GB of input CPU 571 -> 237 s, shuffle 2.36 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 537 -> 168 MB; at 6 GB of input CPU 1710 -> 588 s, shuffle 14.70 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 570 -> 302 MB; with hot keys, at 1 GB of input CPU 402 -> 349 s, shuffle 2.42 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 570 -> 168 MB.

@@ -62,19 +62,22 @@ def shared_accounts(log: DataFrame) -> DataFrame:
     heavy user's plays never meet in one task. Plays of one session that overlap
     count once; plays that only touch do not overlap.
     """
+    # Rows move once, by user and day, which suits all steps but the last sums. A task sorts its plays and then their
+    # turns, so there are twice the usual tasks, and a given number is not merged by size.
+    tasks = 2 * int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     begin = F.unix_seconds("ts").cast("double")
     plays = log.where(is_play() & (F.col("length") > 0)) \
         .select(F.col(USER).alias("user_id"), "sessionId", begin.alias("a"), (begin + F.col("length")).alias("b")) \
         .withColumn("day", F.explode(F.sequence(F.floor(F.col("a") / DAY), F.floor(F.col("b") / DAY)))) \
         .withColumns({"a": F.greatest("a", F.col("day") * F.lit(float(DAY))), "b": F.least("b", (F.col("day") + 1) * F.lit(float(DAY)))}) \
-        .where("a < b").groupBy("user_id", "day", "sessionId", "a").agg(F.max("b").alias("b"))
+        .where("a < b").repartition(tasks, "user_id", "day")
     in_session = Window.partitionBy("user_id", "day", "sessionId").orderBy("a")
     played_to = F.max("b").over(in_session.rowsBetween(Window.unboundedPreceding, -1))
     runs = plays.withColumn("a", F.greatest("a", F.coalesce(played_to, "a"))).where("a < b")  # each moment of a session once
     turns = runs.select("user_id", "day", F.explode(F.array(
         F.struct(F.col("a").alias("t"), F.lit(1).alias("change")), F.struct(F.col("b").alias("t"), F.lit(-1).alias("change")))).alias("x")) \
-        .groupBy("user_id", "day", "x.t").agg(F.sum("x.change").alias("change"))
-    in_day = Window.partitionBy("user_id", "day").orderBy("t")
+        .select("user_id", "day", "x.*")
+    in_day = Window.partitionBy("user_id", "day").orderBy("t")  # turns of the same moment count together
     spans = turns.select("user_id", F.sum("change").over(in_day).alias("playing"), (F.lead("t").over(in_day) - F.col("t")).alias("seconds"))
     return spans.where("playing > 0").groupBy("user_id").agg(
         F.max("playing").cast("int").alias("max_parallel"),

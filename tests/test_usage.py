@@ -5,7 +5,7 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
-from small_log import SCHEMA, small_log
+from small_log import BEGIN, SCHEMA, small_log
 
 from churnlens.operators import usage
 
@@ -56,6 +56,22 @@ def test_shared_accounts(spark):
     assert usage.shared_accounts(spark.createDataFrame(touching, SCHEMA)).count() == 0
 
 
+def test_repeated_and_odd_plays_of_shared_accounts(spark):
+    def play(user, session, second, length, page="NextSong"):
+        return (user, session, None, BEGIN + timedelta(seconds=second), page, None, None, length, None)
+
+    rows = [play(1, 1, 0, 5.0), play(1, 1, 0, 10.0), play(1, 1, 0, 10.0), play(1, 1, 10, 2.5), play(1, 2, 5, 5.0), play(1, 3, 10, 1.0),
+            play(1, 4, 6, None), play(1, 4, 6, -3.0), play(1, 4, 6, 9.0, "Home"),
+            play(2, 1, 68390, 20.0), play(2, 2, 68395, 20.0), play(3, 1, 0, 9.0), play(3, 1, 4, 9.0)]  # user 2 plays over midnight
+    got = {tuple(x) for x in usage.shared_accounts(spark.createDataFrame(rows + rows, SCHEMA)).collect()}
+    assert got == {(1, 2, 6.0, 12.5), (2, 2, 15.0, 25.0)}
+
+
+def test_shared_accounts_move_plays_once(spark):
+    plan = usage.shared_accounts(spark.createDataFrame([], SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 2  # plays by user and day, then each user's sums
+
+
 def test_influence_is_the_walks_long_run(spark):
     rows = [x for x in small_log(4, users=25, events=90)] + [small_log(5)[0]._replace(userId=99, artist="Alone", page="NextSong")]
     heard = {(x.userId, x.artist) for x in rows if x.page == "NextSong"}
